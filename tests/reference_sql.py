@@ -1,0 +1,42 @@
+"""Comparing a job's result with its SQL statement, run by DuckDB over the same tables."""
+
+from pathlib import Path
+
+import duckdb
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+import encore
+from encore.sources.tables import SCHEMAS
+
+SQL_FILES = {file.stem: file for file in sorted(Path(encore.__file__).parent.rglob("*.sql"))}
+
+
+def run_sql(sql: str, data_dir: str) -> pa.Table:
+    """The result of a statement over the Parquet tables of a folder."""
+    with duckdb.connect() as connection:
+        for name in SCHEMAS:
+            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+        return connection.execute(sql).to_arrow_table()
+
+
+def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
+    """The result has the columns, types and rows that the statement of this name gives."""
+    assert_same_table(result.toArrow(), run_sql(SQL_FILES[name].read_text(encoding="utf-8"), data_dir))
+
+
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
+    """Equal columns, types and rows in any order; fractional numbers may differ by rounding."""
+    assert list(zip(actual.column_names, actual.schema.types)) == list(zip(expected.column_names, expected.schema.types))
+    assert actual.num_rows == expected.num_rows > 0
+    order = [(field.name, "ascending") for field in actual.schema if not pa.types.is_floating(field.type)]
+    actual, expected = actual.sort_by(order), expected.sort_by(order)
+    for field in actual.schema:
+        ours, theirs = actual[field.name], expected[field.name]
+        if pa.types.is_floating(field.type):
+            assert ours.is_null().equals(theirs.is_null()), f"{field.name}: nulls differ"
+            np.testing.assert_allclose(ours.to_numpy(), theirs.to_numpy(), rtol=1e-11, atol=1e-9, err_msg=field.name)
+        elif not ours.equals(theirs):
+            differences = [pair for pair in zip(ours.to_pylist(), theirs.to_pylist()) if pair[0] != pair[1]]
+            raise AssertionError(f"{field.name}: {len(differences)} rows differ, such as {differences[:3]}")
