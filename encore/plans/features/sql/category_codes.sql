@@ -5,7 +5,11 @@ WITH plays AS (
     SELECT 0 AS is_train, id AS row_id, * EXCLUDE (id) FROM test_plays
 ),
 catalogue AS (
-    SELECT * REPLACE (nullif(song_length, 'NaN') AS song_length, nullif(language, 'NaN') AS language) FROM songs
+    SELECT * REPLACE (
+        if(isnan(song_length), NULL, song_length) AS song_length,
+        if(isnan(language), NULL, language) AS language
+    )
+    FROM songs
 ),
 joined AS (SELECT * FROM plays LEFT JOIN members USING (msno) LEFT JOIN catalogue USING (song_id))
 SELECT is_train, row_id,

@@ -11,7 +11,7 @@ song_codes AS (
     SELECT song_id, row_number() OVER (ORDER BY song_id) - 1 AS song_code FROM (SELECT song_id FROM plays UNION SELECT song_id FROM songs)
 ),
 described AS (
-    SELECT song_id, nullif(song_length, 'NaN') AS length,
+    SELECT song_id, if(isnan(song_length), NULL, song_length) AS length,
         dense_rank() OVER (ORDER BY coalesce(artist_name, 'Unknown')) - 1 AS artist,
         count(*) OVER (PARTITION BY coalesce(artist_name, 'Unknown')) AS artist_songs
     FROM songs

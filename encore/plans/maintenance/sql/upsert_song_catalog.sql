@@ -1,6 +1,10 @@
 -- The catalogue after each song's latest good delivery.
 WITH catalogue AS (
-    SELECT * REPLACE (nullif(song_length, 'NaN') AS song_length, nullif(language, 'NaN') AS language) FROM songs
+    SELECT * REPLACE (
+        if(isnan(song_length), NULL, song_length) AS song_length,
+        if(isnan(language), NULL, language) AS language
+    )
+    FROM songs
 ),
 lines AS (
     SELECT file_name, line_no,

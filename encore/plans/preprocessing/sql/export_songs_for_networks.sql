@@ -12,7 +12,7 @@ log AS (
     FROM (SELECT *, row_number() OVER (ORDER BY is_train DESC, row_id) - 1 AS seq FROM plays)
 ),
 described AS (
-    SELECT song_id, nullif(song_length, 'NaN') AS length,
+    SELECT song_id, if(isnan(song_length), NULL, song_length) AS length,
         len(string_split(coalesce(genre_ids, ''), '|'))::INTEGER AS genre_id_cnt,
         (len(regexp_extract_all(coalesce(artist_name, ''), 'and|,| feat|&')) + 1)::INTEGER AS artist_cnt,
         (len(regexp_extract_all(coalesce(composer, ''), '[|/\\;]')) + 1)::INTEGER AS composer_cnt,

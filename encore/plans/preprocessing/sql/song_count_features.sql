@@ -6,7 +6,7 @@ WITH plays AS (
 ),
 played AS (SELECT song_id, count(*) AS n FROM plays GROUP BY song_id),
 described AS (
-    SELECT song_id, 1 AS listed, nullif(song_length, 'NaN') AS song_length,
+    SELECT song_id, 1 AS listed, if(isnan(song_length), NULL, song_length) AS song_length,
         regexp_replace(regexp_extract(coalesce(artist_name, 'nan'), '^[^|/\\;]*'),
             '^[\t-\r\x{85}\p{Z}]+|[\t-\r\x{85}\p{Z}]+$', '', 'g') AS artist,
         regexp_replace(regexp_extract(coalesce(composer, 'nan'), '^[^|/\\;]*'),

@@ -1,6 +1,10 @@
 -- Type, missing values, distinct values and an example per column of the joined train table.
 WITH catalogue AS (
-    SELECT * REPLACE (nullif(song_length, 'NaN') AS song_length, nullif(language, 'NaN') AS language) FROM songs
+    SELECT * REPLACE (
+        if(isnan(song_length), NULL, song_length) AS song_length,
+        if(isnan(language), NULL, language) AS language
+    )
+    FROM songs
 ),
 cells AS (
     SELECT row_no, unnest([
