@@ -13,7 +13,7 @@ from encore.plans.preprocessing.counts import ARTIST_RANK
 from encore.plans.preprocessing.sequence import SEQUENCE
 from encore.plans.preprocessing.stage import MissingStageError, Recipes, Stage, StageFolders
 from encore.plans.preprocessing.temporal import TEMPORAL
-from encore.sources.csv import read_csv, write_csv
+from encore.sources.csv import read_own_csv, write_csv
 from encore.workspace import exists
 
 PLAY_TABLES = ("train", "test")
@@ -65,7 +65,7 @@ def read_exported(spark: SparkSession, folder: str, table: str) -> DataFrame:
     path = f"{folder}/{table}"
     if not exists(spark, path):
         raise MissingStageError(EXPORT.name, path)
-    return read_csv(spark, path, _INTEGER_COLUMNS[table], others="double", multiline=False)
+    return read_own_csv(spark, path, _INTEGER_COLUMNS[table], others="double")
 
 
 def read_exported_plays(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,12 @@
 """Header CSV files with RFC 4180 quoting, read and written without changing any text."""
 
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from encore.columns import quoted
 from encore.functions.parsing import MISSING_TOKENS
@@ -13,40 +17,54 @@ from encore.workspace import publishing
 # Spark's defaults would escape quotes with a backslash and trim the text that it writes.
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+_STRICT = {"enforceSchema": False, "mode": "FAILFAST"}
 _INTEGERS = ("int", "bigint")
+_PLACE_IN_FILES = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id() AS line)"
 
 
 def read_csv(
-    spark: SparkSession,
-    path: str,
-    schema: Mapping[str, str] | None = None,
-    others: str | None = None,
-    multiline: bool = True,
-    line_number: str | None = None,
+    spark: SparkSession, path: str, schema: Mapping[str, str] | None = None, line_number: str | None = None
 ) -> DataFrame:
-    """Read a CSV file or folder, binding columns by header name.
+    """Read a CSV file or folder from elsewhere, binding columns by each file's own header.
 
-    Every spelling of "missing" becomes null. An absent column, a file whose header differs from
-    the others or a value that is not of its type fails the job.
+    Quoted text may span lines, and every spelling of "missing" becomes null. An absent column, a
+    broken record or a value that is not of its type fails the job.
 
     Args:
-        schema: type per column. Without one, types are inferred in an extra pass.
-        others: the type of the columns that ``schema`` leaves out. By default they are dropped.
-        multiline: allow line breaks within quotes. Without them, large files are read in splits.
+        schema: the columns to read and their types. Without one, an extra pass infers all types.
         line_number: a column to fill from the order of files and lines, if the files lack it.
     """
-    text = spark.read.options(**DIALECT, multiLine=multiline, enforceSchema=False, mode="FAILFAST").csv(path)
-    if line_number and line_number not in text.columns:
-        text = _number_lines(text, line_number)
+    reader = spark.read.options(**DIALECT, **_STRICT, multiLine=True)
+    text = reader.csv(path)
+    is_numbered = line_number is None or line_number in text.columns
+    needed = [name for name in schema or text.columns if is_numbered or name != line_number]
+    groups = _files_by_header(spark, text.inputFiles(), path, needed)
+    layouts = [reader.csv(files) for files in groups] if len(groups) > 1 else [text]
+    for layout in layouts:
+        require_columns(layout, needed, path)
+    if not is_numbered:
+        layouts = [layout.selectExpr("*", f"{_PLACE_IN_FILES} AS _line") for layout in layouts]
+    text = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), layouts)
+    if not is_numbered:
+        text = with_position(text, ["_line"], line_number).drop("_line")
+
     tokens = ", ".join(map(repr, MISSING_TOKENS))
-    text = text.selectExpr(*[f"if({name} IN ({tokens}), NULL, {name}) AS {name}" for name in map(quoted, text.columns)])
-    if schema is None:
-        schema = _infer_types(text)
-    require_columns(text, schema, path)
-    types = {name: schema.get(name, others) for name in text.columns} if others else schema
+    names = map(quoted, text.columns)
+    text = text.selectExpr(*[f"if(string({name}) IN ({tokens}), NULL, string({name})) AS {name}" for name in names])
+    types = _infer_types(text) if schema is None else schema
     return text.selectExpr(*[f"{_strict_cast(name, kind)} AS {quoted(name)}" for name, kind in types.items()])
 
 
+def read_own_csv(spark: SparkSession, path: str, types: Mapping[str, str], others: str) -> DataFrame:
+    """Read back a table of numbers from :func:`write_csv`, with ``others`` for columns not in ``types``.
+
+    Such files share one header and have no line breaks in fields, so large ones are read in splits.
+    """
+    names = spark.read.options(**DIALECT).csv(path).columns
+    schema = ", ".join(f"{quoted(name)} {types.get(name, others)}" for name in names)
+    return spark.read.options(**DIALECT, **_STRICT).schema(schema).csv(path)
+
+
 def write_csv(df: DataFrame, path: str, decimals: int | None = None) -> None:
     """Write a folder of header CSV files, null as an empty field.
 
@@ -93,7 +111,16 @@ def _infer_types(text: DataFrame) -> dict[str, str]:
     return {name: kinds[kind or 0] for name, kind in zip(text.columns, text.selectExpr(*widest).first())}
 
 
-def _number_lines(text: DataFrame, name: str) -> DataFrame:
-    place = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id() AS line) AS _line"
-    numbered = with_position(text.selectExpr("*", place), ["_line"], name)
-    return numbered.selectExpr(*map(quoted, text.columns), f"string({quoted(name)}) AS {quoted(name)}")
+def _files_by_header(spark: SparkSession, files: Sequence[str], path: str, needed: Sequence[str]) -> list[list[str]]:
+    """Group the files by their header line. Spark alone would apply one file's header to all of them."""
+    if len(files) < 2:
+        return [list(files)]
+    lines = spark.read.text(path).where("_metadata.file_block_start = 0")
+    for name in needed:
+        lines = lines.where(F.col("value").contains(name))
+    lines = lines.selectExpr("_metadata.file_path AS file", "value", "monotonically_increasing_id() AS line")
+    headers = {urlsplit(file): header for file, header in lines.groupBy("file").agg(F.min_by("value", "line")).collect()}
+    groups = defaultdict(list)
+    for file in sorted(files):
+        groups[headers.get(urlsplit(file))].append(unquote(file))
+    return list(groups.values())
