@@ -16,8 +16,8 @@ CREDIT_SEPARATORS = ("|", "/", "\\", ";")
 ARTIST_JOINERS = ("and", ",", " feat", "&")
 FEATURING = " feat"
 
-# The code points with Unicode's White_Space property.
-WHITE_SPACE = (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
+# The characters with Unicode's White_Space property: Python's spaces without four ASCII separators.
+WHITE_SPACE = "".join(chr(point) for point in range(0x3001) if chr(point).isspace() and not 0x1C <= point <= 0x1F)
 
 # Recording codes: the stand-in for a missing one, the first two-digit year that means 19yy,
 # and the year assumed when a code has no readable one.
@@ -31,7 +31,7 @@ _SEPARATORS = re.escape("".join(CREDIT_SEPARATORS))
 def first_credit(column: ColumnOrName) -> Column:
     """The first credited name without outer white space; 'nan' for a missing credit."""
     name = F.regexp_extract(as_text(column, NAN_TEXT), f"^[^{_SEPARATORS}]*", 0)
-    return F.btrim(name, F.lit("".join(map(chr, WHITE_SPACE))))
+    return F.btrim(name, F.lit(WHITE_SPACE))
 
 
 def credit_count(column: ColumnOrName) -> Column:

@@ -12,11 +12,14 @@ from encore.columns import quoted
 
 
 def dot(left: str, right: str, weights: Sequence[float]) -> Column:
-    """The dot product with one weight per position, in double precision; null if either vector is."""
+    """The dot product with one weight per position, in double precision; null unless both are complete."""
     terms = [f"{float(weight)!r}d * {quoted(left)}[{i}] * {quoted(right)}[{i}]" for i, weight in enumerate(weights)]
     while len(terms) > 1:
         terms = [f"({' + '.join(terms[i : i + 2])})" for i in range(0, len(terms), 2)]
-    return F.expr(terms[0] if terms else "0d")
+    # A higher-order function keeps the projection out of whole-stage code generation. That would put
+    # all terms in one method too large for the JVM to compile, which runs several times slower.
+    complete = f"forall(array(array_size({quoted(left)}), array_size({quoted(right)})), n -> n >= {len(weights)})"
+    return F.expr(f"if({complete}, {terms[0] if terms else '0d'}, NULL)")
 
 
 def components(vector: str, prefix: str, width: int) -> list[Column]:

@@ -102,6 +102,7 @@ def _field_values(table: DataFrame) -> DataFrame:
     """One (field, number, value) row per cell; ``number`` orders the values of numeric fields."""
     cells = []
     for field in table.schema:
-        number = quoted(field.name) if isinstance(field.dataType, NumericType) else "0"
-        cells.append(f"struct({field.name!r} AS field, double({number}) AS number, string({quoted(field.name)}) AS value)")
-    return table.selectExpr(f"inline(array({', '.join(cells)}))")
+        value = quoted(field.name)
+        number = value if isinstance(field.dataType, NumericType) else "0"
+        cells.append(f"{field.name!r}, double({number}), string({value})")
+    return table.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (field, number, value)")

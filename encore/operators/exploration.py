@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from encore.columns import LABEL, quoted
 from encore.operators.ordering import top_rows
+from encore.operators.skew import merge_group
 from encore.session import small_table
 
 # The frequent-items sketch keeps this many counters, which bounds its error by rows / 18,000.
@@ -37,17 +38,20 @@ def top_values(df: DataFrame, column: str, k: int) -> DataFrame:
 
 
 def approx_top_values(df: DataFrame, column: str, k: int) -> DataFrame:
-    """:func:`top_values` from a fixed-size sketch, with the exact number of rows as n_total.
+    """:func:`top_values` from fixed-size sketches, with the exact number of rows as n_total.
 
-    The sketch only reports values that stand out from its error. If fewer than ``k`` do, the
-    values are counted exactly instead.
+    A sketch only reports values that stand out from its error. If fewer than ``k`` do, the values
+    are counted exactly instead.
     """
-    sketch = f"approx_top_k({quoted(column)}, {k}, {SKETCH_COUNTERS}) FILTER (WHERE {quoted(column)} IS NOT NULL)"
-    found, total = df.selectExpr(sketch, "count(1)").first()
+    value = quoted(column)
+    sketch = f"approx_top_k_accumulate({value}, {SKETCH_COUNTERS}) FILTER (WHERE {value} IS NOT NULL) AS sketch"
+    groups = df.select(column, merge_group()).groupBy("_merge_group").agg(F.expr(sketch), F.expr("count(1) AS rows"))
+    estimate = f"approx_top_k_estimate(approx_top_k_combine(sketch, {SKETCH_COUNTERS}), {k})"
+    found, total = ([], 0) if df.isEmpty() else groups.selectExpr(estimate, "sum(rows)").first()
     if len(found) < k:
         top = top_values(df, column, k)
     else:
-        estimates = small_table(df.sparkSession, found, f"{quoted(column)} {dict(df.dtypes)[column]}, count bigint")
+        estimates = small_table(df.sparkSession, found, f"{value} {dict(df.dtypes)[column]}, count bigint")
         top = top_rows(estimates, [F.desc("count"), column], k)
     return top.withColumn("n_total", F.lit(total).cast("long"))
 

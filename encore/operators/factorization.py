@@ -20,14 +20,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from encore.columns import quoted
 from encore.operators.matrices import principal_axes, sum_matrices, to_vectors
-from encore.operators.skew import HotKeys
+from encore.operators.skew import HotKeys, one_block_per_task
 from encore.session import in_parallel, task_count
-from encore.workspace import checkpoint, materialize
+from encore.workspace import ScratchTable, materialize
 
 logger = logging.getLogger(__name__)
 
@@ -37,6 +37,8 @@ LARGEST_BLOCK = 500_000
 # Squared singular values below this share of their sum are rounding noise, not rank.
 RANK_FLOOR = 1e-14
 
+_TERMS_PER_BATCH = 512
+
 
 @dataclass(frozen=True)
 class _Basis:
@@ -97,48 +99,49 @@ def svd_factors(cells: DataFrame, rank: int, tolerance: float = 0.05, max_passes
     # Iterating on about twice the wanted directions makes the weakest of them converge quickly.
     transform = np.eye(2 * rank + 16)
     state = sides[0].multiply(None, transform, seed)
-    sigma = np.empty(0)
+    sigma, stored = np.empty(0), []
     for pass_no in range(1, max_passes + 1):
         side, other = sides[pass_no % 2], sides[1 - pass_no % 2]
-        previous, state = state, checkpoint(side.multiply(state, transform, seed))
+        stored.append(ScratchTable(side.multiply(state, transform, seed), packed=True))
+        previous, state = state, stored[-1].rows
+        if len(stored) > 2:
+            stored.pop(0).discard()
+
         gram = sum_matrices(state, "gram", transform.shape[1])
         # For a triple (s, u, v) of the previous pass, the product's squared length is s² + residual².
         residual = np.sqrt(np.abs(np.diag(gram)[: len(sigma)] / sigma**2 - 1).max()) if len(sigma) else np.inf
         squares, axes = principal_axes(gram, RANK_FLOOR * np.trace(gram))
         sigma = np.sqrt(squares[:rank])
-        bases = {
-            other.key: _Basis(other.key, previous, transform @ axes[:, :rank]),
-            side.key: _Basis(side.key, state, axes[:, :rank] / sigma),
-        }
         if residual <= tolerance or not len(sigma):
             logger.info("rank-%d factors of %s by %s took %d passes", len(sigma), row, column, pass_no)
+            bases = {
+                other.key: _Basis(other.key, previous, transform @ axes[:, :rank]),
+                side.key: _Basis(side.key, state, axes[:, :rank] / sigma),
+            }
             return Factors(sigma, bases[row], bases[column])
         transform = axes / np.sqrt(squares)
-    raise RuntimeError(f"factors of {row} by {column} still have a residual of {residual:.3f} after {max_passes} passes")
+    raise RuntimeError(f"factors of {row} by {column} have a residual of {residual:.3f} after {max_passes} passes")
 
 
 class _Side:
     """The cells grouped into blocks by one of their two keys."""
 
     def __init__(self, cells: DataFrame, key: str, other: str, value: str, blocks: int):
-        self.key, self.blocks = key, blocks
-        cells = cells.selectExpr(f"{quoted(key)} AS id", f"{quoted(other)} AS other", f"double({quoted(value)}) AS value")
-        hot = HotKeys.find(cells, ["id"], blocks)
-        self.ways = F.least(hot.ways(["id"]), F.lit(blocks))
+        cells = cells.select(key, other, F.col(value).cast("double")).toDF("id", "other", "value")
+        self.key, self.blocks, self.spark = key, blocks, cells.sparkSession
         self.id_type = dict(cells.dtypes)["id"]
+        self.ways = F.least(HotKeys.find(cells, ["id"], blocks).ways(["id"]), F.lit(blocks))
         self.cells = self._by_block(cells.withColumn("salt", F.pmod(F.xxhash64("other"), self.ways)))
-        self.nothing = cells.sparkSession.range(0).selectExpr(f"CAST(NULL AS {self.id_type}) AS id", "X'' AS addend")
-
-    def _by_block(self, rows: DataFrame):
-        block = f"int(pmod(hash(id) + bigint(salt), {self.blocks})) AS block"
-        return rows.selectExpr("*", block).repartitionById(self.blocks, "block").groupBy("block")
 
     def multiply(self, state: DataFrame | None, transform: np.ndarray, seed: int) -> DataFrame:
         """One pass: this side's vectors, their Gram matrices, and addends for the other side.
 
         Without a previous ``state`` the vectors are random.
         """
-        addends = self.nothing if state is None else state.where("addend IS NOT NULL").select("id", "addend")
+        if state is None:
+            addends = self.spark.range(0).selectExpr(f"CAST(NULL AS {self.id_type}) AS id", "X'' AS addend")
+        else:
+            addends = state.where("addend IS NOT NULL").select("id", "addend")
         addends = addends.withColumn("salt", F.explode(F.sequence(F.lit(0), self.ways - 1)))
         start_seed = seed if state is None else None
         return self.cells.cogroup(self._by_block(addends)).applyInArrow(
@@ -146,36 +149,50 @@ class _Side:
             f"id {self.id_type}, vector binary, addend binary, gram array<double>",
         )
 
+    def _by_block(self, rows: DataFrame) -> GroupedData:
+        rows = rows.selectExpr("*", f"int(pmod(hash(id) + bigint(salt), {self.blocks})) AS block")
+        return one_block_per_task(rows, "block", self.blocks).groupBy("block")
+
 
 def _multiply_block(cells: pa.Table, received: pa.Table, transform: np.ndarray, start_seed: int | None) -> pa.Table:
     ids = pc.unique(pa.chunked_array(cells["id"].chunks + received["id"].chunks))
     if start_seed is None:
-        sums = _sum_rows(_unpack(received["addend"], len(transform)), None, _index(received["id"], ids), len(ids))
-        vectors = sums @ transform
+        parts, targets = _unpack(received["addend"], len(transform)), _index(received["id"], ids)
+        vectors = _weighted_sums(parts, np.arange(len(parts)), np.ones(len(parts)), targets, len(ids)) @ transform
     else:
         vectors = _random_rows(ids, len(transform), start_seed)
 
     others = pc.unique(cells["other"])
-    terms = (_index(cells["id"], ids), cells["value"].to_numpy())
-    addends = _sum_rows(vectors, terms, _index(cells["other"], others), len(others))
+    sources, targets = _index(cells["id"], ids), _index(cells["other"], others)
+    addends = _weighted_sums(vectors, sources, cells["value"].to_numpy(), targets, len(others))
 
     # A salted id is present in several blocks, and only its first block reports it.
     owned = pc.unique(received.filter(pc.equal(received["salt"], 0))["id"])
     reported = vectors[_index(owned, ids)]
-    parts = [
+    results = [
         pa.table({"id": owned, "vector": _pack(reported)}),
         pa.table({"id": others, "addend": _pack(addends)}),
         pa.table({"gram": to_vectors((reported.T @ reported).reshape(1, -1))}),
     ]
-    return pa.concat_tables(parts, promote_options="default")
+    return pa.concat_tables(results, promote_options="default")
+
 
+def _weighted_sums(
+    rows: np.ndarray, picks: np.ndarray, weights: np.ndarray, groups: np.ndarray, count: int
+) -> np.ndarray:
+    """A sparse product: term t adds ``weights[t] * rows[picks[t]]`` to row ``groups[t]`` of the result.
 
-def _sum_rows(rows: np.ndarray, terms: tuple[np.ndarray, np.ndarray] | None, groups: np.ndarray, count: int) -> np.ndarray:
-    """Add up rows per group: all of them, or for each (index, weight) term that row times the weight."""
-    sums = np.empty((rows.shape[1], count))
-    for total, values in zip(sums, np.ascontiguousarray(rows.T)):
-        total[:] = np.bincount(groups, values if terms is None else values[terms[0]] * terms[1], count)
-    return sums.T
+    Groups with equally many terms are summed together, in batches that fit the processor's cache.
+    """
+    sizes = np.bincount(groups, minlength=count)
+    order = np.argsort(sizes[groups] * count + groups)
+    sums, start = np.zeros((count, rows.shape[1])), 0
+    for size, how_many in zip(*np.unique(sizes[sizes > 0], return_counts=True)):
+        terms = order[start : start + size * how_many].reshape(how_many, size)
+        start += terms.size
+        for batch in np.array_split(terms, min(how_many, -(-terms.size // _TERMS_PER_BATCH))):
+            sums[groups[batch[:, 0]]] = np.einsum("gt,gtw->gw", weights[batch], rows[picks[batch]])
+    return sums
 
 
 def _random_rows(ids: pa.Array, width: int, seed: int) -> np.ndarray:
@@ -192,7 +209,8 @@ def _index(values: pa.Array | pa.ChunkedArray, distinct: pa.Array) -> np.ndarray
 def _pack(matrix: np.ndarray) -> pa.Array:
     """Each row as one binary value, which Spark copies whole rather than number by number."""
     row_type = pa.binary(matrix.shape[1] * matrix.itemsize)
-    return pa.Array.from_buffers(row_type, len(matrix), [None, pa.py_buffer(matrix.tobytes())]).cast(pa.binary())
+    buffer = pa.py_buffer(np.ascontiguousarray(matrix))
+    return pa.Array.from_buffers(row_type, len(matrix), [None, buffer]).cast(pa.binary())
 
 
 def _unpack(rows: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:

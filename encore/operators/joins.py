@@ -41,7 +41,8 @@ def lookup(facts: DataFrame, *lookups: Lookup, source: DataFrame | None = None)
     # Tables with the same key share a salt, so that one shuffle of the facts serves them all.
     salts = {keys: f"_salt_{i}" for i, keys in enumerate(hot) if hot[keys]}
     joined = facts.withColumns({salt: hot[keys].salt(keys, row_hash(facts)) for keys, salt in salts.items()})
-    for item in lookups:
+    # Broadcast tables come last, so that their columns do not widen the shuffles.
+    for item in sorted(lookups, key=lambda item: item.size <= limit):
         table, keys = item.table, list(item.keys)
         if item.size <= limit:
             table = F.broadcast(table)

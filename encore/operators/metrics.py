@@ -41,8 +41,8 @@ def roc_auc(df: DataFrame, by: Sequence[str], label: str, score: str) -> DataFra
 
 def evaluate_logits(df: DataFrame, by: Sequence[str], label: str, logit: str) -> DataFrame:
     """Per group: n_plays, logloss and exact auc of a model's logits, from one pass over them."""
-    plays = "(n_positive + n_negative)"
-    return _rank_scores(df, by, label, logit).selectExpr(*by, f"{plays} AS n_plays", f"loss / {plays} AS logloss", "auc")
+    ranked = _rank_scores(df, by, label, logit).withColumn("n_plays", F.expr("n_positive + n_negative"))
+    return ranked.selectExpr(*by, "n_plays", "loss / n_plays AS logloss", "auc")
 
 
 def _rank_scores(df: DataFrame, by: Sequence[str], label: str, score: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.columns import quoted
+from encore.operators.skew import merge_group
 
 # 2 ** 14 registers give distinct counts with a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -35,16 +36,18 @@ def exact_profile(df: DataFrame, columns: Sequence[str], weight: str | None = No
 def approx_profile(df: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
     """Per column_name: exact n_rows and null_count, and approx_distinct from a HyperLogLog sketch."""
     rows = quoted(weight) if weight else "1L"
-    summaries = [
-        f"""struct(
-            {name!r} AS column_name,
-            coalesce(sum({rows}), 0) AS n_rows,
-            coalesce(sum(nvl2({value}, 0, {rows})), 0) AS null_count,
-            hll_sketch_estimate(hll_sketch_agg(nvl2({value}, xxhash64({value}), NULL), {SKETCH_BITS})) AS approx_distinct
-        )"""
-        for name, value in _values(df, columns).items()
-    ]
-    return df.selectExpr(f"array({', '.join(summaries)}) AS summaries").selectExpr("inline(summaries)")
+    partials, summaries = [f"sum({rows}) AS rows"], []
+    for i, (name, value) in enumerate(_values(df, columns).items()):
+        # Sketching hashes makes all types alike. It also counts empty text, which the sketch would skip.
+        partials.append(f"hll_sketch_agg(nvl2({value}, xxhash64({value}), NULL), {SKETCH_BITS}) AS sketch_{i}")
+        partials.append(f"sum(nvl2({value}, 0, {rows})) AS nulls_{i}")
+        summaries.append(
+            f"struct({name!r} AS column_name, coalesce(sum(rows), 0) AS n_rows,"
+            f" coalesce(sum(nulls_{i}), 0) AS null_count,"
+            f" hll_sketch_estimate(hll_union_agg(sketch_{i}, true)) AS approx_distinct)"
+        )
+    groups = df.select("*", merge_group()).groupBy("_merge_group").agg(*map(F.expr, partials))
+    return groups.selectExpr(f"array({', '.join(summaries)}) AS summaries").selectExpr("inline(summaries)")
 
 
 def _values(df: DataFrame, columns: Sequence[str]) -> dict[str, str]:

@@ -16,6 +16,11 @@ from encore.session import shuffle_partitions
 PIECES_PER_PARTITION = 4
 SMALLEST_PIECE = 64
 
+# Beyond this many blocks, a task takes several of them one after the other.
+MOST_TASKS = 100_000
+
+MERGE_GROUPS = 512
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -66,3 +71,13 @@ def row_hash(df: DataFrame) -> Column:
     """A hash of the row's values. Unlike a random salt, it is the same when a task is retried."""
     scalars = (quoted(field.name) for field in df.schema if isinstance(field.dataType, AtomicType))
     return F.expr(f"hash({', '.join(scalars)})")
+
+
+def one_block_per_task(df: DataFrame, block: str, count: int) -> DataFrame:
+    """Partition by a block number from 0 to ``count`` - 1. Hashing it would double up some blocks."""
+    return df.repartitionById(min(count, MOST_TASKS), block)
+
+
+def merge_group() -> Column:
+    """A grouping for a first merge of the tasks' sketches, so that no single task receives them all."""
+    return (F.spark_partition_id() % MERGE_GROUPS).alias("_merge_group")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.columns import SEQ, quoted
+from encore.operators.skew import one_block_per_task
 from encore.session import task_count
 
 SMALLEST_BLOCK = 1_000
@@ -42,7 +43,7 @@ class _Blocks:
         rows = self.rows.selectExpr("*", "1 AS _own")
         for guest in guests:
             rows = rows.unionByName(guest, allowMissingColumns=True)
-        return rows.repartitionById(self.count, "_block")
+        return one_block_per_task(rows, "_block", self.count)
 
     def earlier_counts(self, key: str, name: str, seq: int) -> DataFrame:
         """Guests at position ``seq`` that tell a block how often each of its keys came before it."""

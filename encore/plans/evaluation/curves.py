@@ -15,7 +15,8 @@ PATIENCES = (3, 4, 50, 100)
 def metric_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per logged value of log loss or AUC, by run, segment, split and iteration."""
     steps = read_metric_log(Tables(spark, data_dir)["metric_log_lines"])
-    return steps.unpivot(list(STEP_KEY), list(METRIC_FIELDS), "metric", "metric_value").where("metric_value IS NOT NULL")
+    values = steps.unpivot(list(STEP_KEY), list(METRIC_FIELDS), "metric", "metric_value")
+    return values.where("metric_value IS NOT NULL")
 
 
 def append_resumed_history(spark: SparkSession, data_dir: str) -> DataFrame:

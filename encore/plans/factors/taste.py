@@ -33,10 +33,10 @@ def interaction_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The non-zero cells of the user-by-song and the user-by-artist matrix of play counts."""
     tables = Tables(spark, data_dir)
     by_song = interaction_matrix(tables.plays, USER, SONG)
-    by_artist = interaction_matrix(enrich(by_song, {SONG: _song_artists(tables)}, source=tables.plays), USER, ARTIST, "n_plays")
-    return by_song.selectExpr("'song' AS matrix_name", USER, f"{SONG} AS item", "n_plays").union(
-        by_artist.selectExpr("'artist'", USER, ARTIST, "n_plays")
-    )
+    with_artist = enrich(by_song, {SONG: _song_artists(tables)}, source=tables.plays)
+    by_artist = interaction_matrix(with_artist, USER, ARTIST, weight="n_plays")
+    cells = by_song.selectExpr("'song'", "*").union(by_artist.selectExpr("'artist'", "*"))
+    return cells.toDF("matrix_name", USER, "item", "n_plays")
 
 
 def user_song_factors(spark: SparkSession, data_dir: str, rank: int = SONG_RANK) -> DataFrame:
@@ -68,10 +68,9 @@ def user_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_vector_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each play's affinity and leading user components from a stored network's vectors, unfitted."""
     tables = Tables(spark, data_dir)
-    users, songs = (
-        tables["model_embeddings"].where(f"model_name = 'neumf' AND field_name = {field!r}").selectExpr(f"token AS {key}", "vec")
-        for field, key in (("gmf_user", USER), ("gmf_song", SONG))
-    )
+    stored = tables["model_embeddings"].where("model_name = 'neumf'")
+    users = stored.where("field_name = 'gmf_user'").selectExpr(f"token AS {USER}", "vec")
+    songs = stored.where("field_name = 'gmf_song'").selectExpr(f"token AS {SONG}", "vec")
     scored = affinity(tables.plays.select(*PLAY_KEY, USER, SONG), users, songs, STORED_WIDTH, "affinity")
     return scored.select(*PLAY_KEY, "affinity", *components("vec", "member_component", STORED_KEPT))
 

@@ -15,8 +15,8 @@ TEXT_COMPONENTS = 16
 
 def song_texts(tables: Tables, encoder: EncoderFactory | None = None, plays: DataFrame | None = None) -> DataFrame:
     """Each song of the log, or of these plays, with its credit text and that text's vector."""
-    songs = played(tables.plays if plays is None else plays, SONG, tables["songs"]).select(SONG, item_text().alias("text_feat"))
-    return embed_text(songs, "text_feat", encoder)
+    songs = played(tables.plays if plays is None else plays, SONG, tables["songs"])
+    return embed_text(songs.select(SONG, item_text().alias("text_feat")), "text_feat", encoder)
 
 
 def first_play_per_song(spark: SparkSession, data_dir: str) -> DataFrame:

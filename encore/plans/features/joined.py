@@ -10,6 +10,7 @@ from encore.operators.joins import enrich
 from encore.operators.ordering import with_position
 from encore.plans.star import Star
 from encore.sources.tables import Tables
+from encore.workspace import materialize
 
 CATEGORIES = (USER, SONG, *SOURCES, *MEMBER_CATEGORIES, "language", *CREDITS, "genre_ids")
 CATEGORY_LAYOUT = """
@@ -37,7 +38,8 @@ def user_value_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """How typical each play's source, artist and language are for its user, missing values left out."""
     tables = Tables(spark, data_dir)
     columns = [*SOURCES, ARTIST, "language"]
-    plays = enrich(tables.plays, {SONG: tables["songs"].select(SONG, ARTIST, "language")}).select(*PLAY_KEY, USER, *columns)
+    songs = tables["songs"].select(SONG, ARTIST, "language")
+    plays = materialize(enrich(tables.plays, {SONG: songs}).select(*PLAY_KEY, USER, *columns))
     return conditional_prob(plays, USER, columns).select(*PLAY_KEY, *[f"{USER}_{column}_prob" for column in columns])
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
-from encore.columns import ARTIST, LABEL, NAN_TEXT, SONG, SOURCES, USER
+from encore.columns import ARTIST, LABEL, NAN_TEXT, SEQ, SONG, SOURCES, USER
 from encore.functions.cleaning import as_category, log_scale
 from encore.operators.aggregates import activity_count, frequency_encode
 from encore.operators.cleaning import align_schema, downcast, fill_text
@@ -20,11 +20,15 @@ from encore.plans.preprocessing.ids import UNKNOWN_CATEGORY
 from encore.session import in_parallel
 from encore.sources.parquet import write_parquet
 from encore.sources.tables import Tables
-from encore.workspace import materialize, output_folder
+from encore.workspace import cleans_up, materialize, output_folder
 
 logger = logging.getLogger(__name__)
 
+PLAY_COLUMNS = ("id", USER, SONG, *SOURCES, "before_song_id")
+DIMENSION_COLUMNS = ("bd", "user_cnt", "song_length", ARTIST, "song_cnt", "artist_cnt")
 
+
+@cleans_up
 def scoring_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the test plays as a 32-bit table with previous song, popularity counts and factors.
 
@@ -44,22 +48,28 @@ def scoring_table(spark: SparkSession, data_dir: str, output_dir: str | None = N
     log = event_index(dictionary.encode(plays, [*SOURCES, USER, SONG]))
     user_vectors, song_vectors = song_factors(log, SONG_RANK).tables(SONG_RANK)
 
-    def dimension(rows: DataFrame, key: str, count: str, vectors: DataFrame, prefix: str) -> DataFrame:
-        known = activity_count(log, key, count).join(rows.withColumn("_listed", F.lit(True)), key, "left")
-        known = known.withColumn(count, F.when(F.col("_listed"), log_scale(count))).drop("_listed")
-        return materialize(downcast(attach_vectors(known, vectors, key, prefix, SONG_RANK).fillna(0), keep=[key]))
-
-    songs = frequency_encode(songs, [ARTIST]).withColumn("artist_cnt", log_scale(f"{ARTIST}_count")).drop(f"{ARTIST}_count")
-    users, songs = in_parallel(
+    songs = frequency_encode(songs, [ARTIST]).select(*songs.columns, log_scale(f"{ARTIST}_count").alias("artist_cnt"))
+    members, songs = dictionary.encode(members, [USER]), dictionary.encode(songs, [ARTIST, SONG])
+    users, items = in_parallel(
         spark,
-        lambda: dimension(dictionary.encode(members, [USER]), USER, "user_cnt", user_vectors, "member_component"),
-        lambda: dimension(dictionary.encode(songs, [ARTIST, SONG]), SONG, "song_cnt", song_vectors, "song_component"),
+        lambda: _compact_dimension(log, members, USER, "user_cnt", user_vectors, "member_component"),
+        lambda: _compact_dimension(log, songs, SONG, "song_cnt", song_vectors, "song_component"),
     )
     _, test = split_log(previous_item(log, USER, SONG))
-    table = enrich(test.drop("seq"), {USER: users, SONG: songs}, source=log)
-    columns = ["id", USER, SONG, *SOURCES, "before_song_id", "bd", "user_cnt", "song_length", ARTIST, "song_cnt", "artist_cnt"]
-    table = table.selectExpr(*columns, f"* EXCEPT ({', '.join(columns)})")
-    return write_parquet(downcast(table, keep=["id"]), path).select(*columns)
+    table = enrich(test.drop(SEQ), {USER: users, SONG: items}, source=log)
+    leading = [*PLAY_COLUMNS, *DIMENSION_COLUMNS]
+    table = table.selectExpr(*dict.fromkeys([*leading, *table.columns]))
+    return write_parquet(downcast(table, keep=["id"]), path).select(*leading)
+
+
+def _compact_dimension(
+    log: DataFrame, dimension: DataFrame, key: str, count: str, vectors: DataFrame, prefix: str
+) -> DataFrame:
+    """Per played key: its dimension row, its logged play count if it has such a row, and its factors."""
+    rows = activity_count(log, key, count).join(dimension.withColumn("_listed", F.lit(True)), key, "left")
+    rows = rows.withColumn(count, F.when(F.col("_listed"), log_scale(count))).drop("_listed")
+    rows = attach_vectors(rows, vectors, key, prefix, SONG_RANK)
+    return materialize(downcast(rows.fillna(0), keep=[key]))
 
 
 def align_test_schema(

@@ -11,7 +11,7 @@ from encore.sources.batch_tables import KeyedTable
 from encore.sources.deliveries import parse_deliveries
 from encore.sources.parquet import write_parquet
 from encore.sources.tables import SCHEMAS, Tables
-from encore.workspace import materialize, output_folder
+from encore.workspace import cleans_up, materialize, output_folder
 
 SONG_COLUMNS = tuple(SCHEMAS["songs"])
 _LINE = ("file_name", "line_no")
@@ -32,6 +32,7 @@ def ingest_song_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
     return records.drop("line_text")
 
 
+@cleans_up
 def upsert_song_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the deliveries to a stored copy of the songs, which is made on the first run.
 
@@ -40,7 +41,9 @@ def upsert_song_catalog(spark: SparkSession, data_dir: str, output_dir: str | No
     output_dir = output_folder(spark, data_dir, output_dir)
     tables = Tables(spark, data_dir)
     catalog = KeyedTable(spark, f"{output_dir}/catalog", [SONG])
-    original = tables["songs"].selectExpr("*", "string(NULL) AS file_name", "bigint(NULL) AS line_no", "'kept' AS change_type")
+    original = tables["songs"].selectExpr(
+        "*", "string(NULL) AS file_name", "bigint(NULL) AS line_no", "'kept' AS change_type"
+    )
     records, _ = in_parallel(spark, lambda: _parse(tables), lambda: catalog.write(original, "original"))
     run = uuid.uuid4().hex
     in_parallel(
@@ -57,7 +60,8 @@ def apply_deliveries(catalog: KeyedTable, songs: DataFrame, batch: str) -> None:
     Files may therefore be applied in any order, and any number of times.
     """
     line = F.struct(*_LINE)
-    latest = songs.groupBy(SONG).agg(F.max_by(F.struct(*SONG_COLUMNS[1:], *_LINE), line).alias("row")).select(SONG, "row.*")
+    last_line = F.max_by(F.struct(*SONG_COLUMNS, *_LINE), line).alias("last_line")
+    latest = songs.groupBy(SONG).agg(last_line).select("last_line.*")
     stored = catalog.read().select(SONG, line.alias("stored_line"), F.col("change_type").alias("stored_type"))
     changes = latest.join(stored, SONG, "left").where(F.isnull("stored_line.file_name") | (line > F.col("stored_line")))
     change_type = "if(stored_type IN ('kept', 'updated'), 'updated', 'inserted') AS change_type"

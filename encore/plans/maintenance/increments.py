@@ -7,7 +7,7 @@ from encore.operators.aggregates import interaction_matrix
 from encore.operators.encoding import Dictionary
 from encore.sources.batch_tables import BATCH, AppendTable, KeyedTable
 from encore.sources.tables import Tables
-from encore.workspace import output_folder
+from encore.workspace import cleans_up, output_folder
 
 # The two periods in an input folder, in order. Each is a batch named after its table.
 PERIODS = ("train_plays", "test_plays")
@@ -58,10 +58,13 @@ def merge_interaction_counts(spark: SparkSession, data_dir: str, output_dir: str
     )
 
 
+@cleans_up
 def extend_id_dictionaries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store user and song codes for the labelled plays, then extend them with the later plays."""
     tables = Tables(spark, data_dir)
     dictionaries = AppendTable(spark, f"{output_folder(spark, data_dir, output_dir)}/id_dictionaries")
     for period in PERIODS:
         add_ids(dictionaries, tables[period], period)
-    return dictionaries.read().selectExpr("field AS field_name", "value AS field_value", "code", f"{BATCH} = {PERIODS[-1]!r} AS is_new")
+    return dictionaries.read().selectExpr(
+        "field AS field_name", "value AS field_value", "code", f"{BATCH} = {PERIODS[-1]!r} AS is_new"
+    )

@@ -54,7 +54,8 @@ def recording_features(songs: DataFrame, extra_info: DataFrame) -> DataFrame:
     """
     codes = extra_info.groupBy(SONG).agg(F.min("isrc").alias("isrc"))
     parts = [part.alias(name) for part, name in zip(isrc_parts("isrc"), ISRC_COUNTS)]
-    songs = materialize(songs.join(codes, SONG, "left").select(SONG, "n_plays", *parts, missing_flag("isrc").alias("isrc_missing")))
+    missing = missing_flag("isrc").alias("isrc_missing")
+    songs = materialize(songs.join(codes, SONG, "left").select(SONG, "n_plays", *parts, missing))
     counted = attribute_counts(songs, "n_plays", ISRC_COUNTS).drop("n_plays")
     logged = log_scale_columns(counted, [name for names in ISRC_COUNTS.values() for name in names])
     return Dictionary.fit(songs.select("cc", "xxx")).encode(logged, ["cc", "xxx"])
@@ -71,7 +72,9 @@ class _Taste(NamedTuple):
     def fit(cls, cells: DataFrame, rank: int, user_vector: str, item_vector: str) -> "_Taste":
         factors = svd_factors(cells, rank)
         users, items = factors.tables(rank)
-        return cls(factors.sigma, users.withColumnRenamed("vec", user_vector), items.withColumnRenamed("vec", item_vector))
+        return cls(
+            factors.sigma, users.withColumnRenamed("vec", user_vector), items.withColumnRenamed("vec", item_vector)
+        )
 
 
 def _recipes(folders: StageFolders) -> Recipes:
@@ -117,7 +120,8 @@ def _plays(plays: DataFrame, artists: DataFrame, by_song: _Taste, by_artist: _Ta
 
 def _members(members: DataFrame, profiles: DataFrame, by_song: _Taste, by_artist: _Taste) -> DataFrame:
     members = members.withColumns({"msno_rec_cnt": log_scale("n_plays"), "bd": null_outliers("bd")})
-    members = members.drop("n_plays", "n_train").join(profiles, USER).join(by_song.users, USER).join(by_artist.users, USER)
+    members = members.drop("n_plays", "n_train").join(profiles, USER)
+    members = members.join(by_song.users, USER).join(by_artist.users, USER)
     return _spread(members, {"member_component": SONG_RANK, "member_artist_component": ARTIST_RANK})
 
 

@@ -49,50 +49,45 @@ def describe_songs(songs: DataFrame) -> DataFrame:
     )
 
 
-class PlayedMembers:
-    """The members who played, with dates as epoch seconds."""
+def member_values(raw: Tables) -> list[DataFrame]:
+    """What :func:`code_members` needs codes for: all users who played, and those members' categories."""
+    members = fill_text(prune_dimension(raw["members"], raw.plays, USER), MEMBER_CATEGORIES, UNKNOWN_CATEGORY)
+    return [raw.plays.select(USER).distinct(), members.select(*MEMBER_CATEGORIES)]
 
-    def __init__(self, raw: Tables):
-        members = fill_text(prune_dimension(raw["members"], raw.plays, USER), MEMBER_CATEGORIES, UNKNOWN_CATEGORY)
-        self.rows = members.withColumns({"msno_code": F.col(USER), **{date: date_to_epoch(date) for date in MEMBER_DATES}})
-        self.values = [raw.plays.select(USER).distinct(), members.select(*MEMBER_CATEGORIES)]
 
-    def coded(self, dictionary: Dictionary) -> DataFrame:
-        """The member table, given a dictionary that was fitted on ``values``."""
-        fields = {**{category: category for category in MEMBER_CATEGORIES}, "msno_code": USER}
-        return select_as(dictionary.encode(self.rows, fields), MEMBER_LAYOUT)
+def code_members(raw: Tables, dictionary: Dictionary) -> DataFrame:
+    """The members who played, with coded categories and dates as epoch seconds."""
+    members = fill_text(raw["members"], MEMBER_CATEGORIES, UNKNOWN_CATEGORY)
+    members = members.withColumns({"msno_code": F.col(USER), **{date: date_to_epoch(date) for date in MEMBER_DATES}})
+    fields = {**{category: category for category in MEMBER_CATEGORIES}, "msno_code": USER}
+    return select_as(dictionary.encode(members, fields).where("msno_code IS NOT NULL"), MEMBER_LAYOUT)
 
 
-class PlayedSongs:
-    """The catalogued songs that were played. Their three genre slots share one set of codes."""
+def song_values(raw: Tables) -> list[DataFrame]:
+    """What :func:`code_songs` needs codes for: all played songs, and their credits, language and genres."""
+    songs = describe_songs(prune_dimension(raw["songs"], raw.plays, SONG))
+    genres = songs.select(F.explode(F.array(*GENRE_SLOTS)).alias("genre"))
+    return [raw.plays.select(SONG).distinct(), songs.select(*CREDITS, "language"), genres]
 
-    def __init__(self, raw: Tables):
-        songs = describe_songs(prune_dimension(raw["songs"], raw.plays, SONG))
-        self.rows = songs.withColumn("song_code", F.col(SONG))
-        self.values = [
-            raw.plays.select(SONG).distinct(),
-            songs.select(*CREDITS, "language"),
-            songs.select(F.explode(F.array(*GENRE_SLOTS)).alias("genre")),
-        ]
 
-    def coded(self, dictionary: Dictionary) -> DataFrame:
-        """The song table, given a dictionary that was fitted on ``values``."""
-        own = {column: column for column in ("language", *CREDITS)}
-        fields = {**dict.fromkeys(GENRE_SLOTS, "genre"), **own, "song_code": SONG}
-        return select_as(dictionary.encode(self.rows, fields), SONG_LAYOUT)
+def code_songs(raw: Tables, dictionary: Dictionary) -> DataFrame:
+    """The catalogued songs that were played, coded. The three genre slots share one set of codes."""
+    songs = describe_songs(raw["songs"]).withColumn("song_code", F.col(SONG))
+    own = {column: column for column in ("language", *CREDITS)}
+    fields = {**dict.fromkeys(GENRE_SLOTS, "genre"), **own, "song_code": SONG}
+    return select_as(dictionary.encode(songs, fields).where("song_code IS NOT NULL"), SONG_LAYOUT)
 
 
 def _recipes(folders: StageFolders) -> Recipes:
     raw = folders.raw
     raw.require(*RAW_TABLES)
     plays = fill_text(raw.plays, SOURCES, NAN_TEXT)
-    members, songs = PlayedMembers(raw), PlayedSongs(raw)
-    dictionary = Dictionary.fit(plays.select(*SOURCES).distinct(), *members.values, *songs.values)
+    dictionary = Dictionary.fit(plays.select(*SOURCES).distinct(), *member_values(raw), *song_values(raw))
     extra = raw["song_extra_info"].selectExpr(SONG, f"{SONG} AS song_code", "isrc")
     return {
         "plays": lambda: select_as(event_index(dictionary.encode(plays, [*SOURCES, USER, SONG])), PLAY_LAYOUT),
-        "members": lambda: members.coded(dictionary),
-        "songs": lambda: songs.coded(dictionary),
+        "members": lambda: code_members(raw, dictionary),
+        "songs": lambda: code_songs(raw, dictionary),
         "song_extra_info": lambda: dictionary.encode(extra, {"song_code": SONG}).where("song_code IS NOT NULL"),
         "dictionary": lambda: dictionary.entries,
     }

@@ -5,9 +5,11 @@ folders keeps those and makes the rest.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from encore.plans.preprocessing.counts import COUNTS
 from encore.plans.preprocessing.export import EXPORT
 from encore.plans.preprocessing.ids import IDS
@@ -15,7 +17,7 @@ from encore.plans.preprocessing.sequence import SEQUENCE
 from encore.plans.preprocessing.stage import Stage, StageFolders
 from encore.plans.preprocessing.temporal import TEMPORAL
 from encore.session import in_parallel
-from encore.workspace import exists
+from encore.workspace import exists, scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -28,12 +30,13 @@ def run_stage(folders: StageFolders, stage: Stage, tables: Sequence[str] | None
     logger.info("stage %s: %s", stage.name, f"making {', '.join(missing)}" if missing else "already finished")
     if not missing:
         return
-    recipes = stage.recipes(folders)
 
-    def make(table: str) -> None:
-        stage.write(table, recipes[table](), folders.path(stage, table))
+    def make(table: str, recipe: Callable[[], DataFrame]) -> None:
+        stage.write(table, recipe(), folders.path(stage, table))
 
-    in_parallel(folders.spark, *[partial(make, table) for table in missing])
+    with scratch_scope(folders.spark):
+        recipes = stage.recipes(folders)
+        in_parallel(folders.spark, *[partial(make, table, recipes[table]) for table in missing])
 
 
 def run_through(folders: StageFolders, last: Stage = EXPORT) -> StageFolders:

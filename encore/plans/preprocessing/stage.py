@@ -42,7 +42,9 @@ class StageFolders:
     Scratch and output default to new folders. Name them to resume a run or to run it in parts.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, scratch_dir: str | None = None, output_dir: str | None = None):
+    def __init__(
+        self, spark: SparkSession, data_dir: str, scratch_dir: str | None = None, output_dir: str | None = None
+    ):
         self.spark = spark
         self.raw = Tables(spark, data_dir)
         self.scratch_dir = output_folder(spark, data_dir, scratch_dir) if scratch_dir else scratch_path(spark)

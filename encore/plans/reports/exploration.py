@@ -1,5 +1,7 @@
 """Who replays what: the numbers behind an exploratory look at the labelled plays."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,15 +94,21 @@ def sampled_exploration_report(
     output_dir = output_folder(spark, data_dir, output_dir)
     tables = Tables(spark, data_dir)
     sample = materialize(sample_rows(tables["train_plays"], "row_no", fraction, seed))
+    top = top_values(sample, SONG, TOP).withColumnRenamed("count", "n_plays")
     in_parallel(
         spark,
-        lambda: write_parquet(top_values(sample, SONG, TOP).withColumnRenamed("count", "n_plays"), f"{output_dir}/top_songs"),
+        lambda: write_parquet(top, f"{output_dir}/top_songs"),
         lambda: write_parquet(_histograms(sample, tables), f"{output_dir}/histograms"),
     )
-    own = sample.selectExpr("*", "'all' AS `all`").unpivot(LABEL, ["all", "source_system_tab", "source_type"], "section", "category")
-    counts = label_counts(own.where("category IS NOT NULL"), "section", "category")
-    counts = counts.union(_section(_by_attribute(sample, tables["members"], USER, "gender"), "section"))
-    return counts.selectExpr("section", "category", "n_replay + n_no_replay AS n_sampled", "n_replay", "n_replay / n_sampled AS replay_rate")
+    sections = [
+        label_counts(sample.withColumn("all", F.lit("all")), "all"),
+        label_counts(sample, "source_system_tab"),
+        label_counts(sample, "source_type"),
+        _by_attribute(sample, tables["members"], USER, "gender"),
+    ]
+    counts = reduce(DataFrame.union, [_section(section, "section") for section in sections])
+    counts = counts.withColumn("n_sampled", F.expr("n_replay + n_no_replay"))
+    return counts.selectExpr("section", "category", "n_sampled", "n_replay", "n_replay / n_sampled AS replay_rate")
 
 
 def _by_attribute(plays: DataFrame, dimension: DataFrame, key: str, attribute: str) -> DataFrame:
@@ -111,7 +119,8 @@ def _by_attribute(plays: DataFrame, dimension: DataFrame, key: str, attribute: s
 def _section(counts: DataFrame, name: str) -> DataFrame:
     """Label counts of one column as (``name``, category, counts), without the null category."""
     column = counts.columns[0]
-    return counts.where(F.isnotnull(column)).selectExpr(f"{column!r} AS {name}", f"{column} AS category", "n_replay", "n_no_replay")
+    categories = counts.withColumnRenamed(column, "category").where("category IS NOT NULL")
+    return categories.select(F.lit(column).alias(name), "*")
 
 
 def _plausible_lengths(plays: DataFrame, tables: Tables) -> DataFrame:

@@ -4,28 +4,26 @@ from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from encore.columns import PLAY_KEY, SONG, USER
 from encore.operators import profiling
 from encore.operators.aggregates import activity_count
+from encore.session import small_table
 from encore.sources.tables import Tables
 
+DIMENSIONS = {USER: "members", SONG: "songs"}
 EXAMPLE_LENGTH = 50
 
 
 def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, missing values, distinct values and an example for each column of the joined train table."""
     tables = Tables(spark, data_dir)
-    plays = tables["train_plays"]
-    first = plays.orderBy("row_no").limit(1).join(tables["members"], USER, "left").join(tables["songs"], SONG, "left")
-    described = ", ".join(
-        f"struct({name!r} AS column_name, {kind!r} AS data_type, left(max(string({name})), {EXAMPLE_LENGTH}) AS example_value)"
-        for name, kind in first.dtypes
-    )
-    examples = first.selectExpr(f"array({described}) AS described").selectExpr("inline(described)")
-    counts = examples.join(_joined_profile(plays, tables, profiling.exact_profile), "column_name", "left").fillna(0)
-    return counts.selectExpr(
-        "column_name", "data_type", "n_rows", "null_count", "try_divide(100 * null_count, n_rows) AS null_percent", "n_distinct", "example_value"
+    counts = _joined_profile(tables["train_plays"], tables, profiling.exact_profile)
+    profile = _examples(tables).join(counts, "column_name", "left").fillna(0)
+    percent = "try_divide(100 * null_count, n_rows) AS null_percent"
+    return profile.selectExpr(
+        "column_name", "data_type", "n_rows", "null_count", percent, "n_distinct", "example_value"
     )
 
 
@@ -37,6 +35,19 @@ def approx_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _joined_profile(plays: DataFrame, tables: Tables, profile: Callable[..., DataFrame]) -> DataFrame:
     parts = [profile(plays, plays.drop(USER, SONG).columns)]
-    for key, dimension in ((USER, tables["members"]), (SONG, tables["songs"])):
-        parts.append(profile(activity_count(plays, key, "n_plays").join(dimension, key, "left"), dimension.columns, "n_plays"))
+    for key, name in DIMENSIONS.items():
+        weighted = activity_count(plays, key, "n_plays").join(tables[name], key, "left")
+        parts.append(profile(weighted, tables[name].columns, weight="n_plays"))
     return reduce(DataFrame.union, parts)
+
+
+def _examples(tables: Tables) -> DataFrame:
+    """Each column's type, and its value in the first play."""
+    plays = tables["train_plays"]
+    keys = plays.select("row_no", *DIMENSIONS).orderBy("row_no").first() or dict.fromkeys(["row_no", *DIMENSIONS])
+    first = plays.where(F.col("row_no") == keys["row_no"])
+    for key, name in DIMENSIONS.items():
+        first = first.join(tables[name].where(F.col(key) == keys[key]), key, "left")
+    texts = first.selectExpr(*[f"left(max(string({column})), {EXAMPLE_LENGTH})" for column in first.columns]).first()
+    rows = [(column, kind, text) for (column, kind), text in zip(first.dtypes, texts)]
+    return small_table(tables.spark, rows, "column_name string, data_type string, example_value string")

@@ -1,7 +1,8 @@
 """Checks of the raw tables, to be read before any stage runs."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +12,29 @@ from encore.functions.cleaning import null_outliers
 from encore.functions.dates import parse_date
 from encore.sources.tables import RAW_TABLES, Tables
 
-_PLAY_TABLES = ("train_plays", "test_plays")
-_UNPLAYED = "train_plays + test_plays = 0"
+
+class KeyCheck(NamedTuple):
+    """Flags a table's rows by their key. In ``condition``, a table's name is its number of rows for the key."""
+
+    table: str
+    name: str
+    condition: str
+
+
+KEY_CHECKS = {
+    USER: (
+        KeyCheck("train_plays", "unknown_member", "members = 0"),
+        KeyCheck("test_plays", "unknown_member", "members = 0"),
+        KeyCheck("members", "never_played", "train_plays + test_plays = 0"),
+    ),
+    SONG: (
+        KeyCheck("train_plays", "unknown_song", "songs = 0"),
+        KeyCheck("test_plays", "unknown_song", "songs = 0"),
+        KeyCheck("songs", "never_played", "train_plays + test_plays = 0"),
+        KeyCheck("song_extra_info", "never_played", "train_plays + test_plays = 0"),
+        KeyCheck("song_extra_info", "repeated_key", "song_extra_info > 1"),
+    ),
+}
 
 
 def validate_raw_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,50 +44,48 @@ def validate_raw_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     tables.require(*RAW_TABLES)
-    registration, expiry = (parse_date(date) for date in MEMBER_DATES)
-    missing_source = {"missing_source": F.expr(" OR ".join(f"{source} IS NULL" for source in SOURCES))}
-    row_checks = {
-        **dict.fromkeys(_PLAY_TABLES, missing_source),
+    reports = [_check_rows(tables, table, checks) for table, checks in _row_checks().items()]
+    reports += [_check_keys(tables, key, checks) for key, checks in KEY_CHECKS.items()]
+    return reduce(DataFrame.union, reports)
+
+
+def _row_checks() -> dict[str, dict[str, Column]]:
+    """Per table, the checks that look at one row at a time."""
+    missing_source = F.expr(" OR ".join(f"{source} IS NULL" for source in SOURCES))
+    registration, expiry = map(parse_date, MEMBER_DATES)
+    return {
+        "train_plays": {"missing_source": missing_source},
+        "test_plays": {"missing_source": missing_source},
         "members": {"bad_age": null_outliers("bd").isNull(), "bad_date": registration.isNull() | expiry.isNull()},
         "songs": {
             "bad_length": F.expr("song_length IS NULL OR song_length < 0"),
-            "bad_genre": ~F.col("genre_ids").rlike(r"\A[0-9]++(?:\|[0-9]++)*+\z"),
+            "bad_genre": ~F.col("genre_ids").rlike(r"\A[0-9]++(?:[|][0-9]++)*+\z"),
         },
     }
-    user_checks = [*((plays, "unknown_member", "members = 0") for plays in _PLAY_TABLES), ("members", "never_played", _UNPLAYED)]
-    song_checks = [
-        *((plays, "unknown_song", "songs = 0") for plays in _PLAY_TABLES),
-        ("songs", "never_played", _UNPLAYED),
-        ("song_extra_info", "never_played", _UNPLAYED),
-        ("song_extra_info", "repeated_key", "song_extra_info > 1"),
-    ]
-    reports = [_check_rows(tables, name, checks) for name, checks in row_checks.items()]
-    return reduce(DataFrame.union, [*reports, _check_keys(tables, USER, user_checks), _check_keys(tables, SONG, song_checks)])
 
 
-def _check_rows(tables: Tables, name: str, checks: Mapping[str, Column]) -> DataFrame:
-    """Checks that look at one row at a time, all from one scan."""
-    return _report(tables[name], [(name, check, F.count("*"), F.count_if(flag)) for check, flag in checks.items()])
+def _check_rows(tables: Tables, table: str, checks: Mapping[str, Column]) -> DataFrame:
+    lines = [_line(table, name, F.count("*"), F.count_if(flag)) for name, flag in checks.items()]
+    return _report(tables[table], lines)
 
 
-def _check_keys(tables: Tables, key: str, checks: list[tuple[str, str, str]]) -> DataFrame:
-    """(table, check, condition) checks, where a table's name in a condition is its rows for the key.
-
-    One pre-aggregated shuffle counts every key in all the tables, so nothing is joined.
-    """
-    names = list(dict.fromkeys(name for name, _, _ in checks))
+def _check_keys(tables: Tables, key: str, checks: Sequence[KeyCheck]) -> DataFrame:
+    """One pre-aggregated shuffle counts every key in all the tables, so nothing is joined."""
+    names = list(dict.fromkeys(check.table for check in checks))
     keys = reduce(DataFrame.union, [tables[name].selectExpr(key, f"{i} AS origin") for i, name in enumerate(names)])
-    rows = keys.groupBy(key).agg(*[F.expr(f"count_if(origin = {i}) AS {name}") for i, name in enumerate(names)])
-    return _report(
-        rows,
-        [
-            (name, check, F.expr(f"coalesce(sum({name}), 0)"), F.expr(f"coalesce(sum(if({condition}, {name}, 0)), 0)"))
-            for name, check, condition in checks
-        ],
-    )
-
-
-def _report(df: DataFrame, lines: list[tuple[str, str, Column, Column]]) -> DataFrame:
-    names = ("table_name", "check_name", "n_rows", "n_flagged")
-    structs = [F.struct(*[F.lit(value).alias(name) for value, name in zip(line, names)]) for line in lines]
-    return df.agg(F.array(*structs).alias("lines")).selectExpr("inline(lines)")
+    counts = keys.groupBy(key).agg(*[F.expr(f"count_if(origin = {i}) AS {name}") for i, name in enumerate(names)])
+    lines = [
+        _line(table, name, F.sum(table), F.expr(f"sum({table}) FILTER (WHERE {condition})"))
+        for table, name, condition in checks
+    ]
+    return _report(counts, lines).fillna(0)
+
+
+def _line(table: str, check: str, rows: Column, flagged: Column) -> Column:
+    labels = F.lit(table).alias("table_name"), F.lit(check).alias("check_name")
+    return F.struct(*labels, rows.alias("n_rows"), flagged.alias("n_flagged"))
+
+
+def _report(df: DataFrame, lines: Sequence[Column]) -> DataFrame:
+    """All lines from a single aggregation, which has a result even for an empty table."""
+    return df.agg(F.array(*lines).alias("lines")).selectExpr("inline(lines)")

@@ -119,7 +119,8 @@ def _files_by_header(spark: SparkSession, files: Sequence[str], path: str, neede
     for name in needed:
         lines = lines.where(F.col("value").contains(name))
     lines = lines.selectExpr("_metadata.file_path AS file", "value", "monotonically_increasing_id() AS line")
-    headers = {urlsplit(file): header for file, header in lines.groupBy("file").agg(F.min_by("value", "line")).collect()}
+    first_lines = lines.groupBy("file").agg(F.min_by("value", "line")).collect()
+    headers = {urlsplit(file): header for file, header in first_lines}
     groups = defaultdict(list)
     for file in sorted(files):
         groups[headers.get(urlsplit(file))].append(unquote(file))

@@ -103,9 +103,9 @@ class Tables:
         else:
             table = self.spark.read.parquet(path)
             require_columns(table, schema, path)
-        return table.selectExpr(
-            *[
-                f"nanvl(double({column}), NULL) AS {column}" if kind == "double" else f"CAST({column} AS {kind}) AS {column}"
-                for column, kind in schema.items()
-            ]
-        )
+        return table.selectExpr(*[_declared(column, kind) for column, kind in schema.items()])
+
+
+def _declared(column: str, kind: str) -> str:
+    value = f"CAST({column} AS {kind})"
+    return f"nanvl({value}, NULL) AS {column}" if kind == "double" else f"{value} AS {column}"

@@ -21,10 +21,10 @@ def activity_counts(plays: DataFrame, static: Tables, path: str) -> StreamJob:
     artists = static["songs"].select(SONG, first_credit(ARTIST).alias(ARTIST))
 
     def changed_counts(batch: DataFrame) -> DataFrame:
-        users, songs = batch.groupBy(USER).count(), batch.groupBy(SONG).count()
-        counts = users.selectExpr("'user' AS entity", f"{USER} AS entity_key", "count AS n_plays").union(
-            songs.join(artists, SONG, "left").selectExpr(f"stack(2, 'song', {SONG}, 'artist', {ARTIST})", "count").dropna()
-        )
+        users = batch.groupBy(USER).count().selectExpr("'user'", USER, "count")
+        songs = batch.groupBy(SONG).count().join(artists, SONG, "left")
+        songs_and_artists = songs.selectExpr(f"stack(2, 'song', {SONG}, 'artist', {ARTIST})", "count").dropna()
+        counts = users.union(songs_and_artists).toDF(*key, "n_plays")
         return _added_to_stored(table, counts, key).selectExpr("*", "log1p(n_plays) AS rec_cnt")
 
     return StreamJob(plays, table, changed_counts)
@@ -51,7 +51,8 @@ def last_play(plays: DataFrame, path: str) -> StreamJob:
     latest = F.max(F.struct("row_no", SONG, "source_type", "source_screen_name")).alias("latest")
     users = plays.groupBy(USER).agg(F.expr("count(1) AS n_plays"), F.expr("min(row_no) AS first_row_no"), latest)
     names = [f"latest.{name} AS last_{name}" for name in users.schema["latest"].dataType.names]
-    return StreamJob(users.selectExpr(USER, "n_plays", "first_row_no", *names), KeyedTable(plays.sparkSession, path, [USER]))
+    table = KeyedTable(plays.sparkSession, path, [USER])
+    return StreamJob(users.selectExpr(USER, "n_plays", "first_row_no", *names), table)
 
 
 def _added_to_stored(table: KeyedTable, counts: DataFrame, touched_by: list[str]) -> DataFrame:

@@ -31,4 +31,8 @@ def enriched_plays(plays: DataFrame, static: Tables, path: str) -> StreamJob:
 def scored_plays(plays: DataFrame, static: Tables, path: str) -> StreamJob:
     """Append each unlabelled play's id and its score under the stored DeepFM network."""
     network = Network.from_tables(static, "deepfm")
-    return StreamJob(plays, AppendTable(static.spark, path), lambda batch: deepfm_scores(network, batch, static).select("id", "score"))
+
+    def score(batch: DataFrame) -> DataFrame:
+        return deepfm_scores(network, batch, static).select("id", "score")
+
+    return StreamJob(plays, AppendTable(static.spark, path), score)

@@ -1,7 +1,8 @@
 """Folders on the cluster's shared storage: scratch tables and atomically published outputs.
 
 Intermediate results go below ``spark.checkpoint.dir``, so they outlive any executor. Outputs are
-written under a hidden name and renamed when complete. Nothing is ever overwritten.
+written under a hidden name and renamed when complete. Nothing is ever overwritten, and only a
+run's own scratch tables are ever removed.
 """
 
 import json
@@ -9,15 +10,20 @@ import posixpath
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_UNENCODED = {"compression": "none", "parquet.enable.dictionary": "false"}
+
 _setup_lock = threading.Lock()
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -33,8 +39,26 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """An unused path for an intermediate result of this application."""
-    return f"{shared_root(spark)}/scratch-{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
+    """An unused path for an intermediate result, within the current :func:`scratch_scope` if any."""
+    parent = _scope.get() or f"{shared_root(spark)}/scratch-{spark.sparkContext.applicationId}"
+    return f"{parent}/{uuid.uuid4().hex}"
+
+
+class ScratchTable:
+    """A DataFrame computed once into a new scratch folder, and readable from there as ``rows``.
+
+    ``packed`` data, which consists of incompressible binary values, is stored as it is.
+    """
+
+    def __init__(self, df: DataFrame, packed: bool = False):
+        spark = df.sparkSession
+        self._path = scratch_path(spark)
+        df.write.options(**(_UNENCODED if packed else {})).parquet(self._path)
+        self.rows = spark.read.schema(df.schema).parquet(self._path)
+
+    def discard(self) -> None:
+        """Remove the folder that this object made."""
+        _remove_own(self.rows.sparkSession, self._path)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -43,16 +67,30 @@ def materialize(df: DataFrame) -> DataFrame:
     This cuts lineage, lets later passes read only the columns they need, and gives joins a
     measured size in place of an estimate.
     """
-    spark = df.sparkSession
-    path = scratch_path(spark)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return ScratchTable(df).rows
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Put the block's scratch tables in a new folder of their own, and remove that folder afterwards."""
+    folder = scratch_path(spark)
+    outer = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        _remove_own(spark, folder)
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint, for the opaque state of an iteration."""
-    shared_root(df.sparkSession)
-    return df.checkpoint()
+def cleans_up(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a job in a :func:`scratch_scope`. Its result must not read from scratch tables."""
+
+    @wraps(job)
+    def scoped(spark: SparkSession, *args: Any, **kwargs: Any) -> DataFrame:
+        with scratch_scope(spark):
+            return job(spark, *args, **kwargs)
+
+    return scoped
 
 
 def output_folder(spark: SparkSession, data_dir: str, output_dir: str | None) -> str:
@@ -115,6 +153,12 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this run named with :func:`scratch_path`."""
+    filesystem, location = _locate(spark, folder)
+    filesystem.delete(location, True)
+
+
 def _qualified(spark: SparkSession, path: str) -> str:
     filesystem, location = _locate(spark, path)
     return filesystem.makeQualified(location).toString().rstrip("/") + "/"

@@ -98,7 +98,10 @@ def odd_tables() -> dict[str, list[tuple]]:
         return user, song, pick(SOURCES), pick(SOURCES), pick(SOURCES)
 
     def cycled(keys: list[str], *columns: list) -> list[tuple]:
-        return [(key, *(values[(i + 5 * j) % len(values)] for j, values in enumerate(columns))) for i, key in enumerate(keys)]
+        return [
+            (key, *(values[(i + 5 * j) % len(values)] for j, values in enumerate(columns)))
+            for i, key in enumerate(keys)
+        ]
 
     def vector(width: int, spread: float = 0.3) -> list[float]:
         return [source.gauss(0, spread) for _ in range(width)]
@@ -106,16 +109,20 @@ def odd_tables() -> dict[str, list[tuple]]:
     train = [(2**33 + 3 * i, *play(USERS[:-1], SONGS[:-2]), pick([0, 1])) for i in range(450)]
     train += [(7, "once", "rare", None, None, None, 1), (2**40, *train[0][1:])]
     test = [(7 * i, *play(USERS, SONGS)) for i in range(150)]
+    delivered = [(name, *line) for name, lines in DELIVERIES.items() for line in enumerate(lines, 1)]
     tables = {
         "train_plays": train,
         "test_plays": test,
-        "members": cycled([*USERS[:3], *USERS[6:], "idle"], [1, 3, 10, None, 22], AGES, GENDERS, [4, 13, None], DATES, DATES[::-1]),
+        "members": cycled(
+            [*USERS[:3], *USERS[6:], "idle"], [1, 3, 10, None, 22], AGES, GENDERS, [4, 13, None], DATES, DATES[::-1]
+        ),
         "songs": cycled([*SONGS[:5], *SONGS[8:], "unheard"], LENGTHS, GENRES, CREDITS, CREDITS, CREDITS, LANGUAGES),
         "song_extra_info": [*cycled([*SONGS[2:], "unheard", "song1", "song2"], ISRCS), *[("hit", "FRZ039900001")] * 80],
-        "song_csv_lines": [
-            (name, number, line) for name, lines in DELIVERIES.items() for number, line in enumerate(lines, 1) if line is not None
-        ] * 2,
-        "song_text_vectors": [("song3", None), *((song, vector(TEXT.width, 0.05)) for song in ["hit", "elsewhere", *SONGS[10:18]])],
+        "song_csv_lines": [line for line in delivered if line[-1] is not None] * 2,
+        "song_text_vectors": [
+            ("song3", None),
+            *((song, vector(TEXT.width, 0.05)) for song in ["hit", "elsewhere", *SONGS[10:18]]),
+        ],
         "model_embeddings": [],
         "model_layers": [],
         "holdout_scores": _holdout_scores(train, source),
@@ -125,7 +132,9 @@ def odd_tables() -> dict[str, list[tuple]]:
     tokens = [*USERS[:15], *SONGS[:20], "radio", "album", "", "unknown", "3", "10", "13", "465", "female"]
     for name, architecture in ARCHITECTURES.items():
         fields = [field for field in architecture().fields if field != TEXT]
-        tables["model_embeddings"] += [(name, field.name, token, vector(field.width)) for field in fields for token in tokens]
+        tables["model_embeddings"] += [
+            (name, field.name, token, vector(field.width)) for field in fields for token in tokens
+        ]
         tables["model_layers"] += [
             (name, layer, unit, source.gauss(0, 0.1), vector(inputs, inputs**-0.5))
             for layer, (inputs, units) in architecture().layer_sizes.items()
@@ -146,11 +155,23 @@ def _holdout_scores(train: list[tuple], source: random.Random) -> list[tuple]:
 
 
 def _metric_log_lines(source: random.Random) -> list[tuple]:
-    noise = ["", "warning: retrying", "3\tnan\t0.99", "4\t0.1", "5", "6\t1d\t1e999", "1234567890\t0.5\t0.5", "007\t.5\t5e-1\tmore"]
+    noise = [
+        "",
+        "warning: retrying",
+        "3\tnan\t0.99",
+        "4\t0.1",
+        "5",
+        "6\t1d\t1e999",
+        "1234567890\t0.5\t0.5",
+        "007\t.5\t5e-1\tmore",
+    ]
     lines = [(3, 0, "val", i + 1, f"{i}\t0.5\t{-i / 10}") for i in range(5)]
     for run, segment, length in [(1, 0, 130), (1, 1, 0), (1, 3, 20), (2, 0, 9)]:
         for split, stride in (("train", 1), ("val", run)):
-            steps = [f"{i}\t{source.random():.3f}\t{min(i, 12) / 20 + source.random() / 9:.1f}" for i in range(0, length, stride)]
+            steps = [
+                f"{i}\t{source.random():.3f}\t{min(i, 12) / 20 + source.random() / 9:.1f}"
+                for i in range(0, length, stride)
+            ]
             texts = ["iter\tlogloss\tauc", *steps, *(noise if run == 2 else [])]
             lines += [(run, segment, split, number, text) for number, text in enumerate(texts, 1)]
     return [*lines, *lines[::7]]

@@ -28,7 +28,8 @@ def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Equal columns, types and rows in any order; fractional numbers may differ by rounding."""
-    assert list(zip(actual.column_names, actual.schema.types)) == list(zip(expected.column_names, expected.schema.types))
+    assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows > 0
     order = [(field.name, "ascending") for field in actual.schema if not pa.types.is_floating(field.type)]
     actual, expected = actual.sort_by(order), expected.sort_by(order)

@@ -35,9 +35,10 @@ def hot_matrix() -> np.ndarray:
     return matrix
 
 
-@pytest.mark.parametrize(
-    "matrix", [hot_matrix(), np.outer([1, 2, 3], [4, 5]), np.eye(9), np.array([[7]])], ids=["hot", "rank one", "flat", "cell"]
-)
+AWKWARD = {"hot": hot_matrix(), "rank one": np.outer([1, 2, 3], [4, 5]), "flat": np.eye(9), "cell": np.array([[7]])}
+
+
+@pytest.mark.parametrize("matrix", AWKWARD.values(), ids=AWKWARD)
 def test_factors_of_awkward_matrices(spark, monkeypatch, matrix):
     monkeypatch.setattr(factorization, "LARGEST_BLOCK", 300)
     cells = [(int(i), int(j), float(matrix[i, j])) for i, j in zip(*matrix.nonzero())]
@@ -85,7 +86,8 @@ def test_user_projection_is_scaled_by_strength(spark, small_dir):
 @pytest.mark.parametrize("data", ["odd_dir", "medium_dir"])
 def test_principal_components(spark, request, data):
     folder = request.getfixturevalue(data)
-    songs = read(folder, "song_text_vectors").dropna().merge(text.reduce_text_vectors(spark, folder).toPandas(), how="outer")
+    reduced = text.reduce_text_vectors(spark, folder).toPandas()
+    songs = read(folder, "song_text_vectors").dropna().merge(reduced, how="outer")
     vectors, components = matrix_of(songs.vec), matrix_of(songs.components)
     u, sigma, _ = np.linalg.svd(vectors - vectors.mean(axis=0), full_matrices=False)
     rank = min(16, len(songs) - 1)

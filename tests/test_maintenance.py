@@ -16,11 +16,17 @@ def test_second_run_changes_nothing(spark, odd_dir, tmp_path, name):
 
 
 def test_late_file_does_not_undo_a_newer_one(spark, tmp_path):
-    for file, lines in (("b.csv", ["old,newer", "new,newer"]), ("a.csv", ["old,stale", "other,first"]), ("c.csv", ["new,newest"])):
+    for file, lines in (
+        ("b.csv", ["old,newer", "new,newer"]),
+        ("a.csv", ["old,stale", "other,first"]),
+        ("c.csv", ["new,newest"]),
+    ):
         folder = tmp_path / file
         folder.mkdir()
         write_table(folder, "songs", [("old", 1.0, "1", "original", None, None, 3.0)])
-        write_table(folder, "song_csv_lines", [(file, i, line) for i, line in enumerate(["song_id,artist_name", *lines], 1)])
+        write_table(
+            folder, "song_csv_lines", [(file, i, line) for i, line in enumerate(["song_id,artist_name", *lines], 1)]
+        )
         catalog = upsert_song_catalog(spark, str(folder), f"{tmp_path}/output")
     assert sorted(catalog.select("song_id", "artist_name", "song_length", "change_type").collect()) == [
         ("new", "newest", None, "inserted"),

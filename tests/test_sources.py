@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from encore import workspace
 from encore.plans.features.scoring import align_test_schema
 from encore.plans.reports.validation import validate_raw_inputs
-from encore.session import small_table
+from encore.session import in_parallel, small_table
 from encore.sources.batch_tables import AppendTable, KeyedTable
 from encore.sources.csv import read_csv, write_csv
 from encore.sources.parquet import csv_to_parquet, write_parquet
@@ -75,13 +75,23 @@ def test_absent_tables_and_columns_are_named(spark, tmp_path):
 
 
 def test_test_table_is_fitted_to_the_train_table(spark, tmp_path, caplog):
-    train = small_table(spark, [(1, 3.0, 30, "f", 9.5)], "target int, language double, bd int, gender string, song_length double")
-    test = small_table(spark, [(float("nan"), "x", 26.0, 7)], "song_length double, extra string, language double, id bigint")
+    train = small_table(
+        spark, [(1, 3.0, 30, "f", 9.5)], "target int, language double, bd int, gender string, song_length double"
+    )
+    test = small_table(
+        spark, [(float("nan"), "x", 26.0, 7)], "song_length double, extra string, language double, id bigint"
+    )
     train.write.parquet(f"{tmp_path}/train")
     test.write.parquet(f"{tmp_path}/test")
     with caplog.at_level(logging.INFO, "encore"):
         aligned = align_test_schema(spark, f"{tmp_path}/train", f"{tmp_path}/test").first()
-    assert list(aligned.asDict().items()) == [("id", 7), ("language", "26"), ("bd", -1), ("gender", "-1"), ("song_length", None)]
+    assert list(aligned.asDict().items()) == [
+        ("id", 7),
+        ("language", "26"),
+        ("bd", -1),
+        ("gender", "-1"),
+        ("song_length", None),
+    ]
     assert "bd, gender" in caplog.text
 
 
@@ -135,3 +145,13 @@ def test_append_table_takes_each_batch_once(spark, tmp_path):
     for batch in "aba":
         table.write(spark.range(2), batch)
     assert sorted(table.read().collect()) == [(0, "a"), (0, "b"), (1, "a"), (1, "b")]
+
+
+def test_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    kept = workspace.materialize(spark.range(3))
+    with workspace.scratch_scope(spark):
+        tables = in_parallel(spark, *[lambda: workspace.materialize(spark.range(2))] * 2)
+        files = [file for table in tables for file in table.inputFiles()]
+        assert files and all(workspace.exists(spark, file) for file in files)
+    assert not any(workspace.exists(spark, file) for file in files)
+    assert kept.count() == 3
