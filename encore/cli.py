@@ -5,6 +5,8 @@ import ast
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from itertools import chain
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -31,13 +33,21 @@ _JOB_MODULES = (
     *(catalog, increments),
 )
 
-# A job is a public function whose first two arguments are a session and an input folder.
+
+def _jobs_of(module: ModuleType) -> list[Callable]:
+    """A module's own public functions whose first two arguments are a session and an input folder."""
+    return [
+        function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    ]
+
+
 JOBS: dict[str, Callable] = {
-    name: function
-    for module in _JOB_MODULES
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-} | {job.__name__: job for job in (csv_to_parquet, scoring.align_test_schema)}
+    job.__name__: job for job in (*chain(*map(_jobs_of, _JOB_MODULES)), scoring.align_test_schema, csv_to_parquet)
+}
 
 STREAMS: dict[str, Callable] = {
     stream.__name__: stream

@@ -2,7 +2,12 @@
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from encore.operators.skew import merge_group
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -20,10 +25,10 @@ def to_vectors(matrix: np.ndarray) -> pa.ListArray:
 
 def sum_matrices(df: DataFrame, column: str, size: int) -> np.ndarray:
     """The sum of a column of flattened ``size`` by ``size`` matrices. Only the sum is collected."""
-    cells = df.selectExpr(f"posexplode({column}) AS (cell, value)").groupBy("cell").sum("value").toArrow()
-    total = np.zeros(size * size)
-    total[cells.column(0).to_numpy()] = cells.column(1).to_numpy()
-    return total.reshape(size, size)
+    matrices = df.where(F.isnotnull(column)).select(merge_group(), array_to_vector(F.col(column)).alias("matrix"))
+    total = Summarizer.sum(F.col("matrix")).alias("matrix")
+    sums = matrices.groupBy("_merge_group").agg(total).groupBy(F.lit("all")).agg(total).collect()
+    return sums[0].matrix.toArray().reshape(size, size) if sums else np.zeros((size, size))
 
 
 def principal_axes(symmetric: np.ndarray, floor: float) -> tuple[np.ndarray, np.ndarray]:

@@ -8,7 +8,7 @@ so every later read, and every retry, sees the same numbers.
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions.cleaning import ColumnOrName
@@ -44,6 +44,6 @@ def with_position(df: DataFrame, order_by: Sequence[ColumnOrName], name: str) ->
 
 
 def top_rows(df: DataFrame, order_by: Sequence[ColumnOrName], k: int) -> DataFrame:
-    """The first ``k`` rows, numbered from 1 in a leading ``rank_no``. Only those reach the window."""
-    rank_no = F.row_number().over(Window.orderBy(*order_by)).alias("rank_no")
-    return df.orderBy(*order_by).limit(k).select(rank_no, "*")
+    """The first ``k`` rows, numbered from 1 in a leading ``rank_no``. Each task sends on only its own first ``k``."""
+    top = df.orderBy(*order_by).limit(k).coalesce(1).sortWithinPartitions(*order_by)
+    return top.selectExpr("int(monotonically_increasing_id() + 1) AS rank_no", "*")

@@ -13,5 +13,5 @@ artists AS (
 SELECT 'song' AS matrix_name, msno, song_id AS item, count(*) AS n_plays FROM plays GROUP BY msno, song_id
 UNION ALL
 SELECT 'artist', msno, item, count(*)
-FROM (SELECT msno, coalesce(artist, min(artist) OVER ()) AS item FROM plays LEFT JOIN artists USING (song_id))
+FROM (SELECT msno, coalesce(artist, min(artist) OVER (), 'nan') AS item FROM plays LEFT JOIN artists USING (song_id))
 GROUP BY msno, item

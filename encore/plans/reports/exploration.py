@@ -29,14 +29,12 @@ NEGLIGIBLE_DENSITY = 1e-12
 
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class balance of the labelled plays."""
-    # The windows span the whole result, which has one row for each of the two labels.
-    counts = Tables(spark, data_dir)["train_plays"].groupBy(LABEL).agg(F.expr("count(1) AS n_plays"))
-    return counts.selectExpr(
-        "*",
-        "sum(n_plays) OVER () AS n_total",
-        "n_plays / sum(n_plays) OVER () AS share",
-        f"sum(n_plays * {LABEL}) OVER () / sum(n_plays) OVER () AS replay_ratio",
+    counts = label_counts(Tables(spark, data_dir)["train_plays"])
+    labels = counts.selectExpr(
+        f"stack(2, 0, n_no_replay, 1, n_replay) AS ({LABEL}, n_plays)", "n_replay", "n_replay + n_no_replay AS n_total"
     )
+    shares = ("n_plays / n_total AS share", "n_replay / n_total AS replay_ratio")
+    return labels.where("n_plays > 0").selectExpr(LABEL, "n_plays", "n_total", *shares)
 
 
 def label_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:

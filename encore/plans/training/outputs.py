@@ -1,20 +1,23 @@
-"""What every training job leaves in its output folder."""
-
-import logging
-from collections.abc import Sequence
+"""What training and scoring jobs leave in their output folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.columns import LABEL, PLAY_KEY
 from encore.sources.csv import write_predictions
 from encore.sources.parquet import write_parquet
-from encore.workspace import write_json
-
-logger = logging.getLogger(__name__)
+from encore.workspace import output_folder, require_new
 
 SCORED_PLAY = (*PLAY_KEY, LABEL, "is_val")
 
 
+def training_folder(spark: SparkSession, data_dir: str, output_dir: str | None) -> str:
+    """A training job's output folder. One that holds another run is refused now, not after hours of fitting."""
+    folder = output_folder(spark, data_dir, output_dir)
+    for name in ("model", "scores"):
+        require_new(spark, f"{folder}/{name}")
+    return folder
+
+
 def publish_scores(scored: DataFrame, output_dir: str, score: str = "score") -> DataFrame:
     """Store the scores of all plays, write the test plays' prediction file, and return the scores."""
     scores = write_parquet(scored, f"{output_dir}/scores")
@@ -22,14 +25,8 @@ def publish_scores(scored: DataFrame, output_dir: str, score: str = "score") ->
     return scores
 
 
-def publish_test_scores(scored: DataFrame, output_dir: str, score: str = "score") -> DataFrame:
+def publish_test_scores(scored: DataFrame, output_dir: str) -> DataFrame:
     """Store scores that are keyed by test id, write their prediction file, and return them."""
     scores = write_parquet(scored, f"{output_dir}/scores")
-    write_predictions(scores, f"{output_dir}/predictions", score=score)
+    write_predictions(scores, f"{output_dir}/predictions")
     return scores
-
-
-def publish_history(spark: SparkSession, history: Sequence[tuple], best: tuple, path: str) -> None:
-    """Record how quality developed during training, and its best held-out value."""
-    logger.info("best held-out result: %s", best)
-    write_json(spark, path, {"best": best._asdict(), "history": [quality._asdict() for quality in history]})

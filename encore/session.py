@@ -29,7 +29,7 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence], layout: str) -> DataFrame:
-    """A few rows of results as a DataFrame. Going through Arrow spares a round of Python tasks."""
+    """A few rows of results as a DataFrame. Going through Arrow keeps it free of Python tasks."""
     names = [column.split()[0].strip("`") for column in layout.split(",")]
     return spark.createDataFrame(pa.table({name: [row[i] for row in rows] for i, name in enumerate(names)}), layout)
 

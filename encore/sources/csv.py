@@ -118,8 +118,8 @@ def _files_by_header(spark: SparkSession, files: Sequence[str], path: str, neede
     lines = spark.read.text(path).where("_metadata.file_block_start = 0")
     for name in needed:
         lines = lines.where(F.col("value").contains(name))
-    lines = lines.selectExpr("_metadata.file_path AS file", "value", "monotonically_increasing_id() AS line")
-    first_lines = lines.groupBy("file").agg(F.min_by("value", "line")).collect()
+    lines = lines.selectExpr("_metadata.file_path", "xxhash64(value) AS text", "monotonically_increasing_id() AS line")
+    first_lines = lines.groupBy("file_path").agg(F.min_by("text", "line")).collect()
     headers = {urlsplit(file): header for file, header in first_lines}
     groups = defaultdict(list)
     for file in sorted(files):

@@ -108,8 +108,7 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
 
     Readers therefore see a whole output or none, and a stopped run can simply be repeated.
     """
-    if exists(spark, path):
-        raise FileExistsError(f"{path} already exists and is never overwritten")
+    require_new(spark, path)
     parent, name = posixpath.split(path.rstrip("/"))
     draft = posixpath.join(parent, f".{name}.draft-{uuid.uuid4().hex}")
     yield draft
@@ -118,6 +117,12 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
         raise OSError(f"could not publish {draft} as {path}")
 
 
+def require_new(spark: SparkSession, path: str) -> None:
+    """Stop with an error if something has already been written to ``path``."""
+    if exists(spark, path):
+        raise FileExistsError(f"{path} already exists and is never overwritten")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system that Spark can read."""
     filesystem, location = _locate(spark, path)

@@ -6,7 +6,7 @@ import pytest
 from encore.cli import JOBS
 from encore.plans.maintenance.catalog import ingest_song_csv, upsert_song_catalog
 from tests.odd_tables import write_table
-from tests.reference_sql import assert_matches_sql
+from tests.sql_comparison import assert_matches_sql
 
 
 @pytest.mark.parametrize("name", ["merge_interaction_counts", "extend_id_dictionaries", "upsert_song_catalog"])
