@@ -67,7 +67,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("encore").setLevel(logging.INFO)
-    arguments.run(SparkSession.getActiveSession() or get_session(), arguments)
+    try:
+        arguments.run(SparkSession.getActiveSession() or get_session(), arguments)
+    except (FileNotFoundError, FileExistsError) as error:
+        raise SystemExit(f"encore: {error}") from error
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -1,6 +1,7 @@
 """Counts, shares and statistics per user, song or attribute."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from encore.columns import quoted
 from encore.operators.joins import Lookup, lookup
 from encore.operators.skew import HotKeys, row_hash
+from encore.session import in_parallel
 
 # A profile has one column per value, so beyond this many values it is refused, never truncated.
 MAX_PROFILE_COLUMNS = 10_000
@@ -29,18 +31,25 @@ def attribute_counts(items: DataFrame, plays: str, names: Mapping[str, tuple[str
     ``plays`` holds each item's own plays and ``names`` maps an attribute to its two new columns.
     An item without a value shares nothing: both counts are 0.
     """
-    lookups = [
-        Lookup(items.groupBy(attribute).agg(F.count("*").alias(n_items), F.sum(plays).alias(n_plays)), attribute)
+    counts = {
+        attribute: items.groupBy(attribute).agg(F.count("*").alias(n_items), F.sum(plays).alias(n_plays))
         for attribute, (n_items, n_plays) in names.items()
-    ]
-    return lookup(items, *lookups).fillna(0, [name for pair in names.values() for name in pair])
+    }
+    return attach_counts(items, counts)
 
 
 def frequency_encode(facts: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
     """Add ``X_count`` for each column X: the rows, or their weights, with this row's value; 0 for null."""
     total = F.sum(weight) if weight else F.count("*")
-    lookups = [Lookup(facts.groupBy(column).agg(total.alias(f"{column}_count")), column) for column in columns]
-    return lookup(facts, *lookups).fillna(0, [f"{column}_count" for column in columns])
+    counts = {column: facts.groupBy(column).agg(total.alias(f"{column}_count")) for column in columns}
+    return attach_counts(facts, counts)
+
+
+def attach_counts(facts: DataFrame, counts: Mapping[str, DataFrame]) -> DataFrame:
+    """Attach each table of counts by its key column; a null or unmatched key gets 0."""
+    lookups = in_parallel(facts.sparkSession, *[partial(Lookup.of_summary, counts[key], key) for key in counts])
+    added = [name for key, table in counts.items() for name in table.columns if name != key]
+    return lookup(facts, *lookups).fillna(0, added)
 
 
 def pair_counts(facts: DataFrame, key: str, columns: Sequence[str], source: DataFrame | None = None) -> DataFrame:

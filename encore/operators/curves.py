@@ -17,7 +17,7 @@ def join_segments(curves: DataFrame) -> DataFrame:
     resume_points = lengths.selectExpr(
         "run_id", "segment_no", "sum(length) OVER (PARTITION BY run_id ORDER BY segment_no) - length AS resume_point"
     )
-    resumed = lookup(curves, Lookup(resume_points, ["run_id", "segment_no"]))
+    resumed = lookup(curves, Lookup.of_summary(resume_points, ["run_id", "segment_no"]))
     return resumed.selectExpr("*", "resume_point + iteration AS overall_iteration")
 
 

@@ -31,8 +31,9 @@ from encore.workspace import ScratchTable, materialize
 
 logger = logging.getLogger(__name__)
 
+# Cells per block. At rank 50, the largest block emits at most 230 MB of partial sums.
 SMALLEST_BLOCK = 10_000
-LARGEST_BLOCK = 500_000
+LARGEST_BLOCK = 250_000
 
 # Squared singular values below this share of their sum are rounding noise, not rank.
 RANK_FLOOR = 1e-14

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from encore.functions.vectors import components, dot
 from encore.operators.skew import HotKeys, row_hash
 from encore.session import broadcast_limit, in_parallel
+from encore.workspace import materialize
 
 
 class Lookup:
@@ -24,6 +25,16 @@ class Lookup:
             size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
         self.size = size
 
+    @classmethod
+    def of_summary(cls, table: DataFrame, keys: str | Sequence[str]) -> "Lookup":
+        """A lookup in an aggregate or a selection, which Spark assumes to be as large as its input.
+
+        If that is too large to broadcast, the table is stored to learn its real size. A summary of a
+        few rows then does not cost a shuffle of all the facts.
+        """
+        estimated = cls(table, keys)
+        return estimated if estimated.size <= broadcast_limit(table.sparkSession) else cls(materialize(table), keys)
+
 
 def lookup(facts: DataFrame, *lookups: Lookup, source: DataFrame | None = None) -> DataFrame:
     """Left-join each table to ``facts``, keeping every fact exactly once.
@@ -58,9 +69,14 @@ def enrich(facts: DataFrame, dimensions: Mapping[str, DataFrame], source: DataFr
     return lookup(facts, *[Lookup(table, key) for key, table in dimensions.items()], source=source)
 
 
+def distinct_keys(facts: DataFrame, key: str) -> DataFrame:
+    """The non-null keys that occur. Wherever one query uses them twice, Spark scans the facts once."""
+    return facts.select(key).where(F.isnotnull(key)).distinct()
+
+
 def prune_dimension(dimension: DataFrame, facts: DataFrame, key: str) -> DataFrame:
     """The dimension rows whose key occurs in ``facts``."""
-    return dimension.join(facts.select(key).distinct(), key, "left_semi")
+    return dimension.join(distinct_keys(facts, key), key, "left_semi")
 
 
 def attach_vectors(df: DataFrame, vectors: DataFrame, key: str, prefix: str, width: int) -> DataFrame:

@@ -19,6 +19,7 @@ SMALLEST_PIECE = 64
 # Beyond this many blocks, a task takes several of them one after the other.
 MOST_TASKS = 100_000
 
+# About the square root of the most tasks that a scan has, which balances two steps of merging.
 MERGE_GROUPS = 512
 
 

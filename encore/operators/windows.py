@@ -18,6 +18,7 @@ from encore.columns import SEQ, quoted
 from encore.operators.skew import one_block_per_task
 from encore.session import task_count
 
+# Log positions per block. A block is never smaller than the widest window, to keep guests in proportion.
 SMALLEST_BLOCK = 1_000
 LARGEST_BLOCK = 2_000_000
 
@@ -125,6 +126,31 @@ def neighbour_events(log: DataFrame, key: str, columns: Sequence[str], block_siz
     return rows.selectExpr("*", *neighbours).where("_own = 1").drop("_block", "_own")
 
 
+def look_back(
+    log: DataFrame, keys: Mapping[str, str], previous_by: str, columns: Sequence[str], block_size: int | None = None
+) -> DataFrame:
+    """Add the running counts of :func:`window_counts` and the ``before_X`` of :func:`neighbour_events`.
+
+    These are the features that need no later rows, and here they share one shuffle. Rows with a null
+    in ``previous_by`` have no previous row, so their ``before_X`` are null.
+    """
+    blocks = _Blocks.of(log, block_size)
+    guests = [blocks.earlier_counts(key, f"_carried_{prefix}", seq=-1) for key, prefix in keys.items()]
+    guests.append(blocks.nearest_outside(previous_by, columns))
+
+    def along(key: str) -> str:
+        return f"PARTITION BY _block, {quoted(key)} ORDER BY {SEQ}"
+
+    features = [
+        f"sum(coalesce(_carried_{prefix}, _own)) OVER ({along(key)}) - 1 AS {prefix}_till_now_cnt"
+        for key, prefix in keys.items()
+    ]
+    for column in columns:
+        previous = f"lag({quoted(column)}, 1, {quoted(column)}) OVER ({along(previous_by)})"
+        features.append(f"if({quoted(previous_by)} IS NULL, NULL, {previous}) AS {quoted(f'before_{column}')}")
+    return blocks.with_guests(guests).selectExpr("*", *features).where("_own = 1").drop("_block", "_own")
+
+
 def previous_item(log: DataFrame, key: str, item: str) -> DataFrame:
     """Add ``before_<item>``: the key's previous item code, or one above the log's largest code."""
     unused_code = log.select(F.max(item) + 1).scalar()

@@ -8,7 +8,7 @@ from encore.functions.songs import first_credit
 from encore.functions.vectors import components
 from encore.operators.aggregates import interaction_matrix
 from encore.operators.factorization import Factors, svd_factors
-from encore.operators.joins import affinity, enrich
+from encore.operators.joins import affinity, distinct_keys, enrich
 from encore.plans.preprocessing.counts import ARTIST_RANK, SONG_RANK
 from encore.sources.tables import Tables
 from encore.workspace import materialize
@@ -78,7 +78,7 @@ def stored_vector_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
 def _song_artists(tables: Tables) -> DataFrame:
     """Each played song's first artist. Uncatalogued songs take the played artist that sorts first."""
     catalogue = tables["songs"].select(SONG, first_credit(ARTIST).alias(ARTIST))
-    songs = materialize(tables.plays.select(SONG).distinct().join(catalogue, SONG, "left"))
+    songs = materialize(distinct_keys(tables.plays, SONG).join(catalogue, SONG, "left"))
     return songs.fillna({ARTIST: songs.select(F.coalesce(F.min(ARTIST), F.lit(NAN_TEXT))).first()[0]})
 
 

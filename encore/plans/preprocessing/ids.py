@@ -8,7 +8,7 @@ from encore.functions.dates import date_to_epoch
 from encore.functions.songs import artist_count, credit_count, first_credit, is_featured, language_text, split_slots
 from encore.operators.cleaning import fill_text, select_as
 from encore.operators.encoding import Dictionary
-from encore.operators.joins import prune_dimension
+from encore.operators.joins import distinct_keys, prune_dimension
 from encore.operators.log import event_index
 from encore.plans.preprocessing.stage import Recipes, Stage, StageFolders
 from encore.sources.tables import RAW_TABLES, Tables
@@ -52,7 +52,7 @@ def describe_songs(songs: DataFrame) -> DataFrame:
 def member_values(raw: Tables) -> list[DataFrame]:
     """What :func:`code_members` needs codes for: all users who played, and those members' categories."""
     members = fill_text(prune_dimension(raw["members"], raw.plays, USER), MEMBER_CATEGORIES, UNKNOWN_CATEGORY)
-    return [raw.plays.select(USER).distinct(), members.select(*MEMBER_CATEGORIES)]
+    return [distinct_keys(raw.plays, USER), members.select(*MEMBER_CATEGORIES)]
 
 
 def code_members(raw: Tables, dictionary: Dictionary) -> DataFrame:
@@ -67,7 +67,7 @@ def song_values(raw: Tables) -> list[DataFrame]:
     """What :func:`code_songs` needs codes for: all played songs, and their credits, language and genres."""
     songs = describe_songs(prune_dimension(raw["songs"], raw.plays, SONG))
     genres = songs.select(F.explode(F.array(*GENRE_SLOTS)).alias("genre"))
-    return [raw.plays.select(SONG).distinct(), songs.select(*CREDITS, "language"), genres]
+    return [distinct_keys(raw.plays, SONG), songs.select(*CREDITS, "language"), genres]
 
 
 def code_songs(raw: Tables, dictionary: Dictionary) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.functions.parsing import csv_fields, decimal_number, null_if_missing
-from encore.operators.joins import enrich
+from encore.operators.joins import Lookup, lookup
 
 
 def parse_deliveries(lines: DataFrame, schema: Mapping[str, str], key: str) -> DataFrame:
@@ -33,7 +33,7 @@ def parse_deliveries(lines: DataFrame, schema: Mapping[str, str], key: str) -> D
         )
     )
     records = lines.where("line_no != 1").distinct().withColumn("_fields", csv_fields("line_text"))
-    records = enrich(records, {"file_name": headers}, source=lines).withColumns(
+    records = lookup(records, Lookup.of_summary(headers, "file_name"), source=lines).withColumns(
         {column: null_if_missing(F.expr(f"get(_fields, _slots[{i}])")) for i, column in enumerate(schema)}
     )
 

@@ -1,7 +1,8 @@
 """The Spark session and the input folders that the tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -58,6 +59,29 @@ def stage_dirs(tmp_path_factory, odd_dir, small_dir, medium_dir) -> dict[str, di
     }
 
 
+@pytest.fixture(scope="session")
+def side_by_side(request) -> Callable[[Callable, Callable], dict[frozenset, Future]]:
+    """Do the work of all selected cases of a test at once, since small Spark jobs leave most cores idle.
+
+    The results are keyed by the set of each case's parameters. A failure is raised only in its own case.
+    """
+
+    def run(test: Callable, work: Callable) -> dict[frozenset, Future]:
+        cases = [item.callspec.params for item in request.session.items if item.function is test]
+        with ThreadPoolExecutor(4) as pool:
+            return {frozenset(case.values()): pool.submit(work, **case) for case in cases}
+
+    return run
+
+
+@pytest.fixture
+def fixed_partitions(spark) -> Iterator[None]:
+    """Keep small shuffles in many partitions, as large ones would be."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 @pytest.fixture
 def without_broadcast(spark) -> Iterator[None]:
     """Make every join take the path that large tables take."""

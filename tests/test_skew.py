@@ -22,13 +22,6 @@ def facts(spark):
     )
 
 
-@pytest.fixture
-def fixed_partitions(spark):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-
-
 def plan_of(df, capsys) -> str:
     df.explain()
     return capsys.readouterr().out

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from encore.operators.windows import neighbour_events, previous_item, window_counts
+from encore.operators.windows import look_back, neighbour_events, previous_item, window_counts
 from encore.session import small_table
 
 source = random.Random(3)
@@ -44,6 +44,18 @@ def test_neighbours_keep_nulls_and_default_to_the_row_itself(log, block_size):
         assert (row.after_song, row.after_kind) == own[min(place + 1, len(own) - 1)][2:]
 
 
+@pytest.mark.parametrize("block_size", [5, 40])
+def test_looking_back(log, block_size):
+    rows = look_back(log, {"listener": "u", "song": "s"}, "listener", ["song", "kind"], block_size).collect()
+    assert sorted(row[:4] for row in rows) == LOG
+    for row in rows:
+        own = [play for play in LOG[: row.seq] if play[1] == row.listener]
+        assert row.u_till_now_cnt == len(own)
+        assert row.s_till_now_cnt == sum(play[2] == row.song for play in LOG[: row.seq])
+        expected = (None, None) if row.listener is None else (own[-1] if own else row)[2:4]
+        assert (row.before_song, row.before_kind) == expected
+
+
 def test_first_item_gets_an_unused_code(log):
     latest = {}
     for row in sorted(previous_item(log, "listener", "song").collect()):
