@@ -1,9 +1,11 @@
 """Header CSV files with RFC 4180 quoting, read and written without changing any text."""
 
+import operator
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
-from urllib.parse import unquote, urlsplit
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,11 @@ _INTEGERS = ("int", "bigint")
 _PLACE_IN_FILES = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id() AS line)"
 
 
+class _Layout(NamedTuple):
+    header_hash: int | None
+    spans_lines: bool
+
+
 def read_csv(
     spark: SparkSession, path: str, schema: Mapping[str, str] | None = None, line_number: str | None = None
 ) -> DataFrame:
@@ -34,18 +41,18 @@ def read_csv(
         schema: the columns to read and their types. Without one, an extra pass infers all types.
         line_number: a column to fill from the order of files and lines, if the files lack it.
     """
-    reader = spark.read.options(**DIALECT, **_STRICT, multiLine=True)
-    text = reader.csv(path)
-    is_numbered = line_number is None or line_number in text.columns
-    needed = [name for name in schema or text.columns if is_numbered or name != line_number]
-    groups = _files_by_header(spark, text.inputFiles(), path, needed)
-    layouts = [reader.csv(files) for files in groups] if len(groups) > 1 else [text]
-    for layout in layouts:
-        require_columns(layout, needed, path)
-    if not is_numbered:
-        layouts = [layout.selectExpr("*", f"{_PLACE_IN_FILES} AS _line") for layout in layouts]
-    text = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), layouts)
-    if not is_numbered:
+    first = spark.read.options(**DIALECT).csv(path)
+    needs_numbers = line_number is not None and line_number not in first.columns
+    needed = [name for name in schema or first.columns if not (needs_numbers and name == line_number)]
+    parts = []
+    for layout, files in _files_by_layout(spark, path, needed).items():
+        part = spark.read.options(**DIALECT, **_STRICT, multiLine=layout.spans_lines).csv(files)
+        require_columns(part, needed, files[0])
+        parts.append(part.selectExpr("*", f"{_PLACE_IN_FILES} AS _line") if needs_numbers else part)
+    if not parts:
+        raise ValueError(f"{path} has no header")
+    text = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    if needs_numbers:
         text = with_position(text, ["_line"], line_number).drop("_line")
 
     tokens = ", ".join(map(repr, MISSING_TOKENS))
@@ -71,14 +78,8 @@ def write_csv(df: DataFrame, path: str, decimals: int | None = None) -> None:
     Fractional numbers are printed with exactly ``decimals`` decimals if given, else in full.
     """
     if decimals is not None:
-        df = df.selectExpr(
-            *[
-                f"CAST({quoted(name)} AS decimal(38, {decimals})) AS {quoted(name)}"
-                if kind in ("float", "double")
-                else quoted(name)
-                for name, kind in df.dtypes
-            ]
-        )
+        fractional = [name for name, kind in df.dtypes if kind in ("float", "double")]
+        df = df.withColumns({name: F.expr(f"CAST({quoted(name)} AS decimal(38, {decimals}))") for name in fractional})
     with publishing(df.sparkSession, path) as draft:
         df.write.options(**DIALECT).csv(draft)
 
@@ -111,17 +112,22 @@ def _infer_types(text: DataFrame) -> dict[str, str]:
     return {name: kinds[kind or 0] for name, kind in zip(text.columns, text.selectExpr(*widest).first())}
 
 
-def _files_by_header(spark: SparkSession, files: Sequence[str], path: str, needed: Sequence[str]) -> list[list[str]]:
-    """Group the files by their header line. Spark alone would apply one file's header to all of them."""
-    if len(files) < 2:
-        return [list(files)]
-    lines = spark.read.text(path).where("_metadata.file_block_start = 0")
-    for name in needed:
-        lines = lines.where(F.col("value").contains(name))
-    lines = lines.selectExpr("_metadata.file_path", "xxhash64(value) AS text", "monotonically_increasing_id() AS line")
-    first_lines = lines.groupBy("file_path").agg(F.min_by("text", "line")).collect()
-    headers = {urlsplit(file): header for file, header in first_lines}
+def _files_by_layout(spark: SparkSession, path: str, needed: Sequence[str]) -> dict[_Layout, list[str]]:
+    """Group the files by how they must be read, found in one pass over their lines.
+
+    Spark alone would apply one file's header to all files. It also cannot split a file in which
+    fields may span lines, so that is allowed only where some line leaves a quote open.
+    """
+    line = F.col("value")
+    place = "monotonically_increasing_id() AS place"
+    lines = spark.read.text(path).selectExpr("_metadata.file_path", "_metadata.file_block_start", "value", place)
+    names_all = reduce(operator.and_, [line.contains(name) for name in needed], F.lit(True))
+    in_first_split = F.col("file_block_start") == 0
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    layouts = lines.groupBy("file_path").agg(
+        F.min_by(F.xxhash64(line), F.when(in_first_split & names_all, F.col("place"))), F.bool_or(quotes % 2 == 1)
+    )
     groups = defaultdict(list)
-    for file in sorted(files):
-        groups[headers.get(urlsplit(file))].append(unquote(file))
-    return list(groups.values())
+    for file, *layout in sorted(layouts.collect()):
+        groups[_Layout(*layout)].append(unquote(file))
+    return groups

@@ -50,6 +50,16 @@ def test_csv_files_may_order_their_columns_differently(spark, tmp_path):
     assert sorted(read_csv(spark, str(tmp_path), {"a": "int", "b": "string"}).collect()) == [(1, "x"), (2, "y")]
 
 
+def test_large_csv_is_read_in_splits_and_numbered_across_them(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    path = tmp_path / "t.csv"
+    path.write_text("n,text\n" + "".join(f'{n},"n, text"\n' for n in range(1000)))
+    assert read_csv(session, str(path), {"n": "int"}).selectExpr("spark_partition_id()").distinct().count() > 5
+    numbered = read_csv(session, str(path), {"line": "bigint", "n": "int"}, line_number="line")
+    assert sorted(numbered.collect()) == [(n, n) for n in range(1000)]
+
+
 def test_fixed_decimals_and_empty_nulls(spark, tmp_path):
     values = [0.0, 1e-9, -1e-9, 2 / 3, 1471190400.25, None]
     write_csv(small_table(spark, list(enumerate(values)), "n int, x double").coalesce(1), f"{tmp_path}/t", decimals=6)
