@@ -50,6 +50,7 @@ class _Basis:
     rotation: np.ndarray
 
     def table(self, scale: np.ndarray | float, width: int | None) -> DataFrame:
+        """The vectors times ``scale`` as a stored (key, vec) table."""
         rotation, key = self.rotation * scale, self.key
         if width is not None:
             rotation = np.pad(rotation, ((0, 0), (0, width)))[:, :width]

@@ -33,6 +33,7 @@ class _Blocks:
 
     @classmethod
     def of(cls, log: DataFrame, size: int | None, reach: int = 0) -> "_Blocks":
+        """Cut a log into blocks of ``size``, by default one that suits the cluster and the windows' reach."""
         total = max(log.count(), 1)
         if size is None:
             tasks = task_count(log.sparkSession, total, max(reach, SMALLEST_BLOCK), max(reach, LARGEST_BLOCK))

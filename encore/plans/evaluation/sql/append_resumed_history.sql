@@ -10,7 +10,8 @@ WITH steps AS (
 ),
 segments AS (
     SELECT run_id, segment_no,
-        (sum(max(iteration) + 1) OVER (PARTITION BY run_id ORDER BY segment_no) - max(iteration) - 1)::BIGINT AS resume_point
+        (sum(max(iteration) + 1) OVER (PARTITION BY run_id ORDER BY segment_no) - max(iteration) - 1)::BIGINT
+            AS resume_point
     FROM steps GROUP BY run_id, segment_no
 )
 SELECT run_id, split_name, resume_point + iteration AS overall_iteration, segment_no, iteration, resume_point, auc

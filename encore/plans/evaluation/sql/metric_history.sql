@@ -7,5 +7,6 @@ WITH cells AS (
 SELECT run_id, segment_no, split_name, try_cast(fields[1] AS INTEGER) AS iteration, metric,
     arg_max(try_cast(text AS DOUBLE), line_no) AS metric_value
 FROM cells
-WHERE regexp_full_match(text, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') AND isfinite(try_cast(text AS DOUBLE))
+WHERE regexp_full_match(text, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') AND isfinite(try_cast(text
+    AS DOUBLE))
 GROUP BY ALL

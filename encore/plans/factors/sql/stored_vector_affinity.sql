@@ -6,7 +6,8 @@ WITH plays AS (
 ),
 vectors AS (SELECT field_name, token, vec::DOUBLE[] AS vec FROM model_embeddings WHERE model_name = 'neumf')
 SELECT is_train, row_id,
-    CASE WHEN users.vec IS NOT NULL AND items.vec IS NOT NULL THEN list_dot_product(users.vec, items.vec) END AS affinity,
+    CASE WHEN users.vec IS NOT NULL AND items.vec IS NOT NULL THEN list_dot_product(users.vec, items.vec) END
+        AS affinity,
     users.vec[1] AS member_component_0,
     users.vec[2] AS member_component_1,
     users.vec[3] AS member_component_2,

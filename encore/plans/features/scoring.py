@@ -58,7 +58,7 @@ def scoring_table(spark: SparkSession, data_dir: str, output_dir: str | None = N
     _, test = split_log(previous_item(log, USER, SONG))
     table = enrich(test.drop(SEQ), {USER: users, SONG: items}, source=log)
     leading = [*PLAY_COLUMNS, *DIMENSION_COLUMNS]
-    table = table.selectExpr(*dict.fromkeys([*leading, *table.columns]))
+    table = table.selectExpr(*leading, *table.drop(*leading).columns)
     return write_parquet(downcast(table, keep=["id"]), path).select(*leading)
 
 

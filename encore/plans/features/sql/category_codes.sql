@@ -15,12 +15,15 @@ joined AS (SELECT * FROM plays LEFT JOIN members USING (msno) LEFT JOIN catalogu
 SELECT is_train, row_id,
     if(msno IS NULL, -1, dense_rank() OVER (ORDER BY msno NULLS LAST) - 1) AS msno,
     if(song_id IS NULL, -1, dense_rank() OVER (ORDER BY song_id NULLS LAST) - 1) AS song_id,
-    if(source_system_tab IS NULL, -1, dense_rank() OVER (ORDER BY source_system_tab NULLS LAST) - 1)::INTEGER AS source_system_tab,
-    if(source_screen_name IS NULL, -1, dense_rank() OVER (ORDER BY source_screen_name NULLS LAST) - 1)::INTEGER AS source_screen_name,
+    if(source_system_tab IS NULL, -1, dense_rank() OVER (ORDER BY source_system_tab NULLS LAST) - 1)::INTEGER
+        AS source_system_tab,
+    if(source_screen_name IS NULL, -1, dense_rank() OVER (ORDER BY source_screen_name NULLS LAST) - 1)::INTEGER
+        AS source_screen_name,
     if(source_type IS NULL, -1, dense_rank() OVER (ORDER BY source_type NULLS LAST) - 1)::INTEGER AS source_type,
     if(city IS NULL, -1, dense_rank() OVER (ORDER BY city NULLS LAST) - 1)::INTEGER AS city,
     if(gender IS NULL, -1, dense_rank() OVER (ORDER BY gender NULLS LAST) - 1)::INTEGER AS gender,
-    if(registered_via IS NULL, -1, dense_rank() OVER (ORDER BY registered_via NULLS LAST) - 1)::INTEGER AS registered_via,
+    if(registered_via IS NULL, -1, dense_rank() OVER (ORDER BY registered_via NULLS LAST) - 1)::INTEGER
+        AS registered_via,
     if(language IS NULL, -1, dense_rank() OVER (ORDER BY language NULLS LAST) - 1)::INTEGER AS language,
     if(artist_name IS NULL, -1, dense_rank() OVER (ORDER BY artist_name NULLS LAST) - 1) AS artist_name,
     if(composer IS NULL, -1, dense_rank() OVER (ORDER BY composer NULLS LAST) - 1) AS composer,

@@ -7,7 +7,8 @@ WITH plays AS (
 cells AS (
     SELECT is_train,
         unnest([30, 5, 10, 50, 50, 50]) AS table_size,
-        unnest(['city', 'gender', 'registered_via', 'source_system_tab', 'source_screen_name', 'source_type']) AS field_name,
+        unnest(['city', 'gender', 'registered_via', 'source_system_tab', 'source_screen_name', 'source_type'])
+            AS field_name,
         coalesce(unnest([
             city::VARCHAR, gender, registered_via::VARCHAR, source_system_tab, source_screen_name, source_type
         ]), 'unknown') AS field_value

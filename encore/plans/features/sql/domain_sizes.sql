@@ -6,9 +6,13 @@ WITH plays AS (
 ),
 cells AS (
     SELECT is_train,
-        unnest(['msno', 'song_id', 'source_system_tab', 'source_screen_name', 'source_type', 'city', 'gender', 'registered_via']) AS field_name,
+        unnest([
+            'msno', 'song_id', 'source_system_tab', 'source_screen_name', 'source_type',
+            'city', 'gender', 'registered_via'
+        ]) AS field_name,
         coalesce(unnest([
-            msno, song_id, source_system_tab, source_screen_name, source_type, city::VARCHAR, gender, registered_via::VARCHAR
+            msno, song_id, source_system_tab, source_screen_name, source_type,
+            city::VARCHAR, gender, registered_via::VARCHAR
         ]), 'unknown') AS field_value
     FROM plays LEFT JOIN members USING (msno)
 )

@@ -43,5 +43,6 @@ coded AS (
 SELECT *,
     count(*) OVER (PARTITION BY msno) AS msno_rec_cnt,
     count(*) OVER (PARTITION BY msno, source_type) / count(*) OVER (PARTITION BY msno) AS msno_source_type_prob,
-    count(*) OVER (PARTITION BY msno, source_screen_name) / count(*) OVER (PARTITION BY msno) AS msno_source_screen_name_prob
+    count(*) OVER (PARTITION BY msno, source_screen_name) / count(*) OVER (PARTITION BY msno)
+        AS msno_source_screen_name_prob
 FROM coded

@@ -5,10 +5,12 @@ WITH plays AS (
     SELECT 0 AS is_train, id AS row_id, * EXCLUDE (id) FROM test_plays
 ),
 user_codes AS (
-    SELECT msno, row_number() OVER (ORDER BY msno) - 1 AS user_code FROM (SELECT msno FROM plays UNION SELECT msno FROM members)
+    SELECT msno, row_number() OVER (ORDER BY msno) - 1 AS user_code
+    FROM (SELECT msno FROM plays UNION SELECT msno FROM members)
 ),
 song_codes AS (
-    SELECT song_id, row_number() OVER (ORDER BY song_id) - 1 AS song_code FROM (SELECT song_id FROM plays UNION SELECT song_id FROM songs)
+    SELECT song_id, row_number() OVER (ORDER BY song_id) - 1 AS song_code
+    FROM (SELECT song_id FROM plays UNION SELECT song_id FROM songs)
 ),
 described AS (
     SELECT song_id, if(isnan(song_length), NULL, song_length) AS length,
@@ -20,8 +22,9 @@ SELECT row_id AS id, user_code::INTEGER AS msno, song_code::INTEGER AS song_id,
     (dense_rank() OVER (ORDER BY coalesce(source_system_tab, 'nan')) - 1)::INTEGER AS source_system_tab,
     (dense_rank() OVER (ORDER BY coalesce(source_screen_name, 'nan')) - 1)::INTEGER AS source_screen_name,
     (dense_rank() OVER (ORDER BY coalesce(source_type, 'nan')) - 1)::INTEGER AS source_type,
-    coalesce(lag(song_code) OVER (PARTITION BY user_code ORDER BY is_train DESC, row_id), max(song_code) OVER () + 1)::INTEGER
-        AS before_song_id,
+    coalesce(
+        lag(song_code) OVER (PARTITION BY user_code ORDER BY is_train DESC, row_id), max(song_code) OVER () + 1
+    )::INTEGER AS before_song_id,
     coalesce(bd, 0) AS bd,
     if(members.msno IS NULL, 0, ln(1 + count(*) OVER (PARTITION BY user_code)))::FLOAT AS user_cnt,
     coalesce(length, 0)::FLOAT AS song_length,

@@ -9,5 +9,6 @@ ids AS (
     FROM (SELECT is_train, unnest(['msno', 'song_id']) AS field_name, unnest([msno, song_id]) AS field_value FROM plays)
     GROUP BY field_name, field_value
 )
-SELECT field_name, field_value, row_number() OVER (PARTITION BY field_name ORDER BY is_new, field_value) - 1 AS code, is_new
+SELECT field_name, field_value, row_number() OVER (PARTITION BY field_name ORDER BY is_new, field_value) - 1
+    AS code, is_new
 FROM ids

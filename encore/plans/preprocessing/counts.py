@@ -70,6 +70,7 @@ class _Taste(NamedTuple):
 
     @classmethod
     def fit(cls, cells: DataFrame, rank: int, user_vector: str, item_vector: str) -> "_Taste":
+        """Factorise a matrix of play counts, padding the vectors with zeros up to ``rank``."""
         factors = svd_factors(cells, rank)
         users, items = factors.tables(rank)
         return cls(

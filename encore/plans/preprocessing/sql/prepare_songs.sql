@@ -11,7 +11,9 @@ catalogue AS (
     )
     FROM songs
 ),
-codes AS (SELECT song_id, row_number() OVER (ORDER BY song_id) - 1 AS song_code FROM (SELECT DISTINCT song_id FROM plays)),
+codes AS (
+    SELECT song_id, row_number() OVER (ORDER BY song_id) - 1 AS song_code FROM (SELECT DISTINCT song_id FROM plays)
+),
 kept AS (
     SELECT *,
         coalesce(try_cast(string_split(genre_ids, '|')[1] AS BIGINT), 0) AS genre_1,
