@@ -19,6 +19,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _UNENCODED = {"compression": "none", "parquet.enable.dictionary": "false"}
 
@@ -50,10 +51,10 @@ class ScratchTable:
     ``packed`` data, which consists of incompressible binary values, is stored as it is.
     """
 
-    def __init__(self, df: DataFrame, packed: bool = False):
+    def __init__(self, df: DataFrame, packed: bool = False, compression: str = "snappy"):
         spark = df.sparkSession
         self._path = scratch_path(spark)
-        df.write.options(**(_UNENCODED if packed else {})).parquet(self._path)
+        df.write.options(**(_UNENCODED if packed else {"compression": compression})).parquet(self._path)
         self.rows = spark.read.schema(df.schema).parquet(self._path)
 
     def discard(self) -> None:
@@ -70,6 +71,19 @@ def materialize(df: DataFrame) -> DataFrame:
     return ScratchTable(df).rows
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of the block's queries as each ends, not at some later garbage collection."""
+    with _setup_lock:
+        was_on = spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "true"
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if not was_on:
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, "false")
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Put the block's scratch tables in a new folder of their own, and remove that folder afterwards."""
