@@ -20,15 +20,18 @@ PART, PLACE = "_part", "_place"
 _PLACE_MASK = (1 << 33) - 1
 
 
-def store_sorted(df: DataFrame, order_by: Sequence[ColumnOrName]) -> DataFrame:
-    """Store ``df`` in order, with each row's partition and its 0-based place in that partition."""
-    return materialize(
-        df.orderBy(*order_by).selectExpr(
-            "*", f"spark_partition_id() AS {PART}", f"monotonically_increasing_id() & {_PLACE_MASK} AS {PLACE}"
-        )
+def with_places(df: DataFrame) -> DataFrame:
+    """Add each row's partition and its 0-based place in that partition. They hold only once stored."""
+    return df.selectExpr(
+        "*", f"spark_partition_id() AS {PART}", f"monotonically_increasing_id() & {_PLACE_MASK} AS {PLACE}"
     )
 
 
+def store_sorted(df: DataFrame, order_by: Sequence[ColumnOrName]) -> DataFrame:
+    """Store ``df`` in order, :func:`with_places`."""
+    return materialize(with_places(df.orderBy(*order_by)))
+
+
 def position(rows_per_part: Mapping[int, int]) -> Column:
     """The 0-based position of a row of :func:`store_sorted`, given the partitions' sizes."""
     sizes = (rows_per_part.get(part, 0) for part in range(max(rows_per_part, default=0)))
