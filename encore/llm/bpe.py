@@ -2,8 +2,7 @@
 
 import codecs
 import hashlib
-from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +10,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm.corpus import whole_text, with_fields
+from encore.llm.corpus import broadcast, whole_text, with_fields
 from encore.llm.texts import Texts, text_function
 from encore.llm.transducer import ID_BYTES, Transducer
 from encore.llm.vocabulary import read_ranks
@@ -19,9 +18,11 @@ from encore.llm.vocabulary import read_ranks
 # The pattern by which the public rank files cut a text into pieces; no token spans two pieces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-REMEMBERED_PIECES = 1 << 16
+REMEMBERED_PIECES = 300_000
 IDS_PER_STEP = 4096
 
+_ENCODED = "token_ids array<int>, n_tokens long"
+
 
 class StreamDecoder:
     """Turns token ids back into text as they arrive. An id outside the vocabulary gives U+FFFD."""
@@ -55,48 +56,68 @@ class BytePairTokenizer:
     """
 
     def __init__(self, spark: SparkSession, ranks_path: str | None = None, pattern: str = SPLIT_PATTERN):
-        self._ranks = spark.sparkContext.broadcast(read_ranks(ranks_path))
-        self._pattern = regex.compile(pattern)
-        # Both are built on first use, inside a task.
-        self._encode_piece: Callable[[str], bytes] | None = None
-        self._decoder: StreamDecoder | None = None
+        self._codec = broadcast(spark, _Codec(read_ranks(ranks_path), pattern))
 
     def encode(self, docs: DataFrame) -> DataFrame:
         """Add ``token_ids`` and ``n_tokens``."""
-        return with_fields(docs, text_function(self._encode, "token_ids array<int>, n_tokens long")(whole_text()))
+        codec = self._codec
+        return with_fields(docs, text_function(lambda texts: codec.value.encode(texts), _ENCODED)(whole_text()))
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Add ``decoded``, the text of ``token_ids``; empty for a null list."""
-        return encoded.withColumn("decoded", F.arrow_udf(lambda ids: self._decode(ids), "string")("token_ids"))
+        codec = self._codec
+        return encoded.withColumn("decoded", F.arrow_udf(lambda ids: codec.value.decode(ids), "string")("token_ids"))
 
     def round_trip(self, docs: DataFrame) -> DataFrame:
-        """Encode and decode in one pass, to audit a tokenizer: both results, and ``ids_sha256``.
+        """Encode and decode in one pass: add ``token_ids``, ``n_tokens``, ``ids_sha256`` and ``decoded_sha256``.
 
-        The checksum is taken of the ids as little-endian unsigned 32-bit integers.
+        The checksums are of the ids as little-endian unsigned 32-bit integers, and of the decoded UTF-8.
         """
-        fields = "token_ids array<int>, n_tokens long, ids_sha256 string, decoded string"
-        return with_fields(docs, text_function(self._round_trip, fields)(whole_text()))
+        codec, fields = self._codec, f"{_ENCODED}, ids_sha256 string, decoded_sha256 string"
+        return with_fields(docs, text_function(lambda texts: codec.value.round_trip(texts), fields)(whole_text()))
+
+
+class _PieceIds(dict):
+    """The transducer's output for recently seen pieces of text."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        super().__init__()
+        self._transducer = Transducer(ranks)
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= REMEMBERED_PIECES:
+            self.clear()
+        ids = self[piece] = self._transducer.encode(piece.encode())
+        return ids
 
-    def _encode(self, texts: pa.Array) -> dict:
-        if self._encode_piece is None:
-            transducer = Transducer(self._ranks.value)
-            self._encode_piece = lru_cache(REMEMBERED_PIECES)(lambda piece: transducer.encode(piece.encode()))
+
+class _Codec:
+    """The work inside a task. A Python worker keeps a broadcast value, and so its transducer, from task to task."""
+
+    def __init__(self, ranks: dict[bytes, int], pattern: str):
+        self._pattern = regex.compile(pattern)
+        self._ids = _PieceIds(ranks)
+        self._decoder = StreamDecoder(ranks)
+
+    def encode(self, texts: pa.Array) -> dict:
         strings = (text.decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist())
-        ids = Texts.of(pa.array([b"".join(map(self._encode_piece, self._pattern.findall(text))) for text in strings]))
+        ids = Texts.of(pa.array([b"".join(map(self._ids.__getitem__, self._pattern.findall(text))) for text in strings]))
         return {
             "token_ids": pa.ListArray.from_arrays(ids.bounds // ID_BYTES, ids.data.view("<i4")),
             "n_tokens": ids.sizes // ID_BYTES,
         }
 
-    def _decode(self, lists: pa.Array) -> pa.Array:
-        if self._decoder is None:
-            self._decoder = StreamDecoder(self._ranks.value)
+    def decode(self, lists: pa.Array) -> pa.Array:
         return pa.array([self._decoder.text(ids) for ids in _sequences(lists)], pa.string())
 
-    def _round_trip(self, texts: pa.Array) -> dict:
-        encoded = self._encode(texts)
-        checksums = [hashlib.sha256(ids.astype("<u4")).hexdigest() for ids in _sequences(encoded["token_ids"])]
-        return {**encoded, "ids_sha256": checksums, "decoded": self._decode(encoded["token_ids"])}
+    def round_trip(self, texts: pa.Array) -> dict:
+        encoded = self.encode(texts)
+        sequences = _sequences(encoded["token_ids"])
+        return {
+            **encoded,
+            "ids_sha256": [hashlib.sha256(ids.astype("<u4")).hexdigest() for ids in sequences],
+            "decoded_sha256": [hashlib.sha256(self._decoder.text(ids).encode()).hexdigest() for ids in sequences],
+        }
 
 
 def _sequences(lists: pa.Array) -> list[np.ndarray]:

@@ -1,8 +1,11 @@
 """Reading, measuring, extending and storing tables of documents."""
 
+import pickle
 import string
 import uuid
+from typing import Any
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,7 +54,22 @@ def with_fields(docs: DataFrame, struct: Column) -> DataFrame:
     return extended.withColumns({field: F.col(name)[field] for field in extended.schema[name].dataType.names}).drop(name)
 
 
-def stored(df: DataFrame) -> ScratchTable:
+def stored(df: DataFrame, packed: bool = False) -> ScratchTable:
     """Write ``df`` to shared storage and free the shuffle files behind it, which nothing needs again."""
     with releasing_shuffles(df.sparkSession):
-        return ScratchTable(df, compression="zstd")
+        return ScratchTable(df, packed, compression="zstd")
+
+
+def broadcast(spark: SparkSession, value: Any) -> Broadcast:
+    """Broadcast an object together with its class, so that executors need no copy of this package."""
+    return spark.sparkContext.broadcast(_WithCode(value))
+
+
+class _WithCode:
+    """Unpickles as the object that it wraps."""
+
+    def __init__(self, value: Any):
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)

@@ -50,6 +50,11 @@ def distinct_records(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return records.take(example, axis=1), place
 
 
+def stable_order(numbers: np.ndarray) -> np.ndarray:
+    """The order of non-negative numbers, ties as they are. Narrowing them lets numpy use a radix sort."""
+    return np.argsort(numbers.astype(np.min_scalar_type(numbers.max(initial=0))), kind="stable")
+
+
 def _below_2_31(values: np.ndarray) -> np.ndarray:
     """Small numbers in the same order as ``values``: these themselves, or else their ranks."""
     return np.unique(values, return_inverse=True)[1] if (values >> 31).any() else values
@@ -97,20 +102,24 @@ class Shards:
 
 
 def received(parcels: pa.Table, fields: int) -> np.ndarray:
-    """The records in the parcels of one shard."""
-    opened = [unpack(payload.as_py())[1:] for payload in parcels["payload"]]
-    return np.hstack(opened) if opened else np.empty((fields, 0), np.int64)
+    """The records in the parcels of one shard that have this many fields."""
+    return _opened(parcels["payload"].to_pylist(), 1 + fields)[1:]
+
+
+def _opened(payloads: list[bytes], fields: int) -> np.ndarray:
+    return np.hstack([np.empty((fields, 0), np.int64), *(unpack(load) for load in payloads if load[0] == fields)])
 
 
 def _regroup(span: int, parcels: pa.Table) -> pa.Table:
-    records = np.hstack([unpack(payload.as_py()) for payload in parcels["payload"]])
-    return pa.table(_parcels(records[0], records[1:], span))
+    payloads = parcels["payload"].to_pylist()
+    kinds = (_opened(payloads, fields) for fields in {payload[0] for payload in payloads})
+    return pa.Table.from_batches([_parcels(records[0], records[1:], span) for records in kinds])
 
 
 def _parcels(shard: np.ndarray, records: np.ndarray, span: int) -> pa.RecordBatch:
     """One parcel per ``span`` shards, addressed to one of them that its content picks."""
     route = shard // span
-    order = np.argsort(route.astype(np.min_scalar_type(route.max(initial=0))), kind="stable")
+    order = stable_order(route)
     addresses, payloads = [], []
     for rows in np.split(order, np.flatnonzero(np.diff(route[order])) + 1) if len(order) else ():
         payloads.append(pack(np.vstack([shard[rows], records.take(rows, axis=1)])))

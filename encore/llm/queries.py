@@ -3,11 +3,56 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.llm import quality, toxicity
 from encore.llm.bpe import BytePairTokenizer
 from encore.llm.corpus import id_and_text, read_table
 from encore.llm.decontamination import find_contamination
+from encore.llm.katz import KatzModel
+from encore.llm.language_id import LanguageIdentifier
 from encore.llm.simhash import near_duplicate_groups
 from encore.llm.substring_dedup import remove_repeated_passages
+from encore.llm.suffix_dedup import remove_repeated_bytes
+
+
+def is_held_out(folds: int, fold: int) -> Column:
+    """Whether a document is in the fold that a model must not learn from, by the CRC-32 of its id as text."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
+
+
+def training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    """One column of the ``labels`` table as ``label``, without the fifth that is held out for evaluation."""
+    return read_table(spark, data_dir, "labels").where(~is_held_out(5, 0)).select("doc_id", F.col(column).alias("label"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a Katz model of six sevenths of the corpus."""
+    docs, held_out = read_table(spark, data_dir, "documents"), is_held_out(7, 2)
+    model = KatzModel.fit(docs.where(~held_out))
+    train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
+    columns = held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    return model.score(docs).select("doc_id", *columns)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, by class-conditional Kneser-Ney models."""
+    docs = read_table(spark, data_dir, "documents")
+    model = toxicity.ToxicityModel.fit(docs, training_labels(spark, data_dir, "toxic"))
+    return _verdicts(model.score(docs), toxicity.THRESHOLD)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality, by a vote of its nearest labelled neighbours."""
+    docs = read_table(spark, data_dir, "documents")
+    model = quality.QualityModel.fit(docs, training_labels(spark, data_dir, "quality"))
+    return _verdicts(model.score(docs), quality.THRESHOLD)
+
+
+def language_predictions(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
+    """Each document's language, as learned from the ``lang`` of three quarters of the corpus."""
+    docs, held_out = read_table(spark, data_dir, "documents"), is_held_out(4, 2)
+    labels = docs.where(~held_out).select("doc_id", F.col("lang").alias("label"))
+    predicted = LanguageIdentifier.fit(docs, labels, ranks_path=ranks_path).predict(docs)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,10 +76,21 @@ def repeated_word_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", _sha256(kept_words).alias("kept_sha256"))
 
 
+def repeated_byte_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 400-byte strings that occur more than once in the corpus."""
+    cut = remove_repeated_bytes(id_and_text(read_table(spark, data_dir, "documents")))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", _sha256(F.col("kept")).alias("kept_sha256"))
+
+
 def token_round_trip(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Each document's number of byte-pair tokens, with checksums of the ids and of the text they decode to."""
-    coded = BytePairTokenizer(spark, ranks_path).round_trip(id_and_text(read_table(spark, data_dir, "documents")))
-    return coded.select("doc_id", "n_tokens", "ids_sha256", _sha256(F.col("decoded")).alias("decoded_sha256"))
+    coded = BytePairTokenizer(spark, ranks_path).round_trip(read_table(spark, data_dir, "documents"))
+    return coded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+
+
+def _verdicts(scored: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out(5, 0).alias("held_out"), "score", predicted)
 
 
 def _sha256(value: Column) -> Column:

@@ -26,6 +26,14 @@ def merge_spans(spans: DataFrame, keys: Sequence[str] = ("doc_id",), *totals: Co
     return runs.groupBy(*keys).agg(F.sort_array(F.collect_list(span)).alias("spans"), *totals)
 
 
+def with_spans(docs: DataFrame, spans: DataFrame, name: str) -> DataFrame:
+    """Add each document's merged spans as ``name``. They grow with the corpus, so they are joined by shuffle.
+
+    Hashing the spans spares the texts a sort.
+    """
+    return docs.join(spans.withColumnRenamed("spans", name).hint("shuffle_hash"), "doc_id", "left")
+
+
 def join_neighbours(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """In a task: fuse each range with the one before if it starts inside it, so that fewer are shuffled."""
     opens = np.ones(len(doc), bool)

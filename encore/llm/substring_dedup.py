@@ -26,11 +26,15 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     A passage takes the white space after it along, and all other white space stays. Every input row
     gives one row. A null text stays null, and a row without an id is left as it is.
     """
-    spans = unused_name()
-    marked = docs.join(repeated_passages(docs, window).withColumnRenamed("spans", spans), "doc_id", "left")
-    # Declared nondeterministic so that a later filter on the counts does not make Spark cut twice.
-    cut = text_function(_cut, "text string, n_words long, n_removed long").asNondeterministic()
-    return with_fields(marked, cut(marked["text"].cast("string"), spans)).drop(spans)
+    cut = unused_name()
+    return with_fields(_with_cut(docs, window, cut), F.col(cut)).drop(cut)
+
+
+def drop_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+    """Like :func:`remove_repeated_passages`, but add no column, and drop the rows that lose all their words."""
+    cut = unused_name()
+    kept = _with_cut(docs, window, cut).where(f"{cut}.n_removed < greatest({cut}.n_words, 1)")
+    return kept.withColumn("text", F.col(cut)["text"]).drop(cut)
 
 
 def repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, text_per_shard: int = TEXT_PER_SHARD) -> DataFrame:
@@ -58,6 +62,13 @@ def rolling_hashes(values: np.ndarray, starts: np.ndarray, window: int) -> np.nd
     return ((prefixes[starts + window] - prefixes[starts]) * inverse_powers[starts]).view(np.int64)
 
 
+def _with_cut(docs: DataFrame, window: int, name: str) -> DataFrame:
+    marked = docs.join(repeated_passages(docs, window).withColumnRenamed("spans", name), "doc_id", "left")
+    # Declared nondeterministic so that a later filter on the counts does not make Spark cut twice.
+    cut = text_function(_cut, "text string, n_words long, n_removed long").asNondeterministic()
+    return marked.withColumn(name, cut(marked["text"].cast("string"), name))
+
+
 def _send_windows(shards: Shards, window: int, size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Records of (hash, doc_id, start, end). The end is 0 unless the range is already known to repeat."""
     for batch in in_portions(batches, size):

@@ -14,6 +14,9 @@ MEGABYTE = 1 << 20
 # By byte value: whether it is anything but a space, tab, line feed, vertical tab, form feed or carriage return.
 NOT_SPACE = ~np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
+# By byte value: whether it is an ASCII letter or part of any character beyond ASCII.
+LETTER = np.array([value >= 128 or chr(value).isalpha() for value in range(256)])
+
 _ROW_OVERHEAD = 256
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 

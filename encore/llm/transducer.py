@@ -12,7 +12,7 @@ import math
 ID_BYTES = 4
 
 # When this many transitions are known, all are forgotten and rebuilt as needed. That bounds memory.
-MOST_TRANSITIONS = 250_000
+MOST_TRANSITIONS = 340_000
 
 _START = 0
 
