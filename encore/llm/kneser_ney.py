@@ -1,6 +1,6 @@
-"""A pair of interpolated Kneser-Ney word models, one per class, that back off to shared counts.
+"""A pair of interpolated Kneser-Ney models, one per class, that back off to shared counts.
 
-All orders use continuation counts: after how many different words an n-gram was seen. Copied and
+All orders use continuation counts: after how many different tokens an n-gram was seen. Copied and
 repetitive texts therefore count once. A class keeps of a count only what exceeds its discount. What both
 classes give up forms the shared counts, on which both back off, so an expression that is rare, or
 about as common on either side, is equally likely under both models and says nothing about the class.
@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from encore.llm.texts import LETTER, Texts, bounds_of, group_sums, scramble
+from encore.llm.texts import LETTER, Texts, bounds_of, group_sums, members, scramble
 
 # A class's absolute discount is the count that a neutral n-gram reaches in it alone with this probability.
 CHANCE = 0.002
@@ -24,22 +24,32 @@ CONTRAST = 6
 
 SHARED_DISCOUNT = 0.75
 
+STEM_BYTES = 6
 
-def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the texts' runs of letters, in lower case, and how many each text has."""
+
+def token_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the texts' tokens, and how many each text has.
+
+    A word is a run of letters, in lower case. A long one is two tokens, its stem and then the whole
+    word, so that the evidence of its inflected forms adds up.
+    """
     texts = Texts.of(pc.utf8_lower(column))
     words = texts.words(LETTER)
-    return texts.hashes(words.starts, words.ends).view(np.int64), words.counts
+    stem_ends = np.minimum(words.ends, words.starts + STEM_BYTES)
+    tokens = 1 + (stem_ends < words.ends)
+    word, is_whole = members(tokens)
+    hashes = texts.hashes(words.starts[word], np.where(is_whole, words.ends[word], stem_ends[word]))
+    return hashes.view(np.int64), group_sums(tokens, words.counts)
 
 
-def grams(words: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For the orders 1, 2 and so on: the hashes of the context of each word and of the n-gram that it ends."""
-    context, gram = np.zeros_like(words), words
+def grams(tokens: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For the orders 1, 2 and so on: the hashes of the context of each token and of the n-gram that it ends."""
+    context, gram = np.zeros_like(tokens), tokens
     while True:
         yield context, gram
         context = np.roll(gram, 1)
         context[bounds_of(lengths)[:-1][lengths > 0]] = 0
-        gram = scramble(context).view(np.int64) ^ words
+        gram = scramble(context).view(np.int64) ^ tokens
 
 
 @dataclass(frozen=True)
@@ -83,7 +93,8 @@ class _Order:
         example = np.empty(len(distinct), np.int64)
         example[place] = np.arange(len(place))
         contexts, of_gram = np.unique(context[example], return_inverse=True)
-        shared = self._shared[distinct] + self._shared_rest[contexts].take(of_gram, axis=1) * lower.take(example, axis=1)
+        backed_off = self._shared_rest[contexts].take(of_gram, axis=1) * lower.take(example, axis=1)
+        shared = self._shared[distinct] + backed_off
         return (self._own[distinct] + self._own_rest[contexts].take(of_gram, axis=1) * shared).take(place, axis=1)
 
 
@@ -91,20 +102,20 @@ class ClassModels:
     """The two models, from one table per order of context, n-gram and its counts in class 0 and class 1."""
 
     def __init__(self, counts: list[pa.Table]):
-        self._words = len(counts[0])
+        self._tokens = len(counts[0])
         self._orders = []
         for table in counts:
             context, gram, *per_class = (column.to_numpy() for column in table.columns)
             self._orders.append(_Order(context, gram, np.stack(per_class)))
 
-    def probabilities(self, words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Each word's probability in its context, one row per class. All unknown words are one word."""
-        result = np.full((2, len(words)), 1 / (self._words + 1))
-        for order, (context, gram) in zip(self._orders, grams(words, lengths)):
+    def probabilities(self, tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Each token's probability in its context, one row per class. All unknown tokens count as one."""
+        result = np.full((2, len(tokens)), 1 / (self._tokens + 1))
+        for order, (context, gram) in zip(self._orders, grams(tokens, lengths)):
             result = order.interpolate(context, gram, result)
         return result
 
     def log_likelihoods(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's natural log-likelihood, one column per class, and its number of words."""
-        words, lengths = word_hashes(column)
-        return group_sums(np.log(self.probabilities(words, lengths)).T, lengths), lengths
+        """Each text's natural log-likelihood, one column per class, and its number of tokens."""
+        tokens, lengths = token_hashes(column)
+        return group_sums(np.log(self.probabilities(tokens, lengths)).T, lengths), lengths

@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 from itertools import islice, pairwise
 
 import numpy as np
@@ -12,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.corpus import broadcast, stored, whole_text
-from encore.llm.kneser_ney import ClassModels, grams, word_hashes
+from encore.llm.kneser_ney import ClassModels, grams, token_hashes
 from encore.llm.samples import SampleBound, labelled_sample
 from encore.llm.texts import MEGABYTE, in_portions, text_function
 
@@ -37,11 +36,13 @@ class ToxicityModel:
     intercept: float
 
     @classmethod
-    def fit(cls, docs: DataFrame, labels: DataFrame, bound: SampleBound = SAMPLE, order: int = ORDER) -> "ToxicityModel":
+    def fit(
+        cls, docs: DataFrame, labels: DataFrame, bound: SampleBound = SAMPLE, order: int = ORDER
+    ) -> "ToxicityModel":
         """Learn from a sample of the documents in ``labels`` (``doc_id``, ``label``; 1 is toxic).
 
         ``bound`` limits the sample per class, and with it what is collected and broadcast: at most one
-        entry per order and sampled word. The curve is fitted to margins from models that left the text's
+        entry per order and sampled token. The curve is fitted to margins from models that left the text's
         fold out. Without toxic examples every score is 0.
         """
         spark = docs.sparkSession
@@ -70,24 +71,25 @@ class ToxicityModel:
 
 
 def _margin(models: Broadcast) -> Column:
-    """The toxic less the ordinary log-likelihood per word."""
+    """The toxic less the ordinary log-likelihood per token, as a signed root so that extremes do not bend the curve."""
 
     def kernel(column: pa.Array) -> dict:
         likelihoods, lengths = models.value.log_likelihoods(column)
-        return {"margin": (likelihoods[:, 1] - likelihoods[:, 0]) / (lengths + LENGTH_OFFSET)}
+        per_token = (likelihoods[:, 1] - likelihoods[:, 0]) / (lengths + LENGTH_OFFSET)
+        return {"margin": np.sign(per_token) * np.sqrt(np.abs(per_token))}
 
     return text_function(kernel, "margin double")(whole_text())["margin"].alias("margin")
 
 
 def _continuation_counts(sample: DataFrame, order: int) -> DataFrame:
-    """Per n-gram, how many different words precede it: one column for each class and each fold left out."""
+    """Per n-gram, how many different tokens precede it: one column for each class and each fold left out."""
 
     def extended_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_portions(batches, MEGABYTE):
-            words, lengths = word_hashes(batch["text"])
+            tokens, lengths = token_hashes(batch["text"])
             label, fold = (np.repeat(batch[name].to_numpy(), lengths) for name in ("label", "fold"))
-            for level, ((context, gram), (_, longer)) in enumerate(islice(pairwise(grams(words, lengths)), order)):
-                columns = [np.full(len(words), level), context, gram, label, longer, 1 << fold]
+            for level, ((context, gram), (_, longer)) in enumerate(islice(pairwise(grams(tokens, lengths)), order)):
+                columns = [np.full(len(tokens), level), context, gram, label, longer, 1 << fold]
                 yield pa.record_batch(columns, [*keys, "label", "longer", "folds"])
 
     keys = ["level", "context", "gram"]
