@@ -9,9 +9,6 @@ from encore.sources.batch_tables import BATCH, AppendTable, KeyedTable
 from encore.sources.tables import Tables
 from encore.workspace import cleans_up, output_folder
 
-# The two periods in an input folder, in order. Each is a batch named after its table.
-PERIODS = ("train_plays", "test_plays")
-
 
 def add_interactions(counts: KeyedTable, plays: DataFrame, batch: str) -> None:
     """Add a batch of plays to the stored counts per user and song, unless it was added before."""
@@ -39,16 +36,19 @@ def add_ids(dictionaries: AppendTable, plays: DataFrame, batch: str) -> None:
     dictionaries.write(entries, batch)
 
 
-def merge_interaction_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def merge_interaction_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch: str | None = None
+) -> DataFrame:
     """Store the labelled plays' counts per user and song, then merge the later plays into them.
 
-    Returns the merged table, with what the later plays did to each pair.
+    Run it again with the same ``output_dir`` for each new period. A period is recognised by its rows, or
+    by the name ``batch``, and counts once. Returns the merged table, with what the later plays did to each pair.
     """
-    tables = Tables(spark, data_dir)
     counts = KeyedTable(spark, f"{output_folder(spark, data_dir, output_dir)}/interaction_counts", [USER, SONG])
-    for period in PERIODS:
-        add_interactions(counts, tables[period], period)
-    untouched = f"{BATCH} != {PERIODS[-1]!r}"
+    periods = _periods(Tables(spark, data_dir), batch)
+    for name, plays in periods:
+        add_interactions(counts, plays, name)
+    untouched = f"{BATCH} != {periods[-1][0]!r}"
     return counts.read().selectExpr(
         USER,
         SONG,
@@ -59,12 +59,24 @@ def merge_interaction_counts(spark: SparkSession, data_dir: str, output_dir: str
 
 
 @cleans_up
-def extend_id_dictionaries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store user and song codes for the labelled plays, then extend them with the later plays."""
-    tables = Tables(spark, data_dir)
+def extend_id_dictionaries(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch: str | None = None
+) -> DataFrame:
+    """Store user and song codes for the labelled plays, then extend them with the later plays.
+
+    Further periods are added as in :func:`merge_interaction_counts`.
+    """
     dictionaries = AppendTable(spark, f"{output_folder(spark, data_dir, output_dir)}/id_dictionaries")
-    for period in PERIODS:
-        add_ids(dictionaries, tables[period], period)
+    periods = _periods(Tables(spark, data_dir), batch)
+    for name, plays in periods:
+        add_ids(dictionaries, plays, name)
     return dictionaries.read().selectExpr(
-        "field AS field_name", "value AS field_value", "code", f"{BATCH} = {PERIODS[-1]!r} AS is_new"
+        "field AS field_name", "value AS field_value", "code", f"{BATCH} = {periods[-1][0]!r} AS is_new"
     )
+
+
+def _periods(tables: Tables, batch: str | None) -> list[tuple[str, DataFrame]]:
+    """A folder's plays as named batches, in order. A folder of a later period may lack the labelled plays."""
+    names = {"train_plays": tables.fingerprint("train_plays")} if tables.has("train_plays") else {}
+    names["test_plays"] = tables.fingerprint("test_plays") if batch is None else batch
+    return [(f"{table}-{name}", tables[table]) for table, name in names.items()]

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,6 +49,13 @@ def _examples(tables: Tables) -> DataFrame:
     first = plays.where(F.col("row_no") == keys["row_no"])
     for key, name in DIMENSIONS.items():
         first = first.join(tables[name].where(F.col(key) == keys[key]), key, "left")
-    texts = first.selectExpr(*[f"left(max(string({column})), {EXAMPLE_LENGTH})" for column in first.columns]).first()
-    rows = [(column, kind, text) for (column, kind), text in zip(first.dtypes, texts)]
+    values = first.first() or [None] * len(first.columns)
+    rows = [(column, kind, _as_text(value)) for (column, kind), value in zip(first.dtypes, values)]
     return small_table(tables.spark, rows, "column_name string, data_type string, example_value string")
+
+
+def _as_text(value: str | float | None) -> str | None:
+    """The start of a value's text. Fractional numbers are spelled out, never with an exponent."""
+    if isinstance(value, float):
+        value = np.format_float_positional(value, trim="0")
+    return None if value is None else str(value)[:EXAMPLE_LENGTH]

@@ -49,8 +49,12 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 def task_count(spark: SparkSession, rows: int, smallest: int, largest: int) -> int:
     """How many tasks ``rows`` rows deserve: one per core, within the given rows per task."""
-    worthwhile = min(spark.sparkContext.defaultParallelism, rows // smallest)
-    return max(worthwhile, -(-rows // largest), 1)
+    return part_count(rows, smallest, largest, spark.sparkContext.defaultParallelism)
+
+
+def part_count(rows: int, smallest: int, largest: int, preferred: int = 8) -> int:
+    """Like :func:`task_count` but from the rows alone, for splits that shape a fitted model."""
+    return max(min(preferred, rows // smallest), -(-rows // largest), 1)
 
 
 def in_parallel(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:

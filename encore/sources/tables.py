@@ -1,14 +1,16 @@
 """The input tables and their declared schemas."""
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from encore.columns import SOURCES
 from encore.operators.cleaning import require_columns
 from encore.operators.log import stack_log
+from encore.session import in_parallel
 from encore.sources.csv import read_csv
-from encore.workspace import exists
+from encore.workspace import claim_folder, digest, exists
 
 _PLAY = {"msno": "string", "song_id": "string", **dict.fromkeys(SOURCES, "string")}
 
@@ -53,6 +55,26 @@ SCHEMAS = {
         "line_no": "bigint",
         "line_text": "string",
     },
+    "booster_features": {
+        "feature_no": "int",
+        "feature_name": "string",
+        "kind": "string",
+        "source_columns": "array<string>",
+        "base_value": "double",
+        "weights": "array<float>",
+    },
+    "booster_dictionaries": {"feature_name": "string", "token": "string", "code": "bigint"},
+    "booster_nodes": {
+        "tree_no": "int",
+        "node_no": "int",
+        "feature_no": "int",
+        "left_codes": "array<bigint>",
+        "threshold": "double",
+        "missing_left": "boolean",
+        "left_no": "int",
+        "right_no": "int",
+        "leaf_value": "double",
+    },
 }
 
 RAW_TABLES = ("train_plays", "test_plays", "members", "songs", "song_extra_info")
@@ -66,16 +88,31 @@ class Tables:
 
     Columns are bound by name and cast to the declared types, and NaN is read as null. A CSV of
     labelled plays may leave out ``row_no``: the order of its lines is then the order of the plays.
+    Tables that are ``given`` stand in for those of the folder.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, **given: DataFrame):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self._opened: dict[str, DataFrame] = {}
+        self._opened = given
+
+    def has(self, name: str) -> bool:
+        """Whether there is such a table."""
+        return name in self._opened or self._find(name) is not None
+
+    def fingerprint(self, name: str) -> str:
+        """A name for a table's rows, whatever their order and files, from one scan without a shuffle of rows."""
+        table = self[name]
+        row = F.xxhash64(*table.columns, *map(F.isnull, table.columns))
+        return digest(list(map(str, table.agg(F.count("*"), F.sum(row.cast("decimal(20)"))).first())))
+
+    def claim(self, folder: str) -> None:
+        """Reserve a folder of resumable work for these raw tables, or refuse it if it was made from others."""
+        claim_folder(self.spark, folder, "inputs", self._raw_fingerprints)
 
     def require(self, *names: str) -> None:
         """Stop with an error that names every one of these tables that is absent."""
-        absent = [name for name in names if self._find(name) is None]
+        absent = [name for name in names if not self.has(name)]
         if absent:
             raise FileNotFoundError(f"{self.folder} lacks the input tables {', '.join(absent)} (.parquet or .csv)")
 
@@ -89,6 +126,10 @@ class Tables:
         """Labelled and unlabelled plays stacked, keyed by ``is_train`` and ``row_id``."""
         return stack_log(self["train_plays"], self["test_plays"])
 
+    @cached_property
+    def _raw_fingerprints(self) -> list[str]:
+        return in_parallel(self.spark, *[partial(self.fingerprint, name) for name in RAW_TABLES if self.has(name)])
+
     def _find(self, name: str) -> str | None:
         stems = dict.fromkeys([name, _SHORT_NAMES.get(name, name)])
         paths = (f"{self.folder}/{stem}.{suffix}" for stem in stems for suffix in ("parquet", "csv"))

@@ -5,6 +5,7 @@ written under a hidden name and renamed when complete. Nothing is ever overwritt
 run's own scratch tables are ever removed.
 """
 
+import hashlib
 import json
 import posixpath
 import tempfile
@@ -126,11 +127,31 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     parent, name = posixpath.split(path.rstrip("/"))
     draft = posixpath.join(parent, f".{name}.draft-{uuid.uuid4().hex}")
     yield draft
+    publish(spark, draft, path)
+
+
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a file or folder that this run wrote its final name, which must be free."""
     filesystem, target = _locate(spark, path)
     if filesystem.exists(target) or not filesystem.rename(_locate(spark, draft)[1], target):
         raise OSError(f"could not publish {draft} as {path}")
 
 
+def digest(description: Any) -> str:
+    """A short name that stands for any value that JSON can hold."""
+    return hashlib.sha256(json.dumps(description, sort_keys=True).encode()).hexdigest()[:20]
+
+
+def claim_folder(spark: SparkSession, folder: str, what: str, description: Any) -> None:
+    """Mark a folder as made from ``description``, and refuse one that was made from anything else."""
+    filesystem, marker = _locate(spark, f"{folder}/_{what}-{digest(description)}")
+    filesystem.mkdirs(marker.getParent())
+    names = {status.getPath().getName() for status in filesystem.listStatus(marker.getParent())}
+    if any(name.startswith(f"_{what}-") for name in names - {marker.getName()}):
+        raise FileExistsError(f"{folder} holds work that was made from other {what}; name a new folder")
+    filesystem.createNewFile(marker)
+
+
 def require_new(spark: SparkSession, path: str) -> None:
     """Stop with an error if something has already been written to ``path``."""
     if exists(spark, path):

@@ -24,7 +24,7 @@ SOURCES = ["radio", "radio", "album", "album", "RADIO", "radio ", "", "nan", "un
 GENDERS = ["female", "male", "Male", "female ", "", "Unknown", "unknown", None]
 AGES = [0, -3, 1, 10, 11, 25, 34, 74, 75, 79, 80, 81, 1051, None]
 DATES = [20170101, 20150230, 0, 201611, 20160229, 19691231, 99999999, None, 20120615, -20170101, 201701011]
-LENGTHS = [200000.0, 30000.0, 30001.0, 899999.0, 900000.0, 0.0, -5.0, NAN, None, 465000.0, 181234.0]
+LENGTHS = [200000.0, 30000.0, 30001.0, 899999.0, 900000.0, 0.0, -5.0, NAN, None, 465000.0, 12173854.0]
 GENRES = ["465", "465|958|1259|7", "", "9|", "misc|10", None, "3|3", "|12", "10"]
 LANGUAGES = [3.0, 10.0, -1.0, NAN, None, 52.0, 104.0]
 CREDITS = [
@@ -78,6 +78,8 @@ _ARROW_TYPES = {
     "double": pa.float64(),
     "boolean": pa.bool_(),
     "array<float>": pa.list_(pa.float32()),
+    "array<string>": pa.list_(pa.string()),
+    "array<bigint>": pa.list_(pa.int64()),
 }
 
 
@@ -140,9 +142,44 @@ def odd_tables() -> dict[str, list[tuple]]:
             for layer, (inputs, units) in architecture().layer_sizes.items()
             for unit in range(units)
         ]
+    tables |= _stored_booster(random.Random(8))
     return {name: source.sample(rows, len(rows)) for name, rows in tables.items()}
 
 
+def _stored_booster(source: random.Random) -> dict[str, list[tuple]]:
+    """A model with every kind of feature, codes beyond 32 bits, and a tree that is one leaf."""
+    tokens = {
+        "msno": USERS[:12],
+        "source_type": ["radio", "", "unknown"],
+        "city": ["1", "10", "unknown"],
+        "artist_name": [*CREDITS[:3], "", "unknown"],
+    }
+    counted = (["msno"], ["gender"], ["artist_name"], ["source_type"], ["msno", "genre_ids"], ["city", "source_type"])
+    features = [
+        *((column, "code", [column], 0.0, []) for column in tokens),
+        *((f"{'_'.join(columns)}_count", "count", columns, 0.0, []) for columns in counted),
+        ("song_length", "number", ["song_length"], 0.0, []),
+        ("bd", "age", ["bd"], 28.5, []),
+        *((f"text {i}", "text", ["song_id"], i / 9, [source.gauss(0, 1) for _ in range(TEXT.width)]) for i in range(2)),
+    ]
+    codes = [(column, token, 2**52 + i) for column, own in tokens.items() for i, token in enumerate(own)]
+    thresholds = {"code": [2**52 + 1], "count": [1, 5, 20, 150], "number": [0, 2e5], "age": [10, 28.5, 79], "text": [0]}
+    nodes = [(40, 0, -1, [], 0.0, False, -1, -1, 0.25)]
+    for tree in range(40):
+        for node in range(7):
+            feature = source.randrange(len(features))
+            kind = features[feature][1]
+            left_codes = [2**52 + i for i in source.sample(range(6), 2)] if kind == "code" and tree % 4 else []
+            test = feature, left_codes, float(source.choice(thresholds[kind])), source.random() < 0.5
+            nodes.append((tree, 10 * node, *test, 20 * node + 20, 20 * node + 10, 0.0))
+        nodes += [(tree, 10 * node, -1, [], 0.0, False, -1, -1, source.gauss(0, 0.2)) for node in range(7, 15)]
+    return {
+        "booster_features": [(number, *feature) for number, feature in enumerate(features)],
+        "booster_dictionaries": codes + codes[::3],
+        "booster_nodes": nodes,
+    }
+
+
 def _holdout_scores(train: list[tuple], source: random.Random) -> list[tuple]:
     kinds = {
         ("tied", False): lambda: source.choice([0.0, -0.0, 0.5, 1.0, 1.5, NAN, None]),

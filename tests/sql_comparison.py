@@ -1,22 +1,24 @@
 """Comparing a job's result with its SQL statement, run by DuckDB over the same tables."""
 
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-import encore
+from encore import plans
 from encore.sources.tables import SCHEMAS
 
-SQL_FILES = {file.stem: file for file in sorted(Path(encore.__file__).parent.rglob("*.sql"))}
+SQL_FILES = {file.stem: file for file in sorted(Path(plans.__file__).parent.rglob("*.sql"))}
 
 
-def run_sql(sql: str, data_dir: str) -> pa.Table:
+def run_sql(sql: str, data_dir: str, tables: Iterable[str] = SCHEMAS) -> pa.Table:
     """The result of a statement over the Parquet tables of a folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        for name in tables:
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
         return connection.sql(sql).to_arrow_table()
 
@@ -31,11 +33,15 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows > 0
-    order = [(field.name, "ascending") for field in actual.schema if not pa.types.is_floating(field.type)]
+    fractional = {each.name for each in actual.schema if pa.types.is_floating(each.type) or pa.types.is_list(each.type)}
+    order = [(name, "ascending") for name in actual.column_names if name not in fractional]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for field in actual.schema:
         ours, theirs = actual[field.name], expected[field.name]
-        if pa.types.is_floating(field.type):
+        if pa.types.is_list(field.type):
+            assert pc.list_value_length(ours).equals(pc.list_value_length(theirs)), f"{field.name}: lengths differ"
+            ours, theirs = pc.list_flatten(ours), pc.list_flatten(theirs)
+        if field.name in fractional:
             assert ours.is_null().equals(theirs.is_null()), f"{field.name}: nulls differ"
             np.testing.assert_allclose(ours.to_numpy(), theirs.to_numpy(), rtol=1e-11, atol=1e-9, err_msg=field.name)
         elif not ours.equals(theirs):

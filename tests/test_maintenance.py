@@ -1,10 +1,13 @@
 """Incremental jobs can be repeated, and deliveries can come in any order. The lines are made up."""
 
+from collections import Counter
+
 import pandas as pd
 import pytest
 
 from encore.cli import JOBS
 from encore.plans.maintenance.catalog import ingest_song_csv, upsert_song_catalog
+from encore.plans.maintenance.increments import extend_id_dictionaries, merge_interaction_counts
 from tests.odd_tables import write_table
 from tests.sql_comparison import assert_matches_sql
 
@@ -15,6 +18,25 @@ def test_second_run_changes_nothing(spark, odd_dir, tmp_path, name):
     assert_matches_sql(JOBS[name](spark, odd_dir, str(tmp_path)), name, odd_dir)
 
 
+def test_every_new_period_is_added_and_none_twice(spark, odd_rows, tmp_path):
+    train, test = odd_rows["train_plays"], odd_rows["test_plays"]
+    newcomers = [(i, f"new{i % 7}", "hit", None, None, None) for i in range(20)]
+    deliveries = [(train, test[:70]), (train[::-1], test[70:]), (None, newcomers), (None, test[:70][::-1])]
+    for number, (labelled, later) in enumerate(deliveries):
+        folder = tmp_path / str(number)
+        folder.mkdir()
+        write_table(folder, "test_plays", later)
+        if labelled:
+            write_table(folder, "train_plays", labelled)
+        counts = merge_interaction_counts(spark, str(folder), f"{tmp_path}/output")
+        codes = extend_id_dictionaries(spark, str(folder), f"{tmp_path}/output")
+    recount = Counter(play[1:3] for play in train + test + newcomers)
+    assert {row[:2]: row.n_plays for row in counts.collect()} == recount
+    users = codes.where("field_name = 'msno'").toPandas()
+    assert sorted(users.field_value) == sorted({user for user, _ in recount})
+    assert sorted(users.code) == list(range(len(users)))
+
+
 def test_late_file_does_not_undo_a_newer_one(spark, tmp_path):
     for file, lines in (
         ("b.csv", ["old,newer", "new,newer"]),
