@@ -2,13 +2,12 @@
 
 MLlib's ``computeSVD`` returns one side's vectors as a local matrix, which rules it out when users
 and songs both grow. This is randomised subspace iteration (Halko, Martinsson and Tropp, 2011)
-with both sides kept as tables. A *pass* multiplies one side's vectors by the matrix:
+with both sides kept as tables. The matrix is cut once into a grid of tiles, by hashes of both keys, which
+also spreads an id with very many cells. A *pass* multiplies one side's vectors by the matrix:
 
-1. Spark groups the cells, and the partial sums of the previous pass, into blocks of ids;
-2. each block adds up its ids' vectors and emits one partial sum per id of the other side;
+1. each vector goes to the tiles that have its id, and a tile emits one partial sum per id of the other side;
+2. the partial sums are added up, and one vector per id is stored, with the tiles that it came from;
 3. the vectors' small Gram matrix is summed, and tells the next pass how to orthonormalise them.
-
-An id with too many cells for one block is salted across several.
 """
 
 import logging
@@ -20,24 +19,26 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.columns import quoted
 from encore.operators.matrices import principal_axes, sum_matrices, to_vectors
-from encore.operators.skew import HotKeys, one_block_per_task
+from encore.operators.skew import one_block_per_task
 from encore.session import in_parallel, task_count
 from encore.workspace import ScratchTable, materialize
 
 logger = logging.getLogger(__name__)
 
-# Cells per block. At rank 50, the largest block emits at most 230 MB of partial sums.
+# Cells per tile. At rank 50, the largest tile emits at most 230 MB of partial sums.
 SMALLEST_BLOCK = 10_000
 LARGEST_BLOCK = 250_000
 
 # Squared singular values below this share of their sum are rounding noise, not rank.
 RANK_FLOOR = 1e-14
 
+MAX_PASSES = 200
+
 _TERMS_PER_BATCH = 512
 
 
@@ -85,96 +86,100 @@ class Factors:
         )
 
 
-def svd_factors(cells: DataFrame, rank: int, tolerance: float = 0.05, max_passes: int = 60, seed: int = 42) -> Factors:
+def svd_factors(
+    cells: DataFrame, rank: int, tolerance: float = 0.05, max_passes: int = MAX_PASSES, seed: int = 42
+) -> Factors:
     """The ``rank`` largest singular triples of the uncentred matrix with these non-zero cells.
 
     ``cells`` is a stored table of (row key, column key, value), with both keys of one type. Passes
     go on until every triple's residual is within ``tolerance`` of its singular value.
     """
-    spark = cells.sparkSession
-    row, column, value = cells.columns
-    blocks = task_count(spark, cells.count(), SMALLEST_BLOCK, LARGEST_BLOCK)
-    sides = in_parallel(
-        spark, partial(_Side, cells, row, column, value, blocks), partial(_Side, cells, column, row, value, blocks)
-    )
+    keys, tiles = cells.columns[:2], _Tiles(cells)
 
     # Iterating on about twice the wanted directions makes the weakest of them converge quickly.
     transform = np.eye(2 * rank + 16)
-    state = sides[0].multiply(None, transform, seed)
     sigma, stored = np.empty(0), []
     for pass_no in range(1, max_passes + 1):
-        side, other = sides[pass_no % 2], sides[1 - pass_no % 2]
-        stored.append(ScratchTable(side.multiply(state, transform, seed), packed=True))
-        previous, state = state, stored[-1].rows
+        side = pass_no % 2
+        product = tiles.multiply(stored[-1].rows if stored else None, side, transform, seed)
+        stored.append(ScratchTable(product, packed=True))
         if len(stored) > 2:
             stored.pop(0).discard()
 
-        gram = sum_matrices(state, "gram", transform.shape[1])
+        gram = sum_matrices(stored[-1].rows, "gram", transform.shape[1])
         # For a triple (s, u, v) of the previous pass, the product's squared length is s² + residual².
         residual = np.sqrt(np.abs(np.diag(gram)[: len(sigma)] / sigma**2 - 1).max()) if len(sigma) else np.inf
         squares, axes = principal_axes(gram, RANK_FLOOR * np.trace(gram))
         sigma = np.sqrt(squares[:rank])
         if residual <= tolerance or not len(sigma):
-            logger.info("rank-%d factors of %s by %s took %d passes", len(sigma), row, column, pass_no)
+            logger.info("rank-%d factors of %s by %s took %d passes", len(sigma), *keys, pass_no)
+            tiles.cells.unpersist()
             bases = {
-                other.key: _Basis(other.key, previous, transform @ axes[:, :rank]),
-                side.key: _Basis(side.key, state, axes[:, :rank] / sigma),
+                1 - side: _Basis(keys[1 - side], stored[0].rows, transform @ axes[:, :rank]),
+                side: _Basis(keys[side], stored[-1].rows, axes[:, :rank] / sigma),
             }
-            return Factors(sigma, bases[row], bases[column])
+            return Factors(sigma, bases[0], bases[1])
         transform = axes / np.sqrt(squares)
-    raise RuntimeError(f"factors of {row} by {column} have a residual of {residual:.3f} after {max_passes} passes")
+    raise RuntimeError(f"factors of {' by '.join(keys)} have a residual of {residual:.3f} after {max_passes} passes")
 
 
-class _Side:
-    """The cells grouped into blocks by one of their two keys."""
+class _Tiles:
+    """The cells as (id_0, id_1, value, tile), kept in one partition per tile for all passes."""
 
-    def __init__(self, cells: DataFrame, key: str, other: str, value: str, blocks: int):
-        cells = cells.select(key, other, F.col(value).cast("double")).toDF("id", "other", "value")
-        self.key, self.blocks, self.spark = key, blocks, cells.sparkSession
-        self.id_type = dict(cells.dtypes)["id"]
-        self.ways = F.least(HotKeys.find(cells, ["id"], blocks).ways(["id"]), F.lit(blocks))
-        self.cells = self._by_block(cells.withColumn("salt", F.pmod(F.xxhash64("other"), self.ways)))
+    def __init__(self, cells: DataFrame):
+        cells = cells.toDF("id_0", "id_1", "value").withColumn("value", F.col("value").cast("double"))
+        total, *ids = cells.agg(F.count("*"), *[F.approx_count_distinct(f"id_{side}") + 1 for side in (0, 1)]).first()
+        self.blocks = task_count(cells.sparkSession, total, SMALLEST_BLOCK, LARGEST_BLOCK)
+        # An id is sent along its whole row or column of the grid, so the side with more ids gets more cuts.
+        rows = max(min(round((self.blocks * ids[0] / ids[1]) ** 0.5), self.blocks), -(-ids[0] // LARGEST_BLOCK))
+        columns = max(self.blocks // rows, -(-ids[1] // LARGEST_BLOCK))
+        self.count, self.id_type = rows * columns, dict(cells.dtypes)["id_0"]
+        tile = F.expr(f"pmod(hash(id_0), {rows}) * {columns} + pmod(hash(id_1, 1), {columns})")
+        self.cells = one_block_per_task(cells.withColumn("tile", tile), "tile", self.count).persist()
 
-    def multiply(self, state: DataFrame | None, transform: np.ndarray, seed: int) -> DataFrame:
-        """One pass: this side's vectors, their Gram matrices, and addends for the other side.
+    def multiply(self, state: DataFrame | None, side: int, transform: np.ndarray, seed: int) -> DataFrame:
+        """One pass: the vectors of ``side`` and their Gram matrices, from the other side's ``state`` or from noise."""
+        cells = self.cells.selectExpr("tile", f"id_{1 - side} AS source", f"id_{side} AS id", "value").groupBy("tile")
+        layout = f"id {self.id_type}, tile int, addend binary"
+
+        def start(own: pa.Table) -> pa.Table:
+            ids = pc.unique(own["source"])
+            return _multiply_tile(own, ids, _random_rows(ids, len(transform), seed))
+
+        def go_on(own: pa.Table, received: pa.Table) -> pa.Table:
+            return _multiply_tile(own, received["id"].combine_chunks(), _unpack(received["vector"], len(transform)))
+
+        def add_up(addends: pa.Table) -> pa.Table:
+            return _add_up(addends, transform)
 
-        Without a previous ``state`` the vectors are random.
-        """
         if state is None:
-            addends = self.spark.range(0).selectExpr(f"CAST(NULL AS {self.id_type}) AS id", "X'' AS addend")
+            addends = cells.applyInArrow(start, layout)
         else:
-            addends = state.where("addend IS NOT NULL").select("id", "addend")
-        addends = addends.withColumn("salt", F.explode(F.sequence(F.lit(0), self.ways - 1)))
-        start_seed = seed if state is None else None
-        return self.cells.cogroup(self._by_block(addends)).applyInArrow(
-            lambda cells, received: _multiply_block(cells, received, transform, start_seed),
-            f"id {self.id_type}, vector binary, addend binary, gram array<double>",
+            sent = state.select("id", "vector", F.explode("tiles").alias("tile"))
+            received = one_block_per_task(sent, "tile", self.count).groupBy("tile")
+            addends = cells.cogroup(received).applyInArrow(go_on, layout)
+        by_id = addends.withColumn("block", F.pmod(F.hash("id"), F.lit(self.blocks)))
+        return (
+            one_block_per_task(by_id, "block", self.blocks)
+            .groupBy("block")
+            .applyInArrow(add_up, f"id {self.id_type}, vector binary, tiles array<int>, gram array<double>")
         )
 
-    def _by_block(self, rows: DataFrame) -> GroupedData:
-        rows = rows.selectExpr("*", f"int(pmod(hash(id) + bigint(salt), {self.blocks})) AS block")
-        return one_block_per_task(rows, "block", self.blocks).groupBy("block")
-
 
-def _multiply_block(cells: pa.Table, received: pa.Table, transform: np.ndarray, start_seed: int | None) -> pa.Table:
-    ids = pc.unique(pa.chunked_array(cells["id"].chunks + received["id"].chunks))
-    if start_seed is None:
-        parts, targets = _unpack(received["addend"], len(transform)), _index(received["id"], ids)
-        vectors = _weighted_sums(parts, np.arange(len(parts)), np.ones(len(parts)), targets, len(ids)) @ transform
-    else:
-        vectors = _random_rows(ids, len(transform), start_seed)
+def _multiply_tile(cells: pa.Table, sources: pa.Array, vectors: np.ndarray) -> pa.Table:
+    ids, picks = pc.unique(cells["id"]), _index(cells["source"], sources)
+    addends = _weighted_sums(vectors, picks, cells["value"].to_numpy(), _index(cells["id"], ids), len(ids))
+    return pa.table({"id": ids, "tile": cells["tile"][: len(ids)], "addend": _pack(addends)})
 
-    others = pc.unique(cells["other"])
-    sources, targets = _index(cells["id"], ids), _index(cells["other"], others)
-    addends = _weighted_sums(vectors, sources, cells["value"].to_numpy(), targets, len(others))
 
-    # A salted id is present in several blocks, and only its first block reports it.
-    owned = pc.unique(received.filter(pc.equal(received["salt"], 0))["id"])
-    reported = vectors[_index(owned, ids)]
+def _add_up(addends: pa.Table, transform: np.ndarray) -> pa.Table:
+    ids, parts = pc.unique(addends["id"]), _unpack(addends["addend"], len(transform))
+    owners = _index(addends["id"], ids)
+    vectors = _weighted_sums(parts, np.arange(len(parts)), np.ones(len(parts)), owners, len(ids)) @ transform
+    tiles = pa.ListArray.from_arrays(np.bincount(owners + 1).cumsum(), addends["tile"].to_numpy()[np.argsort(owners)])
     results = [
-        pa.table({"id": owned, "vector": _pack(reported)}),
-        pa.table({"id": others, "addend": _pack(addends)}),
-        pa.table({"gram": to_vectors((reported.T @ reported).reshape(1, -1))}),
+        pa.table({"id": ids, "vector": _pack(vectors), "tiles": tiles}),
+        pa.table({"gram": to_vectors((vectors.T @ vectors).reshape(1, -1))}),
     ]
     return pa.concat_tables(results, promote_options="default")
 
