@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from encore.columns import LABEL, quoted
 from encore.operators.ordering import top_rows
 from encore.operators.skew import merge_group
-from encore.session import small_table
+from encore.session import shuffle_partitions, small_table
 
 # The frequent-items sketch keeps this many counters, which bounds its error by rows / 18,000.
 SKETCH_COUNTERS = 40_000
@@ -40,20 +40,20 @@ def top_values(df: DataFrame, column: str, k: int) -> DataFrame:
 def approx_top_values(df: DataFrame, column: str, k: int) -> DataFrame:
     """:func:`top_values` from fixed-size sketches, with the exact number of rows as n_total.
 
-    A sketch only reports values that stand out from its error. If fewer than ``k`` do, the values
-    are counted exactly instead.
+    A sketch only reports values that stand out from its error. If fewer than ``k`` do, all others are
+    within that error of a single row, and the list is filled with one from each of a few hash buckets.
     """
     value = quoted(column)
     sketch = f"approx_top_k_accumulate({value}, {SKETCH_COUNTERS}) FILTER (WHERE {value} IS NOT NULL) AS sketch"
     groups = df.select(column, merge_group()).groupBy("_merge_group").agg(F.expr(sketch), F.expr("count(1) AS rows"))
     estimate = f"approx_top_k_estimate(approx_top_k_combine(sketch, {SKETCH_COUNTERS}), {k})"
     found, total = ([], 0) if df.isEmpty() else groups.selectExpr(estimate, "sum(rows)").first()
+    estimates = dict(found)
     if len(found) < k:
-        top = top_values(df, column, k)
-    else:
-        estimates = small_table(df.sparkSession, found, f"{value} {dict(df.dtypes)[column]}, count bigint")
-        top = top_rows(estimates, [F.desc("count"), column], k)
-    return top.withColumn("n_total", F.lit(total).cast("long"))
+        some = df.where(F.isnotnull(column)).groupBy(F.pmod(F.hash(column), F.lit(4 * k))).agg(F.min(column)).collect()
+        estimates = {other: 1 for _, other in some} | estimates
+    table = small_table(df.sparkSession, list(estimates.items()), f"{value} {dict(df.dtypes)[column]}, count bigint")
+    return top_rows(table, [F.desc("count"), column], k).withColumn("n_total", F.lit(total).cast("long"))
 
 
 def histogram(counts: DataFrame, column: str, bins: int) -> DataFrame:
@@ -96,6 +96,8 @@ def density(counts: DataFrame, column: str, points: int) -> DataFrame:
         .agg(F.expr("sum(n) AS total"), F.expr(f"{spread} * pow(sum(n), -0.2d) AS h"), F.expr("count(1) AS kinds"))
         .where("kinds > 1")
     )
+    # The table is small but multiplies below, so it is spread over the cluster first.
+    values = values.repartition(shuffle_partitions(counts.sparkSession), "x")
     grid = values.join(F.broadcast(kernels), LABEL).selectExpr("*", f"explode(sequence(0, {points - 1})) AS point_no")
     grid = grid.selectExpr("*", f"{low}d + point_no * {high - low}d / {points - 1} AS point")
     mass = f"sum(n * exp(-pow((point - x) / h, 2) / 2) / (h * total)) / {math.sqrt(2 * math.pi)}d AS density"

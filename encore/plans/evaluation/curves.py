@@ -3,10 +3,13 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from encore.operators.curves import early_stopping, join_segments
-from encore.sources.metric_logs import METRIC_FIELDS, STEP_KEY, read_metric_log
+from encore.operators.joins import Lookup, lookup
+from encore.sources.metric_logs import LOG_FILES, METRIC_FIELDS, STEP_KEY, read_log_lines, read_metric_log
 from encore.sources.tables import Tables
+from encore.workspace import materialize
 
 # The patiences in use by the library's models.
 PATIENCES = (3, 4, 50, 100)
@@ -19,6 +22,19 @@ def metric_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return values.where("metric_value IS NOT NULL")
 
 
+def read_training_log_files(spark: SparkSession, log_dir: str) -> DataFrame:
+    """Trainers' log files as train and validation curves side by side, with each folder's best validation AUC."""
+    folder = ["run_id", "segment_no"]
+    columns = [
+        F.max(F.when(F.col("split_name") == split, F.col(metric))).alias(f"{split}_{metric}")
+        for split in LOG_FILES
+        for metric in METRIC_FIELDS
+    ]
+    curves = materialize(read_metric_log(read_log_lines(spark, log_dir)).groupBy(*folder, "iteration").agg(*columns))
+    best = curves.groupBy(*folder).agg(F.max("val_auc").alias("max_val_auc"))
+    return lookup(curves, Lookup.of_summary(best, folder))
+
+
 def append_resumed_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The AUC curves of stopped and resumed runs as one curve per run, marking where each resumed."""
     curves = join_segments(read_metric_log(Tables(spark, data_dir)["metric_log_lines"], ["auc"]))

@@ -1,5 +1,6 @@
 """Header CSV files with RFC 4180 quoting, read and written without changing any text."""
 
+import logging
 import operator
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
@@ -16,6 +17,8 @@ from encore.operators.cleaning import require_columns
 from encore.operators.ordering import with_position
 from encore.workspace import publishing
 
+logger = logging.getLogger(__name__)
+
 # Spark's defaults would escape quotes with a backslash and trim the text that it writes.
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -23,6 +26,10 @@ _STRICT = {"enforceSchema": False, "mode": "FAILFAST"}
 _INTEGERS = ("int", "bigint")
 _PLACE_IN_FILES = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id() AS line)"
 
+# A line whose last field starts with a quote and does not close it. A quote inside an unquoted field is text.
+_QUOTED_START = r'"[^"]*+(?:""[^"]*+)*+'
+_ENDS_INSIDE_QUOTES = rf'\A(?:(?:{_QUOTED_START}"[^,]*+|[^",][^,]*+)?,)*+{_QUOTED_START}\z'
+
 
 class _Layout(NamedTuple):
     header_hash: int | None
@@ -46,6 +53,8 @@ def read_csv(
     needed = [name for name in schema or first.columns if not (needs_numbers and name == line_number)]
     parts = []
     for layout, files in _files_by_layout(spark, path, needed).items():
+        if layout.spans_lines:
+            logger.warning("%d files such as %s have line breaks in fields: each takes one task", len(files), files[0])
         part = spark.read.options(**DIALECT, **_STRICT, multiLine=layout.spans_lines).csv(files)
         require_columns(part, needed, files[0])
         parts.append(part.selectExpr("*", f"{_PLACE_IN_FILES} AS _line") if needs_numbers else part)
@@ -116,16 +125,16 @@ def _files_by_layout(spark: SparkSession, path: str, needed: Sequence[str]) -> d
     """Group the files by how they must be read, found in one pass over their lines.
 
     Spark alone would apply one file's header to all files. It also cannot split a file in which
-    fields may span lines, so that is allowed only where some line leaves a quote open.
+    fields may span lines, so that is allowed only where a quoted field stays open.
     """
     line = F.col("value")
     place = "monotonically_increasing_id() AS place"
     lines = spark.read.text(path).selectExpr("_metadata.file_path", "_metadata.file_block_start", "value", place)
     names_all = reduce(operator.and_, [line.contains(name) for name in needed], F.lit(True))
     in_first_split = F.col("file_block_start") == 0
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    stays_open = line.contains('"') & line.rlike(_ENDS_INSIDE_QUOTES)
     layouts = lines.groupBy("file_path").agg(
-        F.min_by(F.xxhash64(line), F.when(in_first_split & names_all, F.col("place"))), F.bool_or(quotes % 2 == 1)
+        F.min_by(F.xxhash64(line), F.when(in_first_split & names_all, F.col("place"))), F.bool_or(stays_open)
     )
     groups = defaultdict(list)
     for file, *layout in sorted(layouts.collect()):

@@ -1,17 +1,46 @@
-"""Tab-separated training logs, given as a table of lines: iteration, log loss and optionally AUC."""
+"""Tab-separated training logs, as files or as a table of lines: iteration, log loss and optionally AUC."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.parsing import decimal_number
+from encore.workspace import exists
 
 # The field of a log line, counted from 0, that holds each metric.
 METRIC_FIELDS = {"logloss": 1, "auc": 2}
 
 STEP_KEY = ("run_id", "segment_no", "split_name", "iteration")
 
+# The file in which a trainer logs each split.
+LOG_FILES = {"train": "learn_error.tsv", "val": "test_error.tsv"}
+
+_NUMBERED_FOLDERS = r"([0-9]+|(?<=[/=])-[0-9]+)/[^/]*?([0-9]+)/[^/]+$"
+
+
+def read_log_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all ``LOG_FILES`` below a folder, ready for :func:`read_metric_log`.
+
+    A file's folder ends in its segment number and the one above in its run's, as in ``run7/part0``.
+    A log file in any other place fails the job. Large files are read in splits.
+    """
+    if not exists(spark, folder):
+        raise FileNotFoundError(f"there is no log folder {folder}")
+    names = ",".join(LOG_FILES.values())
+    lines = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter=f"{{{names}}}")
+    path = F.col("_metadata.file_path")
+    misplaced = F.raise_error(F.concat(path, F.lit(" does not lie in numbered run and segment folders")))
+    numbers = (F.regexp_extract(path, _NUMBERED_FOLDERS, group).try_cast("long") for group in (1, 2))
+    run, segment = (F.coalesce(number, misplaced) for number in numbers)
+    return lines.select(
+        run.alias("run_id"),
+        segment.cast("int").alias("segment_no"),
+        F.when(path.endswith(LOG_FILES["train"]), "train").otherwise("val").alias("split_name"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("line_no"),
+        F.col("value").alias("line_text"),
+    )
+
 
 def read_metric_log(lines: DataFrame, metrics: Sequence[str] = tuple(METRIC_FIELDS)) -> DataFrame:
     """One row per run, segment, split and iteration that has a value, with a column per metric.

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from encore import workspace
+from encore.plans.evaluation.curves import read_training_log_files
 from encore.plans.features.scoring import align_test_schema
 from encore.plans.reports.validation import validate_raw_inputs
 from encore.session import in_parallel, small_table
@@ -54,7 +55,7 @@ def test_large_csv_is_read_in_splits_and_numbered_across_them(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "2k")
     path = tmp_path / "t.csv"
-    path.write_text("n,text\n" + "".join(f'{n},"n, text"\n' for n in range(1000)))
+    path.write_text("n,text\n" + "".join(f'{n},"n, text"\n' for n in range(999)) + '999,12" mix\n')
     assert read_csv(session, str(path), {"n": "int"}).selectExpr("spark_partition_id()").distinct().count() > 5
     numbered = read_csv(session, str(path), {"line": "bigint", "n": "int"}, line_number="line")
     assert sorted(numbered.collect()) == [(n, n) for n in range(1000)]
@@ -147,6 +148,26 @@ def test_keyed_table_takes_each_batch_once_through_failures_and_compaction(spark
     assert table.history().count() == 6
 
 
+def test_keyed_table_merges_recent_batches_without_rewriting_older_ones(spark, tmp_path):
+    for batch in range(7):
+        table = KeyedTable(spark, str(tmp_path), ["k"], compact_after=1)
+        table.write(small_table(spark, [(batch, batch), (-1, batch)], "k bigint, v bigint"), str(batch))
+    folders = {file.split("/")[-2] for file in table.history().inputFiles()}
+    assert folders == {"0000000003-level2-3", "0000000005-level1-5", "0000000006-level0-6"}
+    assert sorted(table.read().select("k", "v").collect()) == [(-1, 6), *((k, k) for k in range(7))]
+
+
+def test_log_files_are_found_by_their_folders(spark, tmp_path):
+    folder = tmp_path / "2026" / "run7" / "part1"
+    folder.mkdir(parents=True)
+    (folder / "test_error.tsv").write_text("iter\tLogloss\tAUC\n0\t0.7\t0.9\n1\t0.6\t0.8\n0\t0.5\t0.6\n1\tnan\n")
+    (folder / "time_left.tsv").write_text("0\t1\t2\n")
+    curves = read_training_log_files(spark, str(tmp_path)).collect()
+    assert sorted(curves) == [(7, 1, 0, None, None, 0.5, 0.6, 0.8), (7, 1, 1, None, None, 0.6, 0.8, 0.8)]
+    with pytest.raises(FileNotFoundError, match="no log folder"):
+        read_training_log_files(spark, f"{tmp_path}/absent")
+
+
 def test_append_table_takes_each_batch_once(spark, tmp_path):
     table = AppendTable(spark, f"{tmp_path}/table")
     with pytest.raises(PySparkException, match="stopped"):
