@@ -22,12 +22,17 @@ SORTABLE_BUCKET = 100_000
 
 def sample_rows(df: DataFrame, key: str, fraction: float, seed: int = DEFAULT_SEED) -> DataFrame:
     """Exactly ``fraction`` of the rows, rounded down, drawn uniformly without replacement."""
-    return df.where(_is_drawn(df, key, seed, lambda rows: math.floor(rows * Fraction(str(fraction)))))
+    return df.where(_is_among_smallest(df, F.xxhash64(F.lit(seed), key), fraction, math.floor))
 
 
 def holdout_flag(df: DataFrame, key: str, fraction: float, seed: int = DEFAULT_SEED) -> Column:
     """A flag that is true for exactly ``fraction`` of the rows of ``df``, rounded up."""
-    return _is_drawn(df, key, seed, lambda rows: math.ceil(rows * Fraction(str(fraction))))
+    return _is_among_smallest(df, F.xxhash64(F.lit(seed), key), fraction, math.ceil)
+
+
+def latest_flag(df: DataFrame, order_by: str, fraction: float) -> Column:
+    """A flag for exactly ``fraction`` of the rows, rounded up: those with the largest unique integer ``order_by``."""
+    return _is_among_smallest(df, F.bitwise_not(F.col(order_by).cast("long")), fraction, math.ceil)
 
 
 def with_holdout(log: DataFrame, fraction: float, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -36,12 +41,11 @@ def with_holdout(log: DataFrame, fraction: float, seed: int = DEFAULT_SEED) -> D
     return log.withColumn("is_val", is_train & holdout_flag(log.where(is_train), "row_id", fraction, seed))
 
 
-def _is_drawn(df: DataFrame, key: str, seed: int, how_many: Callable[[int], int]) -> Column:
-    draw = F.xxhash64(F.lit(seed), key)
+def _is_among_smallest(df: DataFrame, draw: Column, fraction: float, rounded: Callable[[Fraction], int]) -> Column:
     draws = df.select(draw.alias("draw"))
     shift = 64 - HISTOGRAM_BITS
     buckets = _histogram(draws, shift)
-    rank = how_many(sum(rows for _, rows in buckets))
+    rank = rounded(sum(rows for _, rows in buckets) * Fraction(str(fraction)))
     if rank == 0:
         return F.lit(False)
     while True:

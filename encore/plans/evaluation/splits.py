@@ -1,11 +1,12 @@
 """Repeatable samples and holdouts of the labelled plays."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.columns import LABEL, USER
-from encore.operators.sampling import DEFAULT_SEED, holdout_flag, sample_rows
+from encore.columns import LABEL, SONG, USER
+from encore.operators.sampling import DEFAULT_SEED, holdout_flag, latest_flag, sample_rows
 from encore.session import in_parallel
 from encore.sources.tables import Tables
 
@@ -20,3 +21,14 @@ def holdout_split(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED)
     plays = Tables(spark, data_dir)["train_plays"]
     fifth, tenth = in_parallel(spark, *[partial(holdout_flag, plays, "row_no", share, seed) for share in (0.2, 0.1)])
     return plays.select("row_no", USER, LABEL, fifth.alias("is_val_20"), tenth.alias("is_val_10"))
+
+
+def time_ordered_holdout(spark: SparkSession, data_dir: str, shares: Sequence[float] = (0.2, 0.1)) -> DataFrame:
+    """Flags that hold out the latest labelled plays, so that validation is like scoring a later period.
+
+    Each share of the rows gives one flag, named after its percentage: ``is_val_20``, ``is_val_10``.
+    """
+    plays = Tables(spark, data_dir)["train_plays"]
+    flags = in_parallel(spark, *[partial(latest_flag, plays, "row_no", share) for share in shares])
+    names = [f"is_val_{100 * share:g}".replace(".", "_") for share in shares]
+    return plays.select("row_no", USER, SONG, LABEL, *[flag.alias(name) for flag, name in zip(flags, names)])
