@@ -1,14 +1,20 @@
-"""Arithmetic on vectors stored as array columns of a known width.
+"""Arithmetic on vectors stored as array columns.
 
-The expressions are unrolled, because Spark compiles those but interprets higher-order functions.
+Where the width is known the expressions are unrolled, because Spark compiles those but interprets
+higher-order functions.
 """
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from encore.columns import quoted
+from encore.functions.cleaning import ColumnOrName, as_column
+
+_ELEMENT_WISE = {"product": operator.mul, "sum": operator.add}
 
 
 def dot(left: str, right: str, weights: Sequence[float]) -> Column:
@@ -35,3 +41,40 @@ def weighted_mean(vector: str, weight: str, width: int) -> Column:
     vector, weight = quoted(vector), quoted(weight)
     sums = ", ".join(f"sum(get({vector}, {i}) * {weight})" for i in range(width))
     return F.expr(f"transform(array_compact(array({sums})), total -> float(total / sum({weight})))")
+
+
+def combine_vectors(operation: str, *vectors: ColumnOrName) -> Column:
+    """The element-wise 'product' or 'sum' of equally wide vectors, or the 'concat' of any, as doubles.
+
+    It is null if a vector is. Unequal widths in a product or sum fail the job.
+    """
+    first, *others = map(as_column, vectors)
+    first = first.cast("array<double>")
+    if operation == "concat":
+        return F.concat(first, *others)
+    if operation not in _ELEMENT_WISE:
+        raise ValueError(f"unknown operation {operation!r}: choose from product, sum, concat")
+    combined = F.transform(first, lambda x, i: reduce(_ELEMENT_WISE[operation], [other[i] for other in others], x))
+    return _if_equally_wide(vectors, combined)
+
+
+def fm_interaction(*vectors: ColumnOrName) -> Column:
+    """The sum of the dot products of all pairs of two or more equally wide vectors, in linear time.
+
+    It is null if a vector is. Unequal widths fail the job.
+    """
+    if len(vectors) < 2:
+        raise ValueError("an interaction needs at least two vectors")
+
+    def pair_products(_: Column, position: Column) -> Column:
+        values = [as_column(vector)[position].cast("double") for vector in vectors]
+        return (F.pow(reduce(operator.add, values), 2) - reduce(operator.add, [x * x for x in values])) / 2
+
+    total = F.aggregate(F.transform(as_column(vectors[0]), pair_products), F.lit(0.0), lambda sum_, x: sum_ + x)
+    return _if_equally_wide(vectors, total)
+
+
+def _if_equally_wide(vectors: Sequence[ColumnOrName], result: Column) -> Column:
+    widths = F.array(*[F.array_size(as_column(vector)) for vector in vectors])
+    refusal = F.raise_error(F.concat(F.lit("the vectors are not equally wide: "), widths.cast("string")))
+    return F.when(F.array_min(widths) != F.array_max(widths), refusal).when(F.forall(widths, F.isnotnull), result)
