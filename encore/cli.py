@@ -4,7 +4,8 @@ import argparse
 import ast
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from itertools import chain
 from types import ModuleType
 from typing import Any
@@ -12,7 +13,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from encore.plans.evaluation import curves, scores, splits
-from encore.plans.factors import taste, text
+from encore.plans.factors import interactions, taste, text
 from encore.plans.features import habits, hybrid, joined, neural, ranking, scoring
 from encore.plans.maintenance import catalog, increments
 from encore.plans.preprocessing import jobs
@@ -23,11 +24,11 @@ from encore.sources.parquet import csv_to_parquet, write_parquet
 from encore.sources.tables import Tables
 from encore.streaming import per_entity, per_play, running
 from encore.streaming.job import read_play_stream
-from encore.workspace import output_folder
+from encore.workspace import output_folder, scratch_scope
 
 _JOB_MODULES = (
     *(validation, jobs),
-    *(joined, ranking, habits, hybrid, neural, scoring, taste, text),
+    *(joined, ranking, habits, hybrid, neural, scoring, taste, text, interactions),
     *(profiles, exploration, splits, scores, curves),
     *(boosters, rounds, saved_model, networks, search),
     *(catalog, increments),
@@ -45,9 +46,9 @@ def _jobs_of(module: ModuleType) -> list[Callable]:
     ]
 
 
-JOBS: dict[str, Callable] = {
-    job.__name__: job for job in (*chain(*map(_jobs_of, _JOB_MODULES)), scoring.align_test_schema, csv_to_parquet)
-}
+_FILE_JOBS = (scoring.align_test_schema, csv_to_parquet, curves.read_training_log_files)
+
+JOBS: dict[str, Callable] = {job.__name__: job for job in chain(*map(_jobs_of, _JOB_MODULES), _FILE_JOBS)}
 
 STREAMS: dict[str, Callable] = {
     stream.__name__: stream
@@ -64,7 +65,11 @@ STREAMS: dict[str, Callable] = {
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Parse the arguments and run the job or stream that they name."""
-    arguments = _parser().parse_args(argv)
+    run_command(_parser().parse_args(argv))
+
+
+def run_command(arguments: argparse.Namespace) -> None:
+    """Run a parsed command in the active session, or in a new one."""
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("encore").setLevel(logging.INFO)
     try:
@@ -76,7 +81,14 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="encore", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    add_jobs(commands, JOBS)
+    _add_streams(commands)
+    return parser
+
+
+def add_jobs(commands: argparse.Action, jobs: Mapping[str, Callable]) -> None:
+    """Give each job a subcommand, with an option for each of its parameters."""
+    for name, job in jobs.items():
         summary = inspect.getdoc(job)
         command = commands.add_parser(name, help=summary.splitlines()[0], description=summary)
         command.add_argument("input", help="the folder to read")
@@ -91,8 +103,10 @@ def _parser() -> argparse.ArgumentParser:
                 help=None if is_required else "default: %(default)s",
             )
         command.add_argument("--save", metavar="PATH", help="write the result as Parquet instead of showing its start")
-        command.set_defaults(run=_run_job)
+        command.set_defaults(run=partial(_run_job, job))
+
 
+def _add_streams(commands: argparse.Action) -> None:
     stream = commands.add_parser("stream", help="Keep a table current as play files arrive.")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("input", help="the folder in which Parquet files of plays arrive")
@@ -101,18 +115,17 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int, default=100)
     stream.add_argument("--every", help="an interval such as '1 minute'; without it the stream stops once drained")
     stream.set_defaults(run=_run_stream)
-    return parser
 
 
-def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    job = JOBS[arguments.command]
+def _run_job(job: Callable, spark: SparkSession, arguments: argparse.Namespace) -> None:
     target = arguments.save and output_folder(spark, arguments.input, arguments.save)
     options = {name: getattr(arguments, name) for name in list(inspect.signature(job).parameters)[2:]}
-    result = job(spark, arguments.input, **options)
-    if target:
-        write_parquet(result, target)
-    else:
-        result.show(truncate=48)
+    with scratch_scope(spark):
+        result = job(spark, arguments.input, **options)
+        if target:
+            write_parquet(result, target)
+        else:
+            result.show(truncate=48)
 
 
 def _run_stream(spark: SparkSession, arguments: argparse.Namespace) -> None:

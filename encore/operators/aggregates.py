@@ -10,10 +10,17 @@ from encore.columns import quoted
 from encore.operators.joins import Lookup, lookup
 from encore.operators.skew import HotKeys, row_hash
 from encore.session import in_parallel
+from encore.workspace import materialize
 
 # A profile has one column per value, so beyond this many values it is refused, never truncated.
 MAX_PROFILE_COLUMNS = 10_000
 
+_VALUES_PER_LIST = 1_000
+
+
+class TooManyValues(ValueError):
+    """There are more values than can have a column each."""
+
 
 def activity_count(facts: DataFrame, key: str, name: str) -> DataFrame:
     """One row per key of ``facts``, with its number of rows as ``name``."""
@@ -119,24 +126,30 @@ def _held_elsewhere(pieces: DataFrame, key: str, columns: Sequence[str]) -> Data
     return held.selectExpr("* EXCEPT (_rows)", f"{everywhere} - _rows AS _weight")
 
 
-def context_profile(facts: DataFrame, key: str, columns: Sequence[str]) -> tuple[DataFrame, dict[str, tuple]]:
-    """One row per key with its share of rows for every value that the columns take.
-
-    The columns must have one type and no nulls. The share of column X's n-th smallest value is
-    named ``key_X_n``. Also returns the (column, value) that each of these names stands for.
-    """
+def profile_values(facts: DataFrame, columns: Sequence[str]) -> list[list]:
+    """The sorted values that each column takes, provided that there are few enough for a column each."""
     cells = ", ".join(f"struct({i} AS _column, {quoted(column)} AS _value)" for i, column in enumerate(columns))
     values = facts.select(*columns).distinct().selectExpr(f"inline(array({cells}))").distinct()
     domain = sorted(values.limit(MAX_PROFILE_COLUMNS + 1).collect())
     if len(domain) > MAX_PROFILE_COLUMNS:
-        raise ValueError(f"{', '.join(columns)} have over {MAX_PROFILE_COLUMNS} values: too many for a column each")
+        raise TooManyValues(f"{', '.join(columns)} have over {MAX_PROFILE_COLUMNS} values: too many for a column each")
+    return [[value for index, value in domain if index == i] for i in range(len(columns))]
+
 
+def context_profile(
+    facts: DataFrame, key: str, columns: Sequence[str], values: Sequence[Sequence] | None = None
+) -> tuple[DataFrame, dict[str, tuple]]:
+    """One row per key with its share of rows for each of the ``values``, by default the :func:`profile_values`.
+
+    The columns must have one type and no nulls. The share of column X's n-th value is named
+    ``key_X_n``. Also returns the (column, value) that each of these names stands for.
+    """
     meanings, slots = {}, []
-    for i, column in enumerate(columns):
-        own = [value for index, value in domain if index == i]
-        slots.append(F.array_position(F.lit(own), F.col(column)) + (len(meanings) - 1))
+    for column, own in zip(columns, values or profile_values(facts, columns)):
+        slots.append(F.nullif(F.array_position(F.lit(own), F.col(column)), F.lit(0)) + (len(meanings) - 1))
         meanings.update({f"{key}_{column}_{rank}": (column, value) for rank, value in enumerate(own)})
-    counts = facts.select(key, F.explode(F.array(*slots)).alias("_slot")).groupBy(key, "_slot").count()
+    cells = facts.select(key, F.explode(F.array(*slots)).alias("_slot")).fillna({"_slot": -1})
+    counts = cells.groupBy(key, "_slot").count()
     per_key = counts.groupBy(key).agg(
         F.expr("map_from_entries(collect_list(struct(_slot, count))) AS _counts"),
         F.expr(f"sum(count) div {len(columns)} AS _total"),
@@ -145,6 +158,24 @@ def context_profile(facts: DataFrame, key: str, columns: Sequence[str]) -> tuple
     return per_key.selectExpr(quoted(key), *shares), meanings
 
 
+def context_shares(facts: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """:func:`context_profile` in long form, for any number of values: context_column, context_value and share.
+
+    The values are cut into lists of bounded length, and each key is joined with each list.
+    """
+    cells = facts.unpivot(key, list(columns), "context_column", "context_value")
+    counts = materialize(cells.groupBy(key, F.struct("context_column", "context_value").alias("_cell")).count())
+    values = materialize(counts.select("_cell").distinct())
+    lists = values.count() // _VALUES_PER_LIST + 1
+    list_no = F.pmod(F.hash("_cell"), F.lit(lists)).alias("_list")
+    own = counts.groupBy(key, list_no).agg(F.expr("map_from_entries(collect_list(struct(_cell, count))) AS _counts"))
+    totals = counts.groupBy(key).agg(F.expr(f"sum(count) div {len(columns)} AS _total"))
+    profiles = totals.selectExpr("*", f"explode(sequence(0, {lists - 1})) AS _list").join(own, [key, "_list"], "left")
+    value_lists = materialize(values.groupBy(list_no).agg(F.collect_list("_cell").alias("_cells")))
+    grid = lookup(profiles, Lookup(value_lists, "_list")).withColumn("_cell", F.explode("_cells"))
+    return grid.selectExpr(quoted(key), "_cell.*", "coalesce(_counts[_cell], 0) / _total AS share")
+
+
 def time_stats(log: DataFrame, keys: Sequence[str], time: str, origin: float = 0) -> DataFrame:
     """Per key: n_plays and the mean, sample std (null for one row), upper and lower of its times.
 

@@ -57,9 +57,14 @@ def fill_min(df: DataFrame, column: str) -> DataFrame:
     return _fill(df, {column: F.coalesce(F.min(column), F.lit(0))}, "double")
 
 
-def fill_new_code(df: DataFrame, column: str) -> DataFrame:
-    """Give nulls a code of their own: one above the largest, or 1 if there is none."""
-    return _fill(df, {column: F.coalesce(F.max(column), F.lit(0)) + 1}, "long")
+def unused_code(df: DataFrame, column: str) -> int:
+    """One above the column's largest code, or 1 if there is none."""
+    return (df.agg(F.max(column)).first()[0] or 0) + 1
+
+
+def fill_new_code(df: DataFrame, column: str, code: int | None = None) -> DataFrame:
+    """Give nulls a code of their own: ``code`` if one was chosen earlier, else the :func:`unused_code`."""
+    return df.withColumn(column, F.coalesce(column, F.lit(code or unused_code(df, column))).cast("long"))
 
 
 def _fill(df: DataFrame, statistics: dict[str, Column], kind: str) -> DataFrame:
@@ -67,7 +72,7 @@ def _fill(df: DataFrame, statistics: dict[str, Column], kind: str) -> DataFrame:
     return df.withColumns({column: F.coalesce(column, F.lit(value)).cast(kind) for column, value in values})
 
 
-def typical_value(df: DataFrame, column: str, weight: str, low: int, high: int) -> int | None:
+def typical_value(df: DataFrame, column: str, weight: str, low: int = 10, high: int = 80) -> int | None:
     """The weighted mean of the whole numbers from ``low`` to ``high``, truncated; None without any."""
     value, weight = quoted(column), quoted(weight)
     plausible = df.where(f"{value} BETWEEN {low} AND {high} AND {weight} > 0")
@@ -76,7 +81,11 @@ def typical_value(df: DataFrame, column: str, weight: str, low: int, high: int)
 
 def replace_outliers(df: DataFrame, column: str, weight: str, low: int = 10, high: int = 80) -> DataFrame:
     """Replace nulls and values outside the inclusive bounds by :func:`typical_value`."""
-    typical = typical_value(df, column, weight, low, high)
+    return fill_outliers(df, column, typical_value(df, column, weight, low, high), low, high)
+
+
+def fill_outliers(df: DataFrame, column: str, typical: float | None, low: int = 10, high: int = 80) -> DataFrame:
+    """Replace nulls and values outside the inclusive bounds by a value found earlier."""
     return df.withColumn(column, F.when(F.col(column).between(low, high), F.col(column)).otherwise(F.lit(typical)))
 
 

@@ -88,6 +88,14 @@ class Dictionary:
         offset = f"CASE field {cases} ELSE 0 END" if cases else "0"
         return Dictionary.fit(*unknown).entries.selectExpr("field", "value", f"code + {offset} AS code")
 
+    def extended(self, *tables: DataFrame) -> "Dictionary":
+        """This dictionary with new codes for the tables' unknown values.
+
+        One code is left out between the old and the new, since that one may already stand for "missing".
+        """
+        added = self.additions(*tables).withColumn("code", F.col("code") + 1)
+        return Dictionary.from_entries(self.entries.unionByName(added))
+
     def _values(self, field: str) -> DataFrame:
         return self.entries.where(f"field = {field!r}").selectExpr("value AS _known")
 

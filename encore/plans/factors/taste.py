@@ -1,13 +1,16 @@
 """Latent taste factors from how often users play songs and artists."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.columns import ARTIST, NAN_TEXT, PLAY_KEY, SONG, USER
 from encore.functions.songs import first_credit
 from encore.functions.vectors import components
+from encore.models.fitted import Fitted
 from encore.operators.aggregates import interaction_matrix
-from encore.operators.factorization import Factors, svd_factors
+from encore.operators.factorization import MAX_PASSES, Factors, svd_factors
 from encore.operators.joins import affinity, distinct_keys, enrich
 from encore.plans.preprocessing.counts import ARTIST_RANK, SONG_RANK
 from encore.sources.tables import Tables
@@ -24,9 +27,14 @@ STORED_WIDTH = 64
 STORED_KEPT = 5
 
 
-def song_factors(plays: DataFrame, rank: int) -> Factors:
+def song_factors(plays: DataFrame, rank: int, max_passes: int = MAX_PASSES) -> Factors:
     """Factorise the user-by-song matrix of play counts."""
-    return svd_factors(materialize(interaction_matrix(plays, USER, SONG)), rank)
+    return svd_factors(materialize(interaction_matrix(plays, USER, SONG)), rank, max_passes=max_passes)
+
+
+def projection_vectors(plays: DataFrame, rank: int, fitted: Fitted) -> Sequence[DataFrame]:
+    """The users' factors scaled by strength, and the songs', so that their dot product is the affinity."""
+    return fitted.tables("projection_vectors", lambda: song_factors(plays, rank).tables(rank, scale_rows=True))
 
 
 def interaction_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,19 +47,23 @@ def interaction_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.toDF("matrix_name", USER, "item", "n_plays")
 
 
-def user_song_factors(spark: SparkSession, data_dir: str, rank: int = SONG_RANK) -> DataFrame:
+def user_song_factors(
+    spark: SparkSession, data_dir: str, rank: int = SONG_RANK, max_passes: int = MAX_PASSES
+) -> DataFrame:
     """Unscaled singular vectors of every user and song, and one row with the singular values."""
-    factors = song_factors(Tables(spark, data_dir).plays, rank)
+    factors = song_factors(Tables(spark, data_dir).plays, rank, max_passes)
     users, songs = factors.tables()
     return _by_side(spark, factors, {"user": users, "song": songs})
 
 
-def user_artist_factors(spark: SparkSession, data_dir: str, rank: int = ARTIST_RANK) -> DataFrame:
+def user_artist_factors(
+    spark: SparkSession, data_dir: str, rank: int = ARTIST_RANK, max_passes: int = MAX_PASSES
+) -> DataFrame:
     """Unscaled singular vectors of every user and artist, each song with its artist's, and the values."""
     tables = Tables(spark, data_dir)
     song_artists = _song_artists(tables)
     plays = enrich(tables.plays.select(*PLAY_KEY, USER, SONG), {SONG: song_artists})
-    factors = svd_factors(materialize(interaction_matrix(plays, USER, ARTIST)), rank)
+    factors = svd_factors(materialize(interaction_matrix(plays, USER, ARTIST)), rank, max_passes=max_passes)
     users, artists = factors.tables()
     songs = enrich(song_artists, {ARTIST: artists}).select(SONG, "vec")
     return _by_side(spark, factors, {"user": users, "artist": artists, "song": songs})

@@ -1,5 +1,6 @@
 """Stage two: popularity counts, listening profiles, recording-code features and latent factors."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -10,15 +11,15 @@ from encore.columns import ARTIST, SONG, SOURCES, USER
 from encore.functions.cleaning import log_scale, missing_flag, null_outliers
 from encore.functions.songs import isrc_parts
 from encore.functions.vectors import components, dot
-from encore.operators.aggregates import attribute_counts, context_profile, interaction_matrix
+from encore.models.fitted import Fitted
+from encore.operators.aggregates import attribute_counts, context_profile, interaction_matrix, profile_values
 from encore.operators.cleaning import log_scale_columns
-from encore.operators.encoding import Dictionary
 from encore.operators.factorization import svd_factors
 from encore.operators.joins import Lookup, enrich, lookup
 from encore.plans.preprocessing.ids import IDS
 from encore.plans.preprocessing.stage import Recipes, Stage, StageFolders
 from encore.plans.star import played
-from encore.session import in_parallel
+from encore.session import in_parallel, small_table
 from encore.workspace import materialize
 
 SONG_RANK = 48
@@ -47,7 +48,7 @@ def add_popularity(songs: DataFrame) -> DataFrame:
     return log_scale_columns(counted, ["song_length", *logged])
 
 
-def recording_features(songs: DataFrame, extra_info: DataFrame) -> DataFrame:
+def recording_features(songs: DataFrame, extra_info: DataFrame, fitted: Fitted) -> DataFrame:
     """Per song of (song_id, n_plays): its recording code's coded parts, and how common they are.
 
     A song with several codes takes the smallest.
@@ -58,7 +59,7 @@ def recording_features(songs: DataFrame, extra_info: DataFrame) -> DataFrame:
     songs = materialize(songs.join(codes, SONG, "left").select(SONG, "n_plays", *parts, missing))
     counted = attribute_counts(songs, "n_plays", ISRC_COUNTS).drop("n_plays")
     logged = log_scale_columns(counted, [name for names in ISRC_COUNTS.values() for name in names])
-    return Dictionary.fit(songs.select("cc", "xxx")).encode(logged, ["cc", "xxx"])
+    return fitted.dictionary("recording_codes", songs.select("cc", "xxx")).encode(logged, ["cc", "xxx"])
 
 
 class _Taste(NamedTuple):
@@ -69,13 +70,16 @@ class _Taste(NamedTuple):
     items: DataFrame
 
     @classmethod
-    def fit(cls, cells: DataFrame, rank: int, user_vector: str, item_vector: str) -> "_Taste":
-        """Factorise a matrix of play counts, padding the vectors with zeros up to ``rank``."""
-        factors = svd_factors(cells, rank)
-        users, items = factors.tables(rank)
-        return cls(
-            factors.sigma, users.withColumnRenamed("vec", user_vector), items.withColumnRenamed("vec", item_vector)
-        )
+    def of(cls, fitted: Fitted, cells: Callable[[], DataFrame], rank: int, user_name: str, item_name: str) -> "_Taste":
+        """The factors of a matrix of play counts, with the vectors padded with zeros up to ``rank``."""
+
+        def fit() -> list[DataFrame]:
+            factors = svd_factors(cells(), rank)
+            return [small_table(fitted.spark, [[factors.sigma]], "sigma array<double>"), *factors.tables(rank)]
+
+        sigma, users, items = fitted.tables(f"{item_name}s", fit)
+        users, items = users.withColumnRenamed("vec", user_name), items.withColumnRenamed("vec", item_name)
+        return cls(np.array(sigma.first()[0]), users, items)
 
 
 def _recipes(folders: StageFolders) -> Recipes:
@@ -94,42 +98,55 @@ def _recipes(folders: StageFolders) -> Recipes:
     def artist_cells() -> DataFrame:
         return materialize(interaction_matrix(enrich(cells, {SONG: artists}), USER, ARTIST, "n_plays"))
 
-    by_song, by_artist, recordings, (profiles, _) = in_parallel(
+    def profile() -> DataFrame:
+        values = fitted.value("profile_values", lambda: profile_values(plays, SOURCES))
+        return context_profile(plays, USER, SOURCES, values)[0]
+
+    fitted = folders.fitted
+    by_song, by_artist, recordings, profiles = in_parallel(
         folders.spark,
-        lambda: _Taste.fit(cells, SONG_RANK, "member_component", "song_component"),
-        lambda: _Taste.fit(artist_cells(), ARTIST_RANK, "member_artist_component", "artist_component"),
-        lambda: recording_features(songs, extra_info),
-        lambda: context_profile(plays, USER, SOURCES),
+        lambda: _Taste.of(fitted, lambda: cells, SONG_RANK, "member_component", "song_component"),
+        lambda: _Taste.of(fitted, artist_cells, ARTIST_RANK, "member_artist_component", "artist_component"),
+        lambda: recording_features(songs, extra_info, fitted),
+        profile,
     )
     return {
-        "plays": lambda: _plays(plays, artists, by_song, by_artist),
+        "plays": lambda: _plays(plays, _affinities(cells, artists, by_song, by_artist)),
         "members": lambda: _members(members.join(played(plays, USER), USER), profiles, by_song, by_artist),
         "songs": lambda: _songs(songs, recordings, by_song, by_artist),
     }
 
 
-def _plays(plays: DataFrame, artists: DataFrame, by_song: _Taste, by_artist: _Taste) -> DataFrame:
-    # With the artist's vector on the song, the plays are joined by two keys and not by three.
+def _plays(plays: DataFrame, affinities: DataFrame) -> DataFrame:
+    return lookup(plays, Lookup(affinities, [USER, SONG])).select(*plays.columns, *affinities.drop(USER, SONG).columns)
+
+
+def _affinities(cells: DataFrame, artists: DataFrame, by_song: _Taste, by_artist: _Taste) -> DataFrame:
+    """Both affinities once per user and song, so that no vector travels with a play."""
+    # With the artist's vector on the song, the cells are joined by two keys and not by three.
     artist_vectors = materialize(enrich(artists, {ARTIST: by_artist.items}).drop(ARTIST))
     vectors = [(by_song.users, USER), (by_artist.users, USER), (by_song.items, SONG), (artist_vectors, SONG)]
-    return lookup(plays, *[Lookup(table, key) for table, key in vectors]).select(
-        *plays.columns,
-        dot("member_component", "song_component", by_song.sigma).alias("song_embeddings_dot"),
-        dot("member_artist_component", "artist_component", by_artist.sigma).alias("artist_embeddings_dot"),
+    return materialize(
+        lookup(cells, *[Lookup(table, key) for table, key in vectors]).select(
+            USER,
+            SONG,
+            dot("member_component", "song_component", by_song.sigma).alias("song_embeddings_dot"),
+            dot("member_artist_component", "artist_component", by_artist.sigma).alias("artist_embeddings_dot"),
+        )
     )
 
 
 def _members(members: DataFrame, profiles: DataFrame, by_song: _Taste, by_artist: _Taste) -> DataFrame:
     members = members.withColumns({"msno_rec_cnt": log_scale("n_plays"), "bd": null_outliers("bd")})
     members = members.drop("n_plays", "n_train").join(profiles, USER)
-    members = members.join(by_song.users, USER).join(by_artist.users, USER)
+    members = members.join(by_song.users, USER, "left").join(by_artist.users, USER, "left")
     return _spread(members, {"member_component": SONG_RANK, "member_artist_component": ARTIST_RANK})
 
 
 def _songs(songs: DataFrame, recordings: DataFrame, by_song: _Taste, by_artist: _Taste) -> DataFrame:
     counted = add_popularity(songs.withColumn("song_id_missing", missing_flag("song_length")))
     counted = enrich(counted, {ARTIST: by_artist.items}, source=songs)
-    counted = counted.join(recordings, SONG).join(by_song.items, SONG)
+    counted = counted.join(recordings, SONG).join(by_song.items, SONG, "left")
     return _spread(counted, {"song_component": SONG_RANK, "artist_component": ARTIST_RANK}).drop("n_plays")
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from encore.columns import ARTIST, CREDITS, GENRE_SLOTS, LABEL, SEQ, SONG, SOURCES, USER
 from encore.functions.cleaning import missing_flag
-from encore.operators.cleaning import fill_mean, fill_min, fill_new_code
+from encore.models.fitted import Fitted
+from encore.operators.cleaning import fill_mean, fill_min, fill_new_code, unused_code
 from encore.operators.log import split_log, stack_log
 from encore.plans.preprocessing.counts import ARTIST_RANK
 from encore.plans.preprocessing.sequence import SEQUENCE
@@ -50,9 +51,10 @@ def members_for_networks(members: DataFrame) -> DataFrame:
     return fill_min(fill_mean(members, ["bd"], default=None), "msno_timestamp_std")
 
 
-def songs_for_trees(songs: DataFrame) -> DataFrame:
+def songs_for_trees(songs: DataFrame, fitted: Fitted) -> DataFrame:
     """Give uncatalogued songs the first code of each category, but an artist code of their own."""
-    return fill_new_code(songs.fillna(0, list(SONG_CATEGORIES)), ARTIST)
+    no_artist = fitted.value("artist_fill", lambda: unused_code(songs, ARTIST))
+    return fill_new_code(songs.fillna(0, list(SONG_CATEGORIES)), ARTIST, no_artist)
 
 
 def songs_for_networks(songs: DataFrame) -> DataFrame:
@@ -79,7 +81,7 @@ def _recipes(folders: StageFolders) -> Recipes:
         "test": lambda: split_log(folders.read(SEQUENCE, "plays"))[1],
         "members_trees": lambda: folders.read(TEMPORAL, "members"),
         "members_networks": lambda: members_for_networks(folders.read(TEMPORAL, "members")),
-        "songs_trees": lambda: songs_for_trees(folders.read(TEMPORAL, "songs")),
+        "songs_trees": lambda: songs_for_trees(folders.read(TEMPORAL, "songs"), folders.fitted),
         "songs_networks": lambda: songs_for_networks(folders.read(TEMPORAL, "songs")),
     }
 

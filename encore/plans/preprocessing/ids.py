@@ -82,7 +82,8 @@ def _recipes(folders: StageFolders) -> Recipes:
     raw = folders.raw
     raw.require(*RAW_TABLES)
     plays = fill_text(raw.plays, SOURCES, NAN_TEXT)
-    dictionary = Dictionary.fit(plays.select(*SOURCES).distinct(), *member_values(raw), *song_values(raw))
+    values = plays.select(*SOURCES).distinct(), *member_values(raw), *song_values(raw)
+    dictionary = folders.fitted.dictionary("codes", *values)
     extra = raw["song_extra_info"].selectExpr(SONG, f"{SONG} AS song_code", "isrc")
     return {
         "plays": lambda: select_as(event_index(dictionary.encode(plays, [*SOURCES, USER, SONG])), PLAY_LAYOUT),

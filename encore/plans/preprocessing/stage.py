@@ -5,8 +5,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from encore.models.fitted import Fitted
 from encore.sources.parquet import write_parquet, write_plays
-from encore.sources.tables import Tables
+from encore.sources.tables import RAW_TABLES, Tables
 from encore.workspace import exists, output_folder, scratch_path
 
 # How to make each table of a stage. Only those that are wanted and not yet stored are called.
@@ -39,16 +40,27 @@ class Stage:
 class StageFolders:
     """The three folders of a run: raw inputs, the stages' tables, and the final tables.
 
-    Scratch and output default to new folders. Name them to resume a run or to run it in parts.
+    Scratch and output default to new folders. Name them to resume a run or to run it in parts; a named
+    folder that holds the work of other inputs is refused. The codes, factors and fill values that the
+    stages learn go to ``fitted``, by default the folder of that name in a named scratch folder.
     """
 
     def __init__(
-        self, spark: SparkSession, data_dir: str, scratch_dir: str | None = None, output_dir: str | None = None
+        self,
+        spark: SparkSession,
+        raw: str | Tables,
+        scratch_dir: str | None = None,
+        output_dir: str | None = None,
+        fitted: Fitted | None = None,
     ):
         self.spark = spark
-        self.raw = Tables(spark, data_dir)
-        self.scratch_dir = output_folder(spark, data_dir, scratch_dir) if scratch_dir else scratch_path(spark)
-        self.output_dir = output_folder(spark, data_dir, output_dir)
+        self.raw = raw if isinstance(raw, Tables) else Tables(spark, raw)
+        self.scratch_dir = output_folder(spark, self.raw.folder, scratch_dir) if scratch_dir else scratch_path(spark)
+        self.output_dir = output_folder(spark, self.raw.folder, output_dir)
+        self.fitted = fitted or Fitted(spark, scratch_dir and f"{self.scratch_dir}/fitted")
+        for named in filter(None, (scratch_dir, output_dir)):
+            self.raw.require(*RAW_TABLES)
+            self.raw.claim(named)
 
     def path(self, stage: Stage, table: str) -> str:
         """Where a stage's table is stored."""

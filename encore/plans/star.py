@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.columns import SONG, USER
+from encore.models.fitted import Fitted
 from encore.operators.cleaning import fill_text
 from encore.operators.encoding import Dictionary
 from encore.operators.joins import enrich
@@ -44,9 +45,10 @@ class Star:
         tables = (self.plays, self.users, self.songs)
         return Star(*[fill_text(table, _attributes(table, columns), missing) for table in tables])
 
-    def fit_dictionary(self, columns: Sequence[str]) -> Dictionary:
+    def fit_dictionary(self, columns: Sequence[str], fitted: Fitted | None = None) -> Dictionary:
         """Codes for the two keys and for the values that these columns take in any play."""
-        return Dictionary.fit(
+        return (fitted or Fitted(self.plays.sparkSession)).dictionary(
+            "codes",
             self.plays.select(*_attributes(self.plays, columns)).distinct(),
             self.users.select(USER, *_attributes(self.users, columns)),
             self.songs.select(SONG, *_attributes(self.songs, columns)),

@@ -1,7 +1,8 @@
 """Training, tuning and scoring jobs.
 
-By default a job makes a short trial run, with few rounds, stages or trials. Pass ``None`` for such
-a budget to use the model's full one, or any number in between.
+Every job runs its model's full budget of rounds, stages or trials unless it is given a lower one.
+A boosting job that was stopped goes on from its last batch of trees when started again with the
+same output folder.
 
 Features are computed over labelled and unlabelled plays together, some look ahead in the log, and
 holdouts are random. Held-out scores are therefore more optimistic than a test on later plays.

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from encore.columns import LABEL, PLAY_KEY
 from encore.sources.csv import write_predictions
 from encore.sources.parquet import write_parquet
+from encore.sources.tables import Tables
 from encore.workspace import output_folder, require_new
 
 SCORED_PLAY = (*PLAY_KEY, LABEL, "is_val")
@@ -15,6 +16,8 @@ def training_folder(spark: SparkSession, data_dir: str, output_dir: str | None)
     folder = output_folder(spark, data_dir, output_dir)
     for name in ("model", "scores"):
         require_new(spark, f"{folder}/{name}")
+    if output_dir:
+        Tables(spark, data_dir).claim(folder)
     return folder
 
 
