@@ -3,8 +3,12 @@
 Every stage takes a session, the documents that the stage before kept, and the corpus folder, which
 holds ``documents``, ``labels`` and ``benchmark``. All but the last return the columns they were given.
 A null text counts as empty, and an empty table stays empty.
+
+Usage: python corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +19,7 @@ from encore.llm.queries import training_labels
 from encore.llm.simhash import drop_near_duplicates
 from encore.llm.substring_dedup import drop_repeated_passages
 from encore.llm.toxicity import ToxicityModel
+from encore.session import get_session
 from encore.workspace import output_folder, publishing, releasing_shuffles, scratch_scope
 
 
@@ -66,3 +71,9 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
             stage(spark, docs, sf_dir).write.parquet(draft)
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    if len(sys.argv) != 3:
+        raise SystemExit(__doc__)
+    run(get_session(), *sys.argv[1:])
