@@ -118,10 +118,9 @@ def _regroup(span: int, parcels: pa.Table) -> pa.Table:
 
 def _parcels(shard: np.ndarray, records: np.ndarray, span: int) -> pa.RecordBatch:
     """One parcel per ``span`` shards, addressed to one of them that its content picks."""
-    route = shard // span
-    order = stable_order(route)
+    routed = np.vstack([shard, records]).take(stable_order(shard // span), axis=1)
     addresses, payloads = [], []
-    for rows in np.split(order, np.flatnonzero(np.diff(route[order])) + 1) if len(order) else ():
-        payloads.append(pack(np.vstack([shard[rows], records.take(rows, axis=1)])))
-        addresses.append(int(route[rows[0]]) * span + xxhash.xxh3_64_intdigest(payloads[-1]) % span)
+    for part in np.hsplit(routed, np.flatnonzero(np.diff(routed[0] // span)) + 1) if len(shard) else ():
+        payloads.append(pack(part))
+        addresses.append(int(part[0, 0]) // span * span + xxhash.xxh3_64_intdigest(payloads[-1]) % span)
     return pa.record_batch({"address": pa.array(addresses, pa.int32()), "payload": pa.array(payloads, pa.binary())})

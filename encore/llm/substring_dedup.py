@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from encore.llm.corpus import identified, stored, text_bytes, unused_name, with_fields
 from encore.llm.parcels import PARCEL, Shards, received
-from encore.llm.spans import SPAN, flat_spans, join_neighbours, merge_spans
+from encore.llm.spans import SPAN, flat_spans, join_neighbours, merge_spans, with_spans
 from encore.llm.texts import MEGABYTE, Texts, bounds_of, in_portions, members, per_group, scramble, text_function
 
 WINDOW_WORDS = 50
@@ -64,7 +64,7 @@ def rolling_hashes(values: np.ndarray, starts: np.ndarray, window: int) -> np.nd
 
 
 def _with_cut(docs: DataFrame, window: int, name: str) -> DataFrame:
-    marked = docs.join(repeated_passages(docs, window).withColumnRenamed("spans", name), "doc_id", "left")
+    marked = with_spans(docs, repeated_passages(docs, window), name)
     # Declared nondeterministic so that a later filter on the counts does not make Spark cut twice.
     cut = text_function(_cut, "text string, n_words long, n_removed long").asNondeterministic()
     return marked.withColumn(name, cut(marked["text"].cast("string"), name))
