@@ -27,9 +27,9 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def id_and_text(docs: DataFrame) -> DataFrame:
-    """Only ``doc_id`` and ``text``, so that no other column can clash with an operator's own."""
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
+def id_and_text(docs: DataFrame, *further: Column) -> DataFrame:
+    """Only ``doc_id``, ``text`` and the ``further`` columns, so that no other column can clash with an operator's own."""
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"), *further)
 
 
 def identified(docs: DataFrame) -> DataFrame:

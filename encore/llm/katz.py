@@ -11,12 +11,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from encore.llm.corpus import id_and_text, stored
-from encore.llm.parcels import PARCEL, Shards, pack
+from encore.llm.parcels import PARCEL, Shards, distinct_records, pack
 from encore.llm.sharded_tables import Pieces, ShardedTable, field, partial_sums
-from encore.llm.texts import MEGABYTE, Texts, group_sums, in_portions
+from encore.llm.texts import MEGABYTE, Texts, bounds_of, group_sums, in_portions, portions
 from encore.operators.ordering import PART, position, with_places
 
 ORDER = 2
@@ -29,7 +30,10 @@ UNIT = 1 << 16
 # A word that the vocabulary lacks has the id 0. The boundary ends every text and is its first context.
 _BOUNDARY, _FIRST_WORD = 1, 2
 
-_BLOCK = "doc_ids array<long>, lengths binary, tokens binary"
+# Texts are split into words in parts small enough for the processor's cache.
+_CACHED_BYTES = MEGABYTE // 4
+
+_BLOCK = "doc_ids array<long>, sizes binary, tokens binary"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -84,19 +88,9 @@ class KatzModel:
         Tokens are the words between ASCII white space, with A-Z lower-cased, and one end per text.
         A model of no rows gives every text the probability 1.
         """
-        words = _word_blocks(docs, block_bytes)
-        shards = words.shards
-        parcels = words.map(lambda block: partial_sums(shards, *np.split(field(block, "words"), 2)), PARCEL)
-        vocabulary = ShardedTable.of_sums(parcels, shards, 1, 1, partial(_number_words, shards.count))
-        blocks = _token_blocks(words, vocabulary)
-        counts = [
-            ShardedTable.of_sums(blocks.map(partial(_count_grams, shards, n), PARCEL), shards, n, 1)
-            for n in range(1, order + 1)
-        ]
+        model, blocks = _fit(docs, F.lit(True), order, block_bytes)
         blocks.storage.discard()
-        discounts = tuple(Discounts.of(_counts_of_counts(table)) for table in counts)
-        tables = [*map(_with_backoff, counts, counts[1:], discounts, discounts[1:]), counts[-1]]
-        return cls(vocabulary, tuple(tables), discounts)
+        return model
 
     @property
     def train_tokens(self) -> int:
@@ -109,32 +103,76 @@ class KatzModel:
         ``score`` is the text's log10 probability, and ``base_score`` that under add-one unigrams. A null
         or empty text is its end token alone. Ids may be null or repeated.
         """
-        blocks = _token_blocks(_word_blocks(docs, block_bytes), self.vocabulary)
-        lookups = [(table, partial(_grams, table.key_fields)) for table in self.tables]
-        scores = stored(blocks.map_with(lookups, partial(_score_block, self.discounts), _SCORES)).rows
-        blocks.storage.discard()
-        return scores
+        return _score(self, _token_blocks(_word_blocks(docs, F.lit(False), block_bytes), self.vocabulary))
+
+
+def score_corpus(docs: DataFrame, learn_from: Column, order: int = ORDER, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Fit a model on the rows where ``learn_from`` is true and score all rows, reading the texts only once.
+
+    Returns the columns of :meth:`KatzModel.score`, and ``train_tokens``.
+    """
+    model, blocks = _fit(docs, learn_from, order, block_bytes)
+    return _score(model, blocks).withColumn("train_tokens", F.lit(model.train_tokens).cast("long"))
+
+
+def _fit(docs: DataFrame, learn_from: Column, order: int, block_bytes: int) -> tuple[KatzModel, Pieces]:
+    words = _word_blocks(docs, learn_from, block_bytes)
+    shards = words.shards
 
+    def word_counts(block: pa.RecordBatch) -> pa.RecordBatch:
+        records = field(block, "words")
+        learned = records.compress(records[1] > 0, axis=1)
+        return shards.parcels(shards.of(learned[:1]), learned)
 
-def _word_blocks(docs: DataFrame, block_bytes: int) -> Pieces:
-    """Numbered blocks of whole documents, each with its distinct ``words`` and its tokens as places among them."""
+    vocabulary = ShardedTable.of_sums(words.map(word_counts, PARCEL), shards, 1, 1, partial(_number_words, shards.count))
+    blocks = _token_blocks(words, vocabulary)
+    counts = [
+        ShardedTable.of_sums(blocks.map(partial(_count_grams, shards, n), PARCEL), shards, n, 1)
+        for n in range(1, order + 1)
+    ]
+    discounts = tuple(Discounts.of(_counts_of_counts(table)) for table in counts)
+    tables = (*map(_with_backoff, counts, counts[1:], discounts, discounts[1:]), counts[-1])
+    return KatzModel(vocabulary, tables, discounts), blocks
+
+
+def _score(model: KatzModel, blocks: Pieces) -> DataFrame:
+    lookups = [(table, partial(_grams, table.key_fields)) for table in model.tables]
+    scores = stored(blocks.map_with(lookups, partial(_score_block, model.discounts), _SCORES)).rows
+    blocks.storage.discard()
+    return scores
+
+
+def _word_blocks(docs: DataFrame, learn_from: Column, block_bytes: int) -> Pieces:
+    """Numbered blocks of whole documents.
+
+    A block has its distinct ``words`` with their counts in the texts to learn from, its ``tokens`` as
+    places among those, and per text the ``sizes``: its number of words, and 1 if it is learned from.
+    """
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_portions(batches, block_bytes):
-            texts = Texts.of(pc.ascii_lower(batch["text"]))
-            words = texts.words()
-            coded = pa.array(texts.hashes(words.starts, words.ends).view(np.int64)).dictionary_encode()
-            tokens = coded.indices.to_numpy()
-            packed = words.counts[None], tokens[None], np.vstack([coded.dictionary.to_numpy(), np.bincount(tokens)])
-            columns = pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]), *([pack(part)] for part in packed)
-            yield pa.record_batch(list(columns), ["doc_ids", "lengths", "tokens", "words"])
-
-    storage = stored(with_places(id_and_text(docs).mapInArrow(tokenise, f"{_BLOCK}, words binary")), packed=True)
+            parts = [_word_hashes(batch["text"][rows]) for rows in portions(batch["text"], _CACHED_BYTES)]
+            hashes, lengths = map(np.concatenate, zip(*parts))
+            words, tokens = distinct_records(hashes[None])
+            learned = batch["learn"].to_numpy(zero_copy_only=False)
+            counts = np.bincount(tokens[learned.repeat(lengths)], minlength=words.size)
+            packed = [[pack(np.vstack(part))] for part in ([lengths, learned], [tokens], [words, counts])]
+            doc_ids = pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"])
+            yield pa.record_batch([doc_ids, *packed], ["doc_ids", "sizes", "tokens", "words"])
+
+    texts = id_and_text(docs, F.coalesce(learn_from, F.lit(False)).alias("learn"))
+    storage = stored(with_places(texts.mapInArrow(tokenise, f"{_BLOCK}, words binary")), packed=True)
     per_part = dict(storage.rows.groupBy(PART).count().collect())
     storage.rows = storage.rows.withColumn("address", position(per_part).cast("int"))
     return Pieces(storage, Shards.holding(sum(per_part.values()), 1))
 
 
+def _word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    texts = Texts.of(pc.ascii_lower(column))
+    words = texts.words()
+    return texts.hashes(words.starts, words.ends).view(np.int64), words.counts
+
+
 def _number_words(shards: int, counts: np.ndarray, shard: int) -> np.ndarray:
     """Replace counts by ids that no other shard uses. Frequent words get small ones, which pack well."""
     ranks = np.argsort(np.argsort(-counts[1], kind="stable"))
@@ -145,9 +183,8 @@ def _token_blocks(words: Pieces, vocabulary: ShardedTable) -> Pieces:
     """The blocks with token ids. Each text lies between two boundaries, and shares them with its neighbours."""
 
     def encode(block: pa.RecordBatch, ids: np.ndarray) -> pa.RecordBatch:
-        ends = np.cumsum(field(block, "lengths"))
-        tokens = np.insert(ids[0][field(block, "tokens")[0]], np.append(0, ends), _BOUNDARY)
-        return block.select(["address", "doc_ids", "lengths"]).append_column("tokens", [pack(tokens[None])])
+        tokens = np.insert(ids[0][field(block, "tokens")[0]], bounds_of(field(block, "sizes")[0]), _BOUNDARY)
+        return block.select(["address", "doc_ids", "sizes"]).append_column("tokens", [pack(tokens[None])])
 
     lookups = [(vocabulary, lambda block: field(block, "words")[:1])]
     blocks = Pieces(stored(words.map_with(lookups, encode, f"address int, {_BLOCK}"), packed=True), words.shards)
@@ -165,7 +202,8 @@ def _grams(order: int, block: pa.RecordBatch) -> np.ndarray:
 
 
 def _count_grams(shards: Shards, order: int, block: pa.RecordBatch) -> pa.RecordBatch:
-    grams = _grams(order, block)[:, 1:]
+    lengths, learned = field(block, "sizes")
+    grams = _grams(order, block).compress(np.append(False, (learned > 0).repeat(lengths + 1)), axis=1)
     return partial_sums(shards, grams, np.ones_like(grams[0]))
 
 
@@ -206,7 +244,8 @@ def _score_block(discounts: tuple[Discounts, ...], block: pa.RecordBatch, *value
     def context(length: int, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         if length:
             # Position 0 holds nothing but boundaries, which is the context of every first word.
-            total, reserved, covered = values[length - 1][1:, np.where(tokens[at - 1] == _BOUNDARY, 0, at - 1)]
+            before = np.where(tokens[at - 1] == _BOUNDARY, 0, at - 1)
+            total, reserved, covered = values[length - 1][1:].take(before, axis=1)
         else:
             total, reserved, covered = (np.full(len(at), value) for value in (unigrams.total, unigrams.reserved, 0))
         return (total + (reserved == 0)) * UNIT, np.where(reserved == 0, UNIT, reserved), covered
@@ -220,7 +259,7 @@ def _score_block(discounts: tuple[Discounts, ...], block: pa.RecordBatch, *value
             result[unseen] *= shorter_total / (shorter_total - covered[unseen]) * probability(length - 1, at[unseen])
         return result
 
-    lengths, counts = field(block, "lengths")[0] + 1, values[0][0, 1:]
+    lengths, counts = field(block, "sizes")[0] + 1, values[0][0, 1:]
     per_token = {
         "n_known": (counts > 0).astype(np.int64),
         "base_score": np.log10((counts + 1) / (unigrams.total + unigrams.distinct + 1)),

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, GroupedData
 
 from encore.llm.texts import per_group, scramble
 from encore.operators.skew import one_block_per_task
+from encore.session import task_count
 
 PARCEL = "address int, payload binary"
 
@@ -23,6 +24,9 @@ PARCEL = "address int, payload binary"
 # regrouped on the way, so that they stay large however large the corpus is.
 FAN_OUT = 4096
 
+# A task works through this many shards one after the other, since starting it costs as much as a shard.
+SHARDS_PER_TASK = 8
+
 
 def pack(records: np.ndarray) -> bytes:
     """Compress records. Bytes of equal weight are stored together, so small and sorted values cost little."""
@@ -40,14 +44,17 @@ def unpack(payload: bytes) -> np.ndarray:
 
 def distinct_records(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct records in ascending order, and for each given record its place among them."""
-    key = records[0]
-    for field in records[1:]:
-        key, field = _below_2_31(key), _below_2_31(field)
-        key = key << 31 | field
-    values, place = np.unique(key, return_inverse=True)
-    example = np.empty(len(values), np.int64)
-    example[place] = np.arange(len(place))
-    return records.take(example, axis=1), place
+    order, is_first = _sorted_runs(records)
+    place = np.empty(len(order), np.int64)
+    place[order] = np.cumsum(is_first, dtype=np.int32) - 1
+    return records.take(order[is_first], axis=1), place
+
+
+def sums_per_key(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The distinct keys in ascending order, each followed by the sums of its values."""
+    order, is_first = _sorted_runs(keys)
+    firsts = np.flatnonzero(is_first)
+    return np.vstack([keys.take(order[firsts], axis=1), *(np.add.reduceat(field[order], firsts) for field in values)])
 
 
 def stable_order(numbers: np.ndarray) -> np.ndarray:
@@ -55,9 +62,25 @@ def stable_order(numbers: np.ndarray) -> np.ndarray:
     return np.argsort(numbers.astype(np.min_scalar_type(numbers.max(initial=0))), kind="stable")
 
 
-def _below_2_31(values: np.ndarray) -> np.ndarray:
-    """Small numbers in the same order as ``values``: these themselves, or else their ranks."""
-    return np.unique(values, return_inverse=True)[1] if (values >> 31).any() else values
+def _sorted_runs(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the records, and in that order whether each differs from the one before."""
+    key, count = records[0], records.shape[1]
+    for field in records[1:]:
+        if _bits(key) + _bits(field) > 63:
+            key, field = (np.unique(values, return_inverse=True)[1] for values in (key, field))
+        key = key << _bits(field) | field
+    if _bits(key) + (shift := max(count, 1).bit_length()) <= 64:
+        # Sorting keys that carry their position is several times faster than sorting positions by key.
+        packed = np.sort((key << shift | np.arange(count)).view(np.uint64))
+        order, key = (packed & (1 << shift) - 1).view(np.int64), packed >> shift
+    else:
+        order = np.argsort(key)
+        key = key[order]
+    return order, np.append(True, key[1:] != key[:-1])[:count]
+
+
+def _bits(values: np.ndarray) -> int:
+    return int(values.view(np.uint64).max(initial=0)).bit_length()
 
 
 @dataclass(frozen=True)
@@ -91,7 +114,8 @@ class Shards:
 
     def grouped(self, df: DataFrame) -> GroupedData:
         """Group any rows by their ``address``, in the same partitions as the parcels."""
-        return one_block_per_task(df, "address", self.count).groupBy("address")
+        tasks = task_count(df.sparkSession, self.count, 1, SHARDS_PER_TASK)
+        return one_block_per_task(df, "address", tasks).groupBy("address")
 
     def _spans(self) -> list[int]:
         """How many neighbouring shards share a parcel in each successive shuffle."""
@@ -118,7 +142,9 @@ def _regroup(span: int, parcels: pa.Table) -> pa.Table:
 
 def _parcels(shard: np.ndarray, records: np.ndarray, span: int) -> pa.RecordBatch:
     """One parcel per ``span`` shards, addressed to one of them that its content picks."""
-    routed = np.vstack([shard, records]).take(stable_order(shard // span), axis=1)
+    order, routed = stable_order(shard // span), np.empty((1 + len(records), len(shard)), np.int64)
+    for source, target in zip([shard, *records], routed):
+        source.take(order, out=target, mode="clip")
     addresses, payloads = [], []
     for part in np.hsplit(routed, np.flatnonzero(np.diff(routed[0] // span)) + 1) if len(shard) else ():
         payloads.append(pack(part))

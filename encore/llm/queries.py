@@ -7,7 +7,7 @@ from encore.llm import quality, toxicity
 from encore.llm.bpe import BytePairTokenizer
 from encore.llm.corpus import id_and_text, read_table
 from encore.llm.decontamination import find_contamination
-from encore.llm.katz import KatzModel
+from encore.llm.katz import score_corpus
 from encore.llm.language_id import LanguageIdentifier
 from encore.llm.simhash import near_duplicate_groups
 from encore.llm.substring_dedup import remove_repeated_passages
@@ -26,11 +26,9 @@ def training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFram
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a Katz model of six sevenths of the corpus."""
-    docs, held_out = read_table(spark, data_dir, "documents"), is_held_out(7, 2)
-    model = KatzModel.fit(docs.where(~held_out))
-    train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
-    columns = held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
-    return model.score(docs).select("doc_id", *columns)
+    held_out = is_held_out(7, 2)
+    scores = score_corpus(read_table(spark, data_dir, "documents"), ~held_out).withColumn("held_out", held_out)
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

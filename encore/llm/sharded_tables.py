@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from encore.llm.corpus import stored
-from encore.llm.parcels import PARCEL, Shards, distinct_records, pack, received, stable_order, unpack
+from encore.llm.parcels import PARCEL, Shards, distinct_records, pack, received, stable_order, sums_per_key, unpack
 from encore.llm.texts import per_group
 from encore.workspace import ScratchTable
 
@@ -69,7 +69,8 @@ class ShardedTable(Pieces):
         """Add up parcels of :func:`partial_sums`. ``finish`` may rewrite a shard's sums, given its number."""
 
         def add_up(group: pa.Table) -> pa.Table:
-            address, sums = group["address"][:1], _sums(received(group, key_fields + value_fields), key_fields)
+            address = group["address"][:1]
+            sums = sums_per_key(*np.split(received(group, key_fields + value_fields), [key_fields]))
             return pa.table({"address": address, "records": [pack(finish(sums, address[0].as_py()) if finish else sums)]})
 
         rows = per_group(shards.deliver(parcels), add_up, "address int, records binary")
@@ -103,18 +104,10 @@ def field(piece: pa.RecordBatch | pa.Table, name: str) -> np.ndarray:
 
 def partial_sums(shards: Shards, keys: np.ndarray, *values: np.ndarray) -> pa.RecordBatch:
     """In a task: add up the values per key and pack the sums for :meth:`ShardedTable.of_sums`."""
-    sums = _sums(np.vstack([keys, *values]), len(keys))
+    sums = sums_per_key(keys, values)
     return shards.parcels(shards.of(sums[: len(keys)]), sums)
 
 
-def _sums(records: np.ndarray, key_fields: int) -> np.ndarray:
-    keys, place = distinct_records(records[:key_fields])
-    sums = np.zeros((len(records) - key_fields, keys.shape[1]), np.int64)
-    for total, values in zip(sums, records[key_fields:]):
-        np.add.at(total, place, values)
-    return np.vstack([keys, sums])
-
-
 def _read_answers(
     shards: Shards, value_fields: int, keys_of: KeysOf, number: int, piece: pa.RecordBatch, parcels: pa.Table
 ) -> np.ndarray:

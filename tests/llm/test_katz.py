@@ -5,8 +5,9 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from encore.llm.katz import UNIT, Discounts, KatzModel
+from encore.llm.katz import UNIT, Discounts, KatzModel, score_corpus
 from tests.llm.documents import by_id, frame, numbered, odd_texts
 
 START, END, UNKNOWN = "start", "end", "unknown"
@@ -71,6 +72,15 @@ def test_scores_match_a_plain_model(spark, order):
         assert result[doc_id] == (len(counts), sum(map(bool, counts)), pytest.approx(base), pytest.approx(score, rel=1e-4))
 
 
+def test_held_out_rows_are_scored_but_not_learned(spark):
+    rows = numbered(skewed_texts(2, 120) + odd_texts()[:12])
+    plain = PlainKatz([text for doc_id, text in rows if doc_id % 3], 2)
+    result = by_id(score_corpus(frame(spark, rows, 2), F.col("doc_id") % 3 > 0), "train_tokens", "score")
+    for doc_id, text in rows:
+        score = sum(math.log10(plain.probability(*event)) for event in plain.events(text))
+        assert result[doc_id] == (plain.followers[()].total(), pytest.approx(score, rel=1e-4))
+
+
 def test_discounts_reserve_the_count_of_singletons():
     grams = {1: 1000, 2: 300, 3: 150, 4: 90, 5: 60, 6: 40}
     assert Discounts.of([(count, n, count * n) for count, n in grams.items()]).reserved / UNIT == pytest.approx(1000, 1e-4)
