@@ -3,13 +3,15 @@
 import pickle
 import string
 import uuid
+from collections.abc import Callable
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.workspace import ScratchTable, releasing_shuffles
+from encore.workspace import ScratchTable, releasing_shuffles, scratch_scope
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -28,7 +30,7 @@ def lower_ascii(text: Column) -> Column:
 
 
 def id_and_text(docs: DataFrame, *further: Column) -> DataFrame:
-    """Only ``doc_id``, ``text`` and the ``further`` columns, so that no other column can clash with an operator's own."""
+    """Only ``doc_id``, ``text`` and the ``further`` columns, so that no other can clash with an operator's own."""
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"), *further)
 
 
@@ -51,7 +53,8 @@ def with_fields(docs: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of ``struct`` as columns, replacing those of the same name."""
     name = unused_name()
     extended = docs.withColumn(name, struct)
-    return extended.withColumns({field: F.col(name)[field] for field in extended.schema[name].dataType.names}).drop(name)
+    fields = {field: F.col(name)[field] for field in extended.schema[name].dataType.names}
+    return extended.withColumns(fields).drop(name)
 
 
 def stored(df: DataFrame, packed: bool = False) -> ScratchTable:
@@ -60,6 +63,13 @@ def stored(df: DataFrame, packed: bool = False) -> ScratchTable:
         return ScratchTable(df, packed, compression="zstd")
 
 
+def stored_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``build`` returns, and remove the scratch tables that it made on the way."""
+    outside = copy_context()
+    with scratch_scope(spark):
+        return outside.run(stored, build()).rows
+
+
 def broadcast(spark: SparkSession, value: Any) -> Broadcast:
     """Broadcast an object together with its class, so that executors need no copy of this package."""
     return spark.sparkContext.broadcast(_WithCode(value))

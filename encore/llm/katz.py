@@ -124,7 +124,8 @@ def _fit(docs: DataFrame, learn_from: Column, order: int, block_bytes: int) -> t
         learned = records.compress(records[1] > 0, axis=1)
         return shards.parcels(shards.of(learned[:1]), learned)
 
-    vocabulary = ShardedTable.of_sums(words.map(word_counts, PARCEL), shards, 1, 1, partial(_number_words, shards.count))
+    numbered = partial(_number_words, shards.count)
+    vocabulary = ShardedTable.of_sums(words.map(word_counts, PARCEL), shards, 1, 1, finish=numbered)
     blocks = _token_blocks(words, vocabulary)
     counts = [
         ShardedTable.of_sums(blocks.map(partial(_count_grams, shards, n), PARCEL), shards, n, 1)
@@ -212,7 +213,8 @@ def _counts_of_counts(table: ShardedTable) -> list[tuple[int, int, int]]:
 
     def tally(shard: pa.RecordBatch) -> pa.RecordBatch:
         counts, grams = np.unique(field(shard, "records")[-1], return_counts=True)
-        return pa.record_batch([np.minimum(counts, MOST_DISCOUNTED + 2), grams, counts * grams], ["count", "grams", "total"])
+        entry = np.minimum(counts, MOST_DISCOUNTED + 2)
+        return pa.record_batch({"count": entry, "grams": grams, "total": counts * grams})
 
     return table.map(tally, "count long, grams long, total long").groupBy("count").sum("grams", "total").collect()
 

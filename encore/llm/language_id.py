@@ -40,7 +40,7 @@ class LanguageIdentifier:
     def fit(
         cls, docs: DataFrame, labels: DataFrame, bound: SampleBound = SAMPLE, ranks_path: str | None = None
     ) -> "LanguageIdentifier":
-        """Learn piece probabilities by expectation maximisation from the documents in ``labels`` (``doc_id``, ``label``).
+        """Learn piece probabilities by expectation maximisation; ``labels`` holds ``doc_id`` and ``label``.
 
         ``bound`` limits the sample per language. The vocabulary is that of a byte-level rank file and is
         not changed, so what is collected and broadcast is one number per piece and language.

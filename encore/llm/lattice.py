@@ -53,7 +53,8 @@ class Lattice:
         backward = self._sweep(self._end, self._start, self._height, log_probabilities)
         word = self._word[self._start]
         paths = forward[self._start] + log_probabilities[self._piece] + backward[self._end]
-        return np.bincount(self._piece, np.exp(paths - forward[self._last][word]) * weights[word], len(log_probabilities))
+        uses = np.exp(paths - forward[self._last][word]) * weights[word]
+        return np.bincount(self._piece, uses, len(log_probabilities))
 
     def _sweep(self, source: np.ndarray, target: np.ndarray, depth: np.ndarray, scores: np.ndarray) -> np.ndarray:
         """The forward algorithm, on all words at once: each step takes the edges of one length and depth."""

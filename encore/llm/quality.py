@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from string import ascii_uppercase, digits, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +25,10 @@ _POWER_STEPS = 3
 # Cosines closer than this count as tied.
 _TIE = 1e-9
 
-# By byte value: lower case or beyond ASCII, upper case, digit, full stop or comma, any other sign.
-_BYTE_CLASS = np.array(
-    [
-        0 if sign.islower() or sign > "\x7f" else 1 if sign.isupper() else 2 if sign.isdigit() else 3 if sign in ".," else 4
-        for sign in map(chr, range(256))
-    ]
+# By byte value: 1 for upper case, 2 for a digit, 3 for a sign, 4 for a full stop or comma, else 0.
+_BYTE_CLASS = np.select(
+    [np.isin(np.arange(256), list(signs.encode())) for signs in (".,", punctuation, digits, ascii_uppercase)],
+    [4, 3, 2, 1],
 )
 
 # A word's shape: the classes of its first and its last byte, its rough length, and whether it repeats the last word.

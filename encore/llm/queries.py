@@ -21,7 +21,8 @@ def is_held_out(folds: int, fold: int) -> Column:
 
 def training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
     """One column of the ``labels`` table as ``label``, without the fifth that is held out for evaluation."""
-    return read_table(spark, data_dir, "labels").where(~is_held_out(5, 0)).select("doc_id", F.col(column).alias("label"))
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out(5, 0))
+    return labels.select("doc_id", F.col(column).alias("label"))
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

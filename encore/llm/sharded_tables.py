@@ -71,7 +71,8 @@ class ShardedTable(Pieces):
         def add_up(group: pa.Table) -> pa.Table:
             address = group["address"][:1]
             sums = sums_per_key(*np.split(received(group, key_fields + value_fields), [key_fields]))
-            return pa.table({"address": address, "records": [pack(finish(sums, address[0].as_py()) if finish else sums)]})
+            records = finish(sums, address[0].as_py()) if finish else sums
+            return pa.table({"address": address, "records": [pack(records)]})
 
         rows = per_group(shards.deliver(parcels), add_up, "address int, records binary")
         return cls(stored(rows, packed=True), shards, key_fields, value_fields)

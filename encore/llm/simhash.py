@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.llm.components import LINK, Forest, connected_components
-from encore.llm.corpus import identified, stored, unused_name, whole_text, with_fields
+from encore.llm.corpus import identified, stored, stored_result, unused_name, whole_text, with_fields
 from encore.llm.gray_index import GrayIndex
 from encore.llm.texts import MEGABYTE, Texts, bounds_of, group_sums, members, per_group, text_function
 from encore.operators.joins import Lookup, lookup
@@ -24,6 +24,8 @@ BITS = 64
 # The fingerprints that one index should hold. A cell with four times as many is divided again.
 INDEX_SIZE = 16_384
 
+_SHINGLES_PER_STEP = 1 << 16
+
 
 def with_simhash(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Add ``fingerprint``: the bits that are set in over half of the XXH64 hashes of a text's shingles.
@@ -66,11 +68,14 @@ def group_fingerprints(fingerprints: DataFrame, max_distance: int, index_size: i
 
     Equal fingerprints are indexed once, and each index returns a spanning forest instead of its pairs.
     """
-    nodes = stored(fingerprints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))).rows
-    cells = _index_cells(nodes, max_distance, index_size)
-    parents = connected_components(per_group(cells.groupBy("cell"), partial(_link_cell, max_distance), LINK))
-    groups = nodes.join(parents, "node", "left").select("fingerprint", F.coalesce("parent", "node").alias("component_id"))
-    grouped = lookup(fingerprints, Lookup(stored(groups).rows, "fingerprint"))
+
+    def groups() -> DataFrame:
+        nodes = stored(fingerprints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))).rows
+        cells = _index_cells(nodes, max_distance, index_size).groupBy("cell")
+        parents = connected_components(per_group(cells, partial(_link_cell, max_distance), LINK))
+        return nodes.join(parents, "node", "left").selectExpr("fingerprint", "coalesce(parent, node) AS component_id")
+
+    grouped = lookup(fingerprints, Lookup(stored_result(fingerprints.sparkSession, groups), "fingerprint"))
     return grouped.select("doc_id", "fingerprint", "component_id")
 
 
@@ -102,7 +107,8 @@ def _deal(cells: DataFrame, width: int, blocks: int) -> DataFrame:
     for start in range(0, width * blocks, width):
         from_block = F.shiftrightunsigned(unused, start)
         way = F.pmod(F.xxhash64(from_block.bitwiseAND((1 << width) - 1)), "ways")
-        rest = F.shiftleft(F.shiftrightunsigned(from_block, width), start).bitwiseOR(unused.bitwiseAND((1 << start) - 1))
+        above, below = F.shiftrightunsigned(from_block, width), unused.bitwiseAND((1 << start) - 1)
+        rest = F.shiftleft(above, start).bitwiseOR(below)
         copies.append(F.struct(F.xxhash64("cell", F.lit(start), way).alias("cell"), rest.alias("unused")))
     return cells.select("node", "fingerprint", F.inline(F.array(*copies)))
 
@@ -123,7 +129,9 @@ def _fingerprints(shingle_words: int, column: pa.Array) -> dict:
     first = bounds_of(words.counts)[row] + place
     spaced = texts.spaced(words)
     starts, ends = spaced.bounds[first] + 1, spaced.bounds[first + np.minimum(words.counts, shingle_words)[row]]
-    data, digest = spaced.data.tobytes(), xxhash.xxh64_intdigest
-    hashes = np.array([digest(data[start:end], HASH_SEED) for start, end in zip(starts.tolist(), ends.tolist())], "<u8")
-    votes = group_sums(np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS), shingles, np.int32)
+    data, digest, votes = spaced.data.tobytes(), xxhash.xxh64_intdigest, np.zeros((len(column), BITS), np.int32)
+    for step in np.array_split(np.stack([row, starts, ends]), len(row) // _SHINGLES_PER_STEP + 1, axis=1):
+        hashes = np.array([digest(data[start:end], HASH_SEED) for start, end in zip(*step[1:].tolist())], "<u8")
+        bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS)
+        votes += group_sums(bits, np.bincount(step[0], minlength=len(column)), np.int32)
     return {"fingerprint": np.packbits(votes > shingles[:, None] // 2).view("<i8")}

@@ -70,7 +70,9 @@ def _with_cut(docs: DataFrame, window: int, name: str) -> DataFrame:
     return marked.withColumn(name, cut(marked["text"].cast("string"), name))
 
 
-def _send_windows(shards: Shards, window: int, size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _send_windows(
+    shards: Shards, window: int, size: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Records of (hash, doc_id, start, end). The end is 0 unless the range is already known to repeat."""
     for batch in in_portions(batches, size):
         texts = Texts.of(batch["text"])

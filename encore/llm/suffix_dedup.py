@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.corpus import identified, stored, unused_name, with_fields
+from encore.llm.corpus import identified, stored, stored_result, unused_name, with_fields
 from encore.llm.parcels import Shards
 from encore.llm.spans import SPAN, flat_spans, join_neighbours, merge_spans, with_spans
 from encore.llm.string_merge import front_decode, front_encode, merge_runs, neighbour_prefixes
@@ -37,7 +37,9 @@ _MULTIPLIER = 0xD1342543DE82EF95
 # A row without a core is a range that is already known to repeat.
 _ANCHOR = "doc_id long, offset long, start long, end long, anchor long, core long"
 _SEGMENT = "doc_id long, offset long, text binary, anchor long, core long, crowded boolean"
-_RUN = "address int, shared array<long>, tails array<binary>, leads array<binary>, docs array<long>, anchors array<long>"
+_RUN = """
+    address int, shared array<long>, tails array<binary>, leads array<binary>, docs array<long>, anchors array<long>
+"""
 
 
 def remove_repeated_bytes(docs: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
@@ -63,6 +65,11 @@ def repeated_byte_spans(
     their spans, and rows without an id take no part.
     """
     pieces = identified(docs).select("doc_id", F.lit(0).cast("long").alias("offset"), F.col("text").cast("binary"))
+    return stored_result(docs.sparkSession, lambda: merge_spans(_repeated_ranges(pieces, length, bytes_per_bucket)))
+
+
+def _repeated_ranges(pieces: DataFrame, length: int, bytes_per_bucket: int) -> DataFrame:
+    """Ranges that cover all repeats in the ``pieces``: texts, or parts of them that begin at ``offset``."""
     # The eight bytes that are hashed at an anchor must lie inside the window.
     width, found = max(1, min(_WIDEST, 2 * length // 3, length - 7)), []
     while True:
@@ -75,7 +82,7 @@ def repeated_byte_spans(
         found.append(per_group(buckets.grouped(runs), partial(_merge_bucket, length, width), SPAN))
         found.append(anchors.where("core IS NULL").select("doc_id", "start", "end"))
         if True not in sizes:
-            return stored(merge_spans(reduce(DataFrame.union, found))).rows
+            return reduce(DataFrame.union, found)
         pieces, width = segments.where("crowded").select("doc_id", "offset", "text"), max(1, width // _NARROWING)
 
 
@@ -205,5 +212,9 @@ def _cut(column: pa.Array, spans: pa.Array) -> dict:
     texts = Texts.of(column)
     row, start, end = flat_spans(spans, texts.sizes)
     kept = texts.without(texts.bounds[row] + start, texts.bounds[row] + end)
-    counts = {"n_bytes": texts.sizes, "n_removed": texts.sizes - kept.sizes, "n_spans": np.bincount(row, None, len(column))}
-    return {"kept": kept.to_arrow(), **counts}
+    return {
+        "kept": kept.to_arrow(),
+        "n_bytes": texts.sizes,
+        "n_removed": texts.sizes - kept.sizes,
+        "n_spans": np.bincount(row, minlength=len(column)),
+    }

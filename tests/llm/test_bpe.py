@@ -23,19 +23,20 @@ def library(ranks: dict[bytes, int], pattern: str) -> tiktoken.Encoding:
 def test_documents_match_the_library_and_decode_exactly(spark, small_dir):
     blanks = "".join(f"a{chr(code) * 2}b {chr(code)}" for code in (*range(256), *range(0x2000, 0x2070), 0x180E, 0x3000))
     rows = sample_rows(small_dir) + numbered([*odd_texts(), blanks], first=1000)
-    tokenizer, reference = BytePairTokenizer(spark), library(RANKS, SPLIT_PATTERN)
+    tokenizer, expected = BytePairTokenizer(spark), library(RANKS, SPLIT_PATTERN)
     result = by_id(tokenizer.decode(tokenizer.encode(frame(spark, rows))), "token_ids", "n_tokens", "decoded")
     for doc_id, text in rows:
-        ids = reference.encode_ordinary(text or "")
+        ids = expected.encode_ordinary(text or "")
         assert result[doc_id] == (ids, len(ids), text or "")
 
 
 def test_a_small_table_of_transitions_changes_no_id():
-    generator, transducer, reference = random.Random(0), Transducer(RANKS, most_transitions=50), library(RANKS, "(?s).+")
+    generator, transducer = random.Random(0), Transducer(RANKS, most_transitions=50)
+    expected = library(RANKS, "(?s).+")
     tokens = [token.decode(errors="ignore") for token in RANKS]
     for _ in range(500):
         text = "".join(generator.choice(tokens).strip() * generator.randint(1, 3) for _ in range(5))
-        assert np.frombuffer(transducer.encode(text.encode()), "<u4").tolist() == reference.encode_ordinary(text)
+        assert np.frombuffer(transducer.encode(text.encode()), "<u4").tolist() == expected.encode_ordinary(text)
 
 
 @settings(deadline=None, database=None, max_examples=200)

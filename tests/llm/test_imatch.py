@@ -53,7 +53,8 @@ def test_fingerprints_match_brute_force(spark, lexicon, broadcast_terms):
 
 def test_likeness_falls_with_the_size_of_an_edit(spark, lexicon):
     words = prose(0, 200, 1500).split()
-    variants = [" ".join(words), "Everywhere, unheard: " + "; ".join(words[::-1]), " ".join(words[3:]), " ".join(words[60:])]
+    reworded = "Everywhere, unheard: " + "; ".join(words[::-1])
+    variants = [" ".join(words), reworded, " ".join(words[3:]), " ".join(words[60:])]
     signed = lexicon.fingerprints(frame(spark, numbered([*variants, ROWS[1][1], None])))
     original = F.lit(signed.where("doc_id = 0").first().fingerprint)
     scores = [row[0] for row in signed.orderBy("doc_id").select(likeness(original, F.col("fingerprint"))).collect()]
@@ -62,5 +63,6 @@ def test_likeness_falls_with_the_size_of_an_edit(spark, lexicon):
 
 def test_empty_tables(spark, lexicon):
     assert lexicon.fingerprints(frame(spark, [])).collect() == []
-    signed = by_id(Lexicon.fit(frame(spark, [])).fingerprints(frame(spark, numbered(["a b", "B a", "c"]))), "fingerprint")
+    docs = frame(spark, numbered(["a b", "B a", "c"]))
+    signed = by_id(Lexicon.fit(frame(spark, [])).fingerprints(docs), "fingerprint")
     assert signed[0] == signed[1] != signed[2]

@@ -30,7 +30,8 @@ class PlainKatz:
         if count > 5:
             return count
         reliable = 6 * self.tally[length, 6] / self.tally[length, 1]
-        ratio = ((count + 1) * self.tally[length, count + 1] / self.tally[length, count] / count - reliable) / (1 - reliable)
+        estimate = (count + 1) * self.tally[length, count + 1] / self.tally[length, count]
+        ratio = (estimate / count - reliable) / (1 - reliable)
         return ratio * count if 0 < ratio < 1 else count - 0.5
 
     def probability(self, context: tuple, token) -> float:
@@ -69,7 +70,8 @@ def test_scores_match_a_plain_model(spark, order):
         counts = [unigrams[token] for _, token in plain.events(text)]
         base = sum(math.log10((count + 1) / (unigrams.total() + len(unigrams) + 1)) for count in counts)
         score = sum(math.log10(plain.probability(*event)) for event in plain.events(text))
-        assert result[doc_id] == (len(counts), sum(map(bool, counts)), pytest.approx(base), pytest.approx(score, rel=1e-4))
+        assert result[doc_id][:2] == (len(counts), sum(map(bool, counts)))
+        assert result[doc_id][2:] == (pytest.approx(base), pytest.approx(score, rel=1e-4))
 
 
 def test_held_out_rows_are_scored_but_not_learned(spark):
@@ -83,7 +85,8 @@ def test_held_out_rows_are_scored_but_not_learned(spark):
 
 def test_discounts_reserve_the_count_of_singletons():
     grams = {1: 1000, 2: 300, 3: 150, 4: 90, 5: 60, 6: 40}
-    assert Discounts.of([(count, n, count * n) for count, n in grams.items()]).reserved / UNIT == pytest.approx(1000, 1e-4)
+    discounts = Discounts.of([(count, n, count * n) for count, n in grams.items()])
+    assert discounts.reserved / UNIT == pytest.approx(1000, rel=1e-4)
 
 
 def test_missing_ids_repeated_rows_and_empty_tables(spark):

@@ -73,7 +73,8 @@ def test_documents_match_brute_force(spark, small_dir):
 @pytest.mark.parametrize("distance", [0, 3])
 def test_crowded_cells_are_divided_without_losing_links(spark, distance):
     fingerprints = dict(enumerate(clustered(600, 40)))
-    table = small_table(spark, [(i, signed(value)) for i, value in fingerprints.items()], "doc_id long, fingerprint long")
+    rows = [(doc_id, signed(value)) for doc_id, value in fingerprints.items()]
+    table = small_table(spark, rows, "doc_id long, fingerprint long")
     result = by_id(group_fingerprints(table, distance, index_size=25), "component_id")
     assert {doc_id: group for doc_id, (group,) in result.items()} == groups(fingerprints, distance)
 
@@ -83,7 +84,7 @@ def test_components_of_a_long_chain_and_a_large_star(spark):
     chain = random.Random(0).sample(range(60), 60)
     links = [(max(pair), min(pair)) for pair in zip(chain, chain[1:])] + [(900, leaf) for leaf in range(100, 900)]
     result = connected_components(small_table(spark, links, LINK)).collect()
-    assert sorted(map(tuple, result)) == [(node, 0) for node in range(1, 60)] + [(node, 100) for node in range(101, 901)]
+    assert sorted(result) == [(node, 0) for node in range(1, 60)] + [(node, 100) for node in range(101, 901)]
 
 
 def test_one_document_of_each_group_stays(spark):

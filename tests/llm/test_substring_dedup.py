@@ -17,7 +17,7 @@ def covered_words(rows: list[tuple], window: int) -> dict[int, set[int]]:
 
 
 def test_kept_words_match_brute_force(spark, small_dir):
-    shared = [f"{prose(seed, 30)} {prose(5, length)}\n{prose(seed + 50, 9)}" for seed, length in enumerate((70, 49, 50))]
+    shared = [f"{prose(i, 30)} {prose(5, length)}\n{prose(i + 50, 9)}" for i, length in enumerate((70, 49, 50))]
     rows = sample_rows(small_dir) + numbered(odd_texts() + shared, first=-(2**40))
     covered = covered_words(rows, 50)
     result = by_id(remove_repeated_passages(frame(spark, rows)), "text", "n_words", "n_removed", "spans")

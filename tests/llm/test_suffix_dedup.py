@@ -17,7 +17,7 @@ from tests.llm.documents import by_id, frame, numbered, odd_texts, prose, sample
 
 def spans_of(rows: list[tuple], length: int) -> dict[int, list[tuple[int, int]]]:
     texts = {doc_id: (text or "").encode() for doc_id, text in rows}
-    windows = {key: [hash(text[at : at + length]) for at in range(len(text) - length + 1)] for key, text in texts.items()}
+    windows = {key: [hash(text[i : i + length]) for i in range(len(text) - length + 1)] for key, text in texts.items()}
     counts, spans = Counter(window for hashes in windows.values() for window in hashes), {}
     for doc_id, text in texts.items():
         covered = np.zeros(len(text), int)
@@ -56,7 +56,9 @@ def test_loser_tree_compares_a_shared_prefix_once_per_run(monkeypatch):
 
 def test_kept_bytes_match_brute_force(spark, small_dir):
     at_the_limit = [
-        f"{prose(side * size, side)}{side}{prose(size, 99)[:size]}{side}" for size in (399, 400, 401) for side in (0, 71)
+        f"{prose(side * size, side)}{side}{prose(size, 99)[:size]}{side}"
+        for size in (399, 400, 401)
+        for side in (0, 71)
     ]
     halves = [prose(7, 200)[:300], prose(7, 200)[300:600], prose(7, 200)[:600]]
     rows = sample_rows(small_dir) + numbered([*odd_texts(), "q" * 400, "r" * 401, *halves, *at_the_limit], -(2**40))
