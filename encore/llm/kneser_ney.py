@@ -1,13 +1,14 @@
 """A pair of interpolated Kneser-Ney models, one per class, that back off to shared counts.
 
 All orders use continuation counts: after how many different tokens an n-gram was seen. Copied and
-repetitive texts therefore count once. A class keeps of a count only what exceeds its discount. What both
-classes give up forms the shared counts, on which both back off, so an expression that is rare, or
-about as common on either side, is equally likely under both models and says nothing about the class.
+repetitive texts therefore count once. A class keeps of a count only what exceeds its discount, and the
+rest backs off to its next lower order. What both classes give up at the lowest order forms the shared
+counts, in which both end. So an expression that is rare, or about as common on either side, has the
+same standing in both models and says nothing about the class.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -70,51 +71,57 @@ class _Entries:
         return self.values.take(np.where(self.hashes[place] == hashes, place, -1), axis=1)
 
 
+def _kept(counts: np.ndarray) -> np.ndarray:
+    """What each class, one per row, keeps of its counts."""
+    sizes = counts.sum(axis=1, keepdims=True) + 1
+    kept = counts - math.log(CHANCE) / np.log1p(-sizes[::-1] / sizes.sum())
+    kept -= CONTRAST * sizes / sizes[::-1] * counts[::-1]
+    return np.maximum(kept, 0, out=kept)
+
+
 class _Order:
-    """The n-grams of one order, from their ``counts`` in class 0 and in class 1."""
+    """Per class: the probability that each n-gram keeps, and the weight that each context leaves to the lower order."""
 
     def __init__(self, context: np.ndarray, gram: np.ndarray, counts: np.ndarray):
-        contexts, of_gram = np.unique(context, return_inverse=True)
+        kept = _kept(counts)
+        relevant = np.isin(context, context[kept.any(axis=0)])
+        contexts, of_gram = np.unique(context[relevant], return_inverse=True)
 
         def per_context(values: np.ndarray) -> np.ndarray:
             return np.stack([np.bincount(of_gram, row, len(contexts)) for row in values])
 
-        sizes = counts.sum(axis=1, keepdims=True) + 1
-        discounts = math.log(CHANCE) / np.log(sizes / sizes.sum()) + CONTRAST * sizes / sizes[::-1] * counts[::-1]
-        own = np.maximum(counts - discounts, 0)
-        shared = (counts - own).sum(axis=0, keepdims=True)
-        own /= np.maximum(per_context(counts), 1)[:, of_gram]
-        shared = (shared - SHARED_DISCOUNT * np.minimum(shared, 1)) / per_context(shared)[:, of_gram]
-        self._own, self._shared = (_Entries.of(gram, part, 0) for part in (own, shared))
-        self._own_rest, self._shared_rest = (_Entries.of(contexts, 1 - per_context(part), 1) for part in (own, shared))
-
-    def interpolate(self, context: np.ndarray, gram: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        distinct, place = np.unique(gram, return_inverse=True)
-        example = np.empty(len(distinct), np.int64)
-        example[place] = np.arange(len(place))
-        contexts, of_gram = np.unique(context[example], return_inverse=True)
-        backed_off = self._shared_rest[contexts].take(of_gram, axis=1) * lower.take(example, axis=1)
-        shared = self._shared[distinct] + backed_off
-        return (self._own[distinct] + self._own_rest[contexts].take(of_gram, axis=1) * shared).take(place, axis=1)
+        shares = kept[:, relevant] / np.maximum(per_context(counts[:, relevant]), 1)[:, of_gram]
+        self.shares = _Entries.of(gram[relevant], shares, 0)
+        self.backoff = _Entries.of(contexts, 1 - per_context(shares), 1)
 
 
 class ClassModels:
     """The two models, from one table per order of context, n-gram and its counts in class 0 and class 1."""
 
-    def __init__(self, counts: list[pa.Table]):
-        self._tokens = len(counts[0])
+    def __init__(self, tables: Iterable[pa.Table]):
         self._orders = []
-        for table in counts:
+        for table in tables:
             context, gram, *per_class = (column.to_numpy() for column in table.columns)
-            self._orders.append(_Order(context, gram, np.stack(per_class)))
+            counts = np.array(per_class, np.float32)
+            if not self._orders:
+                shared = (counts - _kept(counts)).sum(axis=0, keepdims=True, dtype=float)
+                shares = (shared - SHARED_DISCOUNT * np.minimum(shared, 1)) / max(shared.sum(), 1)
+                self._shared, self._uniform = _Entries.of(gram, shares, 0), (1 - shares.sum()) / (len(gram) + 1)
+            self._orders.append(_Order(context, gram, counts))
 
     def probabilities(self, tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Each token's probability in its context, one row per class. All unknown tokens count as one."""
-        result = np.full((2, len(tokens)), 1 / (self._tokens + 1))
+        distinct, place = np.unique(tokens, return_inverse=True)
+        result = (self._shared[distinct][0] + self._uniform)[place]
         for order, (context, gram) in zip(self._orders, grams(tokens, lengths)):
-            result = order.interpolate(context, gram, result)
+            result = order.shares[gram] + order.backoff[context] * result
         return result
 
+    def neutral_log_ratio(self) -> float:
+        """The log of class 1's over class 0's probability for a token that says nothing about the class."""
+        (first,), (second,) = self.probabilities(np.array([-1]), np.array([1]))
+        return math.log(second / first)
+
     def log_likelihoods(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's natural log-likelihood, one column per class, and its number of tokens."""
         tokens, lengths = token_hashes(column)

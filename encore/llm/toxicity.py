@@ -25,6 +25,7 @@ LENGTH_OFFSET = 20
 
 _NO_FOLD = FOLDS
 _NEWTON_STEPS = 50
+_RIDGE = 0.001
 
 
 @dataclass(frozen=True)
@@ -71,12 +72,15 @@ class ToxicityModel:
 
 
 def _margin(models: Broadcast) -> Column:
-    """The toxic less the ordinary log-likelihood per token, as a signed root so that extremes do not bend the curve."""
+    """The toxic less the ordinary log-likelihood per token, counted from what a text of unknown tokens has.
+
+    Its signed root is taken, since toxic texts spread far wider than ordinary ones.
+    """
 
     def kernel(column: pa.Array) -> dict:
         likelihoods, lengths = models.value.log_likelihoods(column)
-        per_token = (likelihoods[:, 1] - likelihoods[:, 0]) / (lengths + LENGTH_OFFSET)
-        return {"margin": np.sign(per_token) * np.sqrt(np.abs(per_token))}
+        excess = likelihoods[:, 1] - likelihoods[:, 0] - lengths * models.value.neutral_log_ratio()
+        return {"margin": np.sign(excess) * np.sqrt(np.abs(excess) / (lengths + LENGTH_OFFSET))}
 
     return text_function(kernel, "margin double")(whole_text())["margin"].alias("margin")
 
@@ -106,23 +110,23 @@ def _continuation_counts(sample: DataFrame, order: int) -> DataFrame:
 def _estimate(counts: DataFrame, order: int, left_out: int) -> ClassModels:
     ordinary, toxic = (F.col(f"count_{label}_without_{left_out}") for label in (0, 1))
     levels = (counts.where((F.col("level") == level) & (ordinary + toxic > 0)) for level in range(order))
-    return ClassModels([level.select("context", "gram", ordinary, toxic).toArrow() for level in levels])
+    return ClassModels(level.select("context", "gram", ordinary, toxic).toArrow() for level in levels)
 
 
 def _logistic_curve(margins: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept by Newton's method. Platt's softened targets keep them finite for separable classes."""
-    toxic = labels.sum()
-    if not toxic:
+    """Slope and intercept by Newton's method. A slight penalty keeps the slope finite for separable classes."""
+    if not labels.any():
         return 0.0, -np.inf
-    targets = np.where(labels, (toxic + 1) / (toxic + 2), 1 / (len(labels) - toxic + 2))
     inputs, curve = np.column_stack([margins, np.ones_like(margins)]), np.zeros(2)
+    penalty = np.diag([_RIDGE * weights.mean() * margins.var(), 0])
 
     def loss(candidate: np.ndarray) -> float:
-        return weights @ (np.logaddexp(0, inputs @ candidate) - targets * (inputs @ candidate))
+        logits = inputs @ candidate
+        return weights @ (np.logaddexp(0, logits) - labels * logits) + candidate @ penalty @ candidate / 2
 
     for _ in range(_NEWTON_STEPS):
         predicted = (1 + np.tanh(inputs @ curve / 2)) / 2
-        curvature = inputs.T @ (inputs * (weights * predicted * (1 - predicted))[:, None])
-        step = np.linalg.pinv(curvature) @ inputs.T @ (weights * (targets - predicted))
+        curvature = inputs.T @ (inputs * (weights * predicted * (1 - predicted))[:, None]) + penalty
+        step = np.linalg.pinv(curvature) @ (inputs.T @ (weights * (labels - predicted)) - penalty @ curve)
         curve = min((curve + step / 4**shortening for shortening in range(8)), key=loss)
     return float(curve[0]), float(curve[1])
