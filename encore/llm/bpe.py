@@ -101,8 +101,9 @@ class _Codec:
 
     def encode(self, texts: pa.Array) -> dict:
         strings = (text.decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist())
-        packed = [b"".join(map(self._ids.__getitem__, self._pattern.findall(text))) for text in strings]
-        ids = Texts.of(pa.array(packed))
+        # Left to itself, the pattern would release and retake the interpreter lock at every match.
+        pieces = (self._pattern.findall(text, concurrent=False) for text in strings)
+        ids = Texts.of(pa.array([b"".join(map(self._ids.__getitem__, own)) for own in pieces]))
         return {
             "token_ids": pa.ListArray.from_arrays(ids.bounds // ID_BYTES, ids.data.view("<i4")),
             "n_tokens": ids.sizes // ID_BYTES,
