@@ -1,5 +1,6 @@
 """The transducer gives the ids of the tiktoken library, and decoding gives the text back."""
 
+import hashlib
 import random
 
 import numpy as np
@@ -63,5 +64,7 @@ def test_odd_ids_repeated_rows_and_an_empty_table(spark):
     ids = spark.sql(f"VALUES (1, array({RANKS[b'a']}, -5, NULL, 999999)), (2, NULL) AS t(doc_id, token_ids)")
     assert by_id(tokenizer.decode(ids), "decoded") == {1: ("a���",), 2: ("",)}
     repeated = tokenizer.round_trip(frame(spark, [(1, "same"), (1, "same"), (None, "same")]))
-    assert [row.decoded for row in repeated.collect()] == ["same"] * 3
+    packed = np.array(library(RANKS, SPLIT_PATTERN).encode_ordinary("same"), "<u4").tobytes()
+    checksums = tuple(hashlib.sha256(data).hexdigest() for data in (packed, b"same"))
+    assert repeated.select("ids_sha256", "decoded_sha256").collect() == [checksums] * 3
     assert tokenizer.round_trip(frame(spark, [])).collect() == []
