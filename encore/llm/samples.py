@@ -2,11 +2,12 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.corpus import identified, stored
 from encore.operators.skew import one_block_per_task
+from encore.session import small_table
 
 MOST_LABELS = 1000
 SAMPLE_PARTITIONS = 8
@@ -40,12 +41,14 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> D
         raise ValueError(f"there are more than {MOST_LABELS} different labels")
     # The spare entry gives the map its type when nothing is labelled.
     population = F.create_map(*[F.lit(value) for row in populations or [(0, 0)] for value in row])[F.col("stratum")]
-    # Only the smallest hashes can be within the bound, so no more than those are ranked.
+    # Only the smallest hashes can be within the bound, so only twice the bound of keys and sizes is collected.
     likely = candidates.where((F.col("key") / 2.0**64 + 0.5) * population <= 2 * bound.rows + 100)
-    so_far = Window.partitionBy("stratum").orderBy("key", "label")
-    fits = (F.row_number().over(so_far) <= bound.rows) & (F.sum("bytes").over(so_far) <= bound.text_bytes)
-    weight = population / F.count("*").over(Window.partitionBy("stratum"))
-    chosen = likely.withColumn("fits", fits).where("fits").select("key", "label", weight.alias("weight"))
+    ranked = likely.withColumn("population", population).toArrow().to_pandas().sort_values(["key", "label"])
+    so_far = ranked.groupby("stratum")
+    fitting = ranked[(so_far.cumcount() < bound.rows) & (so_far["bytes"].cumsum() <= bound.text_bytes)]
+    weight = fitting.population / fitting.groupby("stratum").key.transform("size")
+    layout = f"key long, label {dict(labels.dtypes)['label']}, weight double"
+    chosen = small_table(docs.sparkSession, list(zip(fitting.key, fitting.label, weight)), layout)
 
     sample = texts.join(F.broadcast(chosen), "key").select("key", "text", "label", "weight").distinct()
     spread = sample.withColumn("part", F.pmod("key", F.lit(SAMPLE_PARTITIONS)).cast("int"))
