@@ -1,10 +1,12 @@
-"""The reports that SQL can state equal their statements."""
+"""The reports equal their SQL statements, or checksums taken of the texts themselves."""
 
+import hashlib
 from pathlib import Path
 
 import pytest
 
 from encore.llm import queries
+from tests.llm.documents import by_id, sample_rows
 from tests.sql_comparison import assert_same_table, run_sql
 
 STATEMENTS = {file.stem: file for file in sorted((Path(queries.__file__).parent / "sql").glob("*.sql"))}
@@ -14,3 +16,8 @@ STATEMENTS = {file.stem: file for file in sorted((Path(queries.__file__).parent
 def test_report_matches_sql(spark, small_dir, name):
     expected = run_sql(STATEMENTS[name].read_text(encoding="utf-8"), small_dir, ["documents", "benchmark"])
     assert_same_table(getattr(queries, name)(spark, small_dir).toArrow(), expected)
+
+
+def test_token_report_has_the_checksum_of_every_text(spark, small_dir):
+    expected = {doc_id: (hashlib.sha256(text.encode()).hexdigest(),) for doc_id, text in sample_rows(small_dir)}
+    assert by_id(queries.token_round_trip(spark, small_dir), "decoded_sha256") == expected
