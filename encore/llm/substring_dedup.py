@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.corpus import identified, stored, text_bytes, unused_name, with_fields
-from encore.llm.parcels import PARCEL, Shards, received
+from encore.llm.parcels import PARCEL, Shards, distinct_records, received
 from encore.llm.spans import SPAN, flat_spans, join_neighbours, merge_spans, with_spans
 from encore.llm.texts import MEGABYTE, Texts, bounds_of, in_portions, members, per_group, scramble, text_function
 
@@ -52,7 +52,8 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS, text_per_shar
     texts = identified(docs)
     shards = Shards.holding(text_bytes(texts), text_per_shard)
     parcels = texts.mapInArrow(partial(_send_windows, shards, window, text_per_shard), PARCEL)
-    return stored(merge_spans(per_group(shards.deliver(parcels), partial(_count_windows, window), SPAN))).rows
+    repeats = per_group(shards.deliver(parcels), partial(_count_windows, shards, window), PARCEL)
+    return stored(merge_spans(per_group(shards.deliver(repeats), _fuse_ranges, SPAN))).rows
 
 
 def rolling_hashes(values: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
@@ -90,12 +91,20 @@ def _send_windows(
         yield shards.parcels(shards.of(routes[None]), np.vstack([hashes, doc, start, np.zeros_like(doc)])[:, ~repeats])
 
 
-def _count_windows(window: int, parcels: pa.Table) -> pa.Table:
+def _count_windows(shards: Shards, window: int, parcels: pa.Table) -> pa.Table:
+    """A shard's repeated ranges, as parcels for the shards of their documents."""
     hashes, doc, start, end = received(parcels, 4)
     repeats, undecided = end > 0, end == 0
     repeats[undecided] = _held_by_smaller_id(hashes[undecided], doc[undecided])
     end = np.where(undecided, start + window, end)
-    return pa.table(list(join_neighbours(doc[repeats], start[repeats], end[repeats])), ["doc_id", "start", "end"])
+    ranges = np.vstack(join_neighbours(doc[repeats], start[repeats], end[repeats]))
+    return pa.table(shards.parcels(shards.of(ranges[:1]), ranges))
+
+
+def _fuse_ranges(parcels: pa.Table) -> pa.Table:
+    """About one row per passage instead of one per window."""
+    ranges, _ = distinct_records(received(parcels, 3))
+    return pa.table(list(join_neighbours(*ranges)), ["doc_id", "start", "end"])
 
 
 def _held_by_smaller_id(hashes: np.ndarray, doc: np.ndarray) -> np.ndarray:
