@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 
 from encore.operators import factorization
 from encore.operators.text_vectors import TEXT_WIDTH
@@ -47,6 +48,33 @@ def test_factors_of_awkward_matrices(spark, monkeypatch, matrix):
     assert_singular_triples(matrix, u, factors.sigma, v, 5)
 
 
+def test_factors_do_not_depend_on_bands_sheets_or_strips(spark, monkeypatch):
+    matrix = np.random.default_rng(1).poisson(0.3, (41, 53)) + np.outer(np.arange(41) % 5, np.arange(53) % 3)
+    # The first row has a null id.
+    cells = [(f"r{i:02}" if i else None, f"c{j:02}", float(matrix[i, j])) for i, j in zip(*matrix.nonzero())]
+    cells = small_table(spark, cells, "i string, j string, value double")
+
+    def factors_of_cells() -> list[np.ndarray]:
+        factors = factorization.svd_factors(cells, 2)
+        u, v = (sorted(table.collect(), key=lambda row: row[0] or "") for table in factors.tables())
+        return [np.array([row.vec for row in u]), factors.sigma, np.array([row.vec for row in v])]
+
+    whole = factors_of_cells()
+    assert_singular_triples(matrix, *whole, 2)
+    for name, value in {"LARGEST_BAND": 25, "IDS_PER_SHEET": 8, "STRIP_WIDTH": 3}.items():
+        monkeypatch.setattr(factorization, name, value)
+    for in_pieces, expected in zip(factors_of_cells(), whole):
+        np.testing.assert_allclose(in_pieces, expected, atol=1e-9)
+
+
+def test_a_vector_is_copied_no_more_often_in_a_larger_matrix(spark, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
+    small, large = (
+        factorization._Tiles(spark.range(cells).selectExpr("id % 997", "id % 1009", "1d")) for cells in (30_000, 10**6)
+    )
+    assert small.count == large.count == 2
+
+
 def test_user_song_factors(spark, medium_dir):
     vectors = taste.user_song_factors(spark, medium_dir).toPandas().set_index(["side", "entity_key"]).vec
     log = read_log(medium_dir)
