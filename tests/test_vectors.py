@@ -30,3 +30,11 @@ def test_unequal_widths_are_refused(vectors):
     for column in (*combined, fm_interaction("a", "short")):
         with pytest.raises(PySparkException, match="not equally wide"):
             vectors.select(column).collect()
+
+
+def test_interaction_takes_rows_of_different_widths_in_one_batch(spark, capsys):
+    rows = [([1.0, 2.0], [3.0, 4.0]), (None, [1.0]), ([], []), ([1.0, None], [1.0, 1.0]), ([5.0], [6.0])]
+    terms = spark.createDataFrame(rows, "a array<float>, b array<double>").coalesce(1).select(fm_interaction("a", "b"))
+    assert [term for (term,) in terms.collect()] == [11, None, 0, None, 30]
+    terms.explain()
+    assert "ArrowEvalPython" in capsys.readouterr().out
