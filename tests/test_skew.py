@@ -74,3 +74,11 @@ def test_profile_refuses_too_many_values(facts, monkeypatch):
     monkeypatch.setattr(aggregates, "MAX_PROFILE_COLUMNS", 100)
     with pytest.raises(ValueError, match="too many"):
         aggregates.context_profile(facts, "k", ["id"])
+
+
+def test_counts_within_keys_take_more_tasks_for_more_rows(facts, monkeypatch):
+    expected = sorted(aggregates.pair_counts(facts, "k", ["a"]).collect())
+    monkeypatch.setattr(aggregates, "LARGEST_PARTITION", ROWS // 12)
+    rows = aggregates.pair_counts(facts, "k", ["a"]).withColumn("task", F.spark_partition_id()).collect()
+    assert len({row.task for row in rows}) == 12
+    assert sorted(row[:-1] for row in rows) == expected
