@@ -54,3 +54,17 @@ def test_tables_that_would_need_too_many_copies_are_joined_in_turn(spark, facts,
     joined = lookup(facts, *lookups(spark, "ab"))
     assert len(shuffles_of_facts(joined, capsys)) == 2 and joined.columns == columns
     assert_joined(joined.collect(), "ab")
+
+
+@pytest.mark.usefixtures("without_broadcast")
+@pytest.mark.parametrize("keys", ["a", "ab"])
+def test_wide_tables_pass_through_joins_as_one_value(spark, capsys, keys):
+    facts = spark.range(60).selectExpr("id", "id % 4 AS a", "id % 5 AS b")
+    wide = {key: [f"id AS {key}", *[f"id + {i} AS `{key}.{i}`" for i in range(40)]] for key in keys}
+    joined = joins.enrich(facts, {key: spark.range(3).selectExpr(*columns) for key, columns in wide.items()})
+    joined.explain("formatted")
+    shuffles = [part for part in capsys.readouterr().out.split("\n\n") if ") Exchange" in part]
+    assert shuffles and not any("a.1#" in shuffle for shuffle in shuffles)
+    rows = joined.collect()
+    assert len(rows) == 60 and len(joined.columns) == 3 + 40 * len(keys)
+    assert all(row[f"{key}.7"] == (row[key] + 7 if row[key] < 3 else None) for row in rows for key in keys)
