@@ -1,5 +1,8 @@
 """Distributed factorisations and text vectors against numpy."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -75,6 +78,12 @@ def test_a_vector_is_copied_no_more_often_in_a_larger_matrix(spark, monkeypatch)
     assert small.count == large.count == 2
 
 
+def test_the_counts_are_not_kept_once_factorised(spark, monkeypatch):
+    monkeypatch.setattr(taste, "svd_factors", lambda cells, *_, **__: cells.inputFiles())
+    files = taste.song_factors(spark.range(20).selectExpr("id % 3 AS msno", "id % 4 AS song_id"), 2)
+    assert files and not any(Path(urlparse(file).path).exists() for file in files)
+
+
 def test_user_song_factors(spark, medium_dir):
     vectors = taste.user_song_factors(spark, medium_dir).toPandas().set_index(["side", "entity_key"]).vec
     log = read_log(medium_dir)
