@@ -1,5 +1,8 @@
 """The users and songs of a star."""
 
+from pyspark.sql import functions as F
+
+from encore.operators.joins import short_key
 from encore.plans.star import Star
 from encore.sources.tables import Tables
 
@@ -9,3 +12,12 @@ def test_users_and_songs_are_read_without_counting_the_plays_again(spark, odd_di
     for table in (star.users, star.songs):
         assert not set(table.inputFiles()) & set(star.plays.inputFiles())
         assert sum(row.n_plays for row in table.collect()) == star.plays.count()
+
+
+def test_short_keys_are_hashes_unless_two_ids_share_one(spark, monkeypatch):
+    ids = spark.range(4).selectExpr("nullif(concat('id', id), 'id0') AS key")
+    short = [row[0] for row in ids.select(short_key(ids, "key")).collect()]
+    assert short[0] is None and len({value for value in short if isinstance(value, int)}) == 3
+
+    monkeypatch.setattr(F, "xxhash64", F.length)
+    assert ids.select(short_key(ids, "key")).collect() == ids.collect()
