@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from encore.sources.parquet import write_parquet
+from encore.sources.parquet import write_parquet, write_plays
 from encore.workspace import SHUFFLE_CLEANUP_SETTING, materialize, releasing_shuffles, scratch_path, scratch_scope
 
 
@@ -47,3 +47,11 @@ def test_overlapping_blocks_release_until_the_last_one_ends(spark):
         first.__exit__(None, None, None)
         assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "true"
     assert spark.conf.get(SHUFFLE_CLEANUP_SETTING) == "false"
+
+
+def test_train_and_test_are_written_without_sorting_the_plays(spark):
+    written = write_plays(spark.range(10).selectExpr("id", "int(id % 2) AS is_train"), scratch_path(spark))
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "WriteFiles" in plan and ") Sort" not in plan
+    assert sorted(written.collect()) == [(i, i % 2) for i in range(10)]
