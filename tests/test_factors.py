@@ -51,6 +51,27 @@ def test_factors_of_awkward_matrices(spark, monkeypatch, matrix):
     assert_singular_triples(matrix, u, factors.sigma, v, 5)
 
 
+def low_rank_matrix(rank: int) -> np.ndarray:
+    random = np.random.default_rng(rank)
+    return random.pareto(3, (60, rank)) @ random.pareto(3, (rank, 70))
+
+
+@pytest.mark.parametrize("matrix", [hot_matrix(), *map(low_rank_matrix, (3, 9, 60))], ids=["hot", "3", "9", "60"])
+def test_rounding_neither_blurs_nor_invents_factors(spark, monkeypatch, matrix):
+    monkeypatch.setattr(factorization, "MOST_UNROUNDED_IDS", 0)
+    monkeypatch.setattr(factorization, "LARGEST_BLOCK", 1_100)
+    cells = [(int(i), int(j), float(matrix[i, j])) for i, j in zip(*matrix.nonzero())]
+    factors = factorization.svd_factors(small_table(spark, cells, "i bigint, j bigint, value double"), 5)
+    u, v = (np.array([row.vec for row in sorted(table.collect())]) for table in factors.tables())
+    assert_singular_triples(matrix, u, factors.sigma, v, 5)
+
+
+def test_vectors_of_a_large_matrix_take_about_two_bytes_a_number(spark):
+    cells = spark.range(36_000).selectExpr("id div 3 AS i", "if(id % 3 = 0, 0, 1 + id % 97) AS j", "1d AS value")
+    sheets = factorization.svd_factors(cells, 1)._rows.stored.collect()
+    assert sum(len(strip) for sheet in sheets for strip in sheet.strips) < 2.2 * 12_000 * 18
+
+
 def test_factors_do_not_depend_on_bands_sheets_or_strips(spark, monkeypatch):
     matrix = np.random.default_rng(1).poisson(0.3, (41, 53)) + np.outer(np.arange(41) % 5, np.arange(53) % 3)
     # The first row has a null id.
