@@ -105,6 +105,27 @@ def test_the_counts_are_not_kept_once_factorised(spark, monkeypatch):
     assert files and not any(Path(urlparse(file).path).exists() for file in files)
 
 
+@pytest.fixture
+def counted_types(monkeypatch) -> set[str]:
+    """The column types of every table of counts that is factorised."""
+    types = set()
+
+    def svd_factors(cells, *args, **kwargs):
+        types.update(kind for _, kind in cells.dtypes)
+        return factorization.svd_factors(cells, *args, **kwargs)
+
+    monkeypatch.setattr(taste, "svd_factors", svd_factors)
+    return types
+
+
+def test_plays_are_counted_by_position_and_give_the_same_factors(spark, counted_types):
+    plays = spark.range(200).selectExpr("'u' || nullif(id % 4, 2) AS msno", "'s' || pmod(hash(id), 6) AS song_id")
+    found, expected = taste.song_factors(plays, 2), factorization.svd_factors(plays.groupBy(*plays.columns).count(), 2)
+    assert counted_types == {"bigint"}
+    for table, wanted in zip(found.tables(), expected.tables()):
+        assert dict(table.collect()) == {key: pytest.approx(vec) for key, vec in wanted.collect()}
+
+
 def test_user_song_factors(spark, medium_dir):
     vectors = taste.user_song_factors(spark, medium_dir).toPandas().set_index(["side", "entity_key"]).vec
     log = read_log(medium_dir)
