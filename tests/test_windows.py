@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from encore.operators import windows
 from encore.operators.windows import look_back, neighbour_events, previous_item, window_counts
 from encore.session import small_table
 
@@ -67,3 +68,13 @@ def test_one_key_with_all_rows_is_spread_evenly(spark):
     counted = window_counts(spark.range(4000).selectExpr("id AS seq", "'hot' AS listener"), {"listener": "u"}, (), 500)
     tasks = counted.selectExpr("spark_partition_id() AS task", "u_till_now_cnt = seq AS right").groupBy("task", "right")
     assert sorted(tasks.count().collect()) == [(task, True, 500) for task in range(8)]
+
+
+def values_in_largest_task(table) -> int:
+    tasks = table.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    return max(rows for _, rows in tasks.collect()) * len(table.columns)
+
+
+def test_many_windows_make_smaller_blocks(log, monkeypatch):
+    monkeypatch.setattr(windows, "MOST_BLOCK_VALUES", 1_000)
+    assert values_in_largest_task(window_counts(log, {"listener": "u", "song": "s"}, (1, 2, 3))) <= 1_000
