@@ -99,6 +99,25 @@ def test_a_vector_is_copied_no_more_often_in_a_larger_matrix(spark, monkeypatch)
     assert small.count == large.count == 2
 
 
+@pytest.mark.parametrize(("unrounded", "error"), [(100, 1e-12), (0, 1e-5)])
+def test_cell_products_need_no_join_and_are_null_without_a_vector(spark, monkeypatch, capsys, unrounded, error):
+    monkeypatch.setattr(factorization, "LARGEST_BAND", 4)
+    monkeypatch.setattr(factorization, "MOST_UNROUNDED_IDS", unrounded)
+    random = np.random.default_rng(2)
+    u, v, weights = random.normal(size=(6, 20)), random.normal(size=(12, 20)), random.random(18)
+    sides = [small_table(spark, list(enumerate(side.tolist())), "code bigint, vec array<double>") for side in (u, v)]
+    pairs = [(i, j) for i in range(7) for j in range(9) if i % 2 or j % 3]
+    cells = small_table(spark, [*pairs, (None, 1)], "i bigint, j bigint")
+    found = factorization.cell_products(cells, {"long": (*sides, weights), "short": (*sides, weights[:2])})
+    found.explain()
+    assert "Join" not in capsys.readouterr().out
+    rows = sorted(found.collect())
+    assert [row[:2] for row in rows] == pairs
+    for i, j, *values in rows:
+        expected = [(u[i] * v[j])[:width] @ weights[:width] if i < len(u) else None for width in (18, 2)]
+        assert values == pytest.approx(expected, abs=error)
+
+
 def test_the_counts_are_not_kept_once_factorised(spark, monkeypatch):
     monkeypatch.setattr(taste, "svd_factors", lambda cells, *_, **__: cells.inputFiles())
     files = taste.song_factors(spark.range(20).selectExpr("id % 3 AS msno", "id % 4 AS song_id"), 2)
