@@ -45,7 +45,7 @@ def scoring_table(spark: SparkSession, data_dir: str, output_dir: str | None = N
         members.select(USER),
         songs.select(SONG, ARTIST),
     )
-    log = event_index(dictionary.encode(plays, [*SOURCES, USER, SONG]))
+    log = event_index(dictionary.encode(plays, [*SOURCES, USER, SONG], all_known=True))
     user_vectors, song_vectors = song_factors(log, SONG_RANK).tables(SONG_RANK)
 
     songs = frequency_encode(songs, [ARTIST]).select(*songs.columns, log_scale(f"{ARTIST}_count").alias("artist_cnt"))
@@ -56,7 +56,7 @@ def scoring_table(spark: SparkSession, data_dir: str, output_dir: str | None = N
         lambda: _compact_dimension(log, songs, SONG, "song_cnt", song_vectors, "song_component"),
     )
     _, test = split_log(previous_item(log, USER, SONG))
-    table = enrich(test.drop(SEQ), {USER: users, SONG: items}, source=log)
+    table = enrich(test.drop(SEQ), {USER: users, SONG: items}, source=log, together=USER)
     leading = [*PLAY_COLUMNS, *DIMENSION_COLUMNS]
     table = table.selectExpr(*leading, *table.drop(*leading).columns)
     return write_parquet(downcast(table, keep=["id"]), path).select(*leading)

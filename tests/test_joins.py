@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from itertools import groupby
 
 import pytest
 from pyspark import SparkContext
@@ -68,3 +69,15 @@ def test_wide_tables_pass_through_joins_as_one_value(spark, capsys, keys):
     rows = joined.collect()
     assert len(rows) == 60 and len(joined.columns) == 3 + 40 * len(keys)
     assert all(row[f"{key}.7"] == (row[key] + 7 if row[key] < 3 else None) for row in rows for key in keys)
+
+
+def assert_in_runs(table, column: str) -> None:
+    rows = table.select(F.spark_partition_id(), F.col(column).cast("string")).collect()
+    runs = [row for row, _ in groupby(rows)]
+    assert len(runs) == len(set(runs)) < len(rows)
+
+
+def test_facts_of_a_named_key_stay_together(spark, facts):
+    joined = lookup(facts, *lookups(spark, "abc"), together="b")
+    assert_joined(joined.collect(), "abc")
+    assert_in_runs(joined, "b")
