@@ -78,3 +78,9 @@ def values_in_largest_task(table) -> int:
 def test_many_windows_make_smaller_blocks(log, monkeypatch):
     monkeypatch.setattr(windows, "MOST_BLOCK_VALUES", 1_000)
     assert values_in_largest_task(window_counts(log, {"listener": "u", "song": "s"}, (1, 2, 3))) <= 1_000
+
+
+def test_neighbours_of_wide_rows_are_found_in_smaller_blocks(log, monkeypatch):
+    monkeypatch.setattr(windows, "MOST_BLOCK_VALUES", 1_000)
+    wide = log.selectExpr("*", *[f"seq + {i} AS extra_{i}" for i in range(14)])
+    assert values_in_largest_task(neighbour_events(wide, "listener", ["song"])) <= 1_000
