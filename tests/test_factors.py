@@ -145,6 +145,11 @@ def test_plays_are_counted_by_position_and_give_the_same_factors(spark, counted_
         assert dict(table.collect()) == {key: pytest.approx(vec) for key, vec in wanted.collect()}
 
 
+def test_plays_per_artist_are_counted_by_position(spark, odd_dir, counted_types):
+    taste.user_artist_factors(spark, odd_dir)
+    assert counted_types == {"bigint"}
+
+
 def test_user_song_factors(spark, medium_dir):
     vectors = taste.user_song_factors(spark, medium_dir).toPandas().set_index(["side", "entity_key"]).vec
     log = read_log(medium_dir)
