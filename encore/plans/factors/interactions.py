@@ -34,9 +34,9 @@ def combine_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     network = Network.from_tables(tables, "neumf")
     plays = materialize(with_tokens(tables["test_plays"], tables["members"]))
 
-    def embedded(rows: DataFrame, names: Sequence[str], *others: Lookup) -> DataFrame:
+    def embedded(rows: DataFrame, names: Sequence[str], *others: Lookup, together: str | None = None) -> DataFrame:
         fields = [field for field in network.architecture.fields if field.name in names]
-        return with_field_vectors(rows, network.embeddings, fields, *others)
+        return with_field_vectors(rows, network.embeddings, fields, *others, together=together)
 
     # The offset depends on three small categories, so it is computed once per combination of them.
     attributes = vectors.combine_vectors("concat", *[f"{name}_vec" for name in MEMBER_CATEGORIES], F.array(F.lit(1.0)))
@@ -45,7 +45,8 @@ def combine_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     offset = F.expr("transform(units, unit -> aggregate(zip_with(unit, inputs, (w, x) -> w * x), 0d, (a, b) -> a + b))")
     offsets = materialize(kinds.withColumn("units", units).select(*MEMBER_CATEGORIES, offset.alias("offset")))
 
-    return embedded(plays, ["gmf_user", "gmf_song", "mlp_user", *SOURCES], Lookup(offsets, MEMBER_CATEGORIES)).select(
+    names = ["gmf_user", "gmf_song", "mlp_user", *SOURCES]
+    return embedded(plays, names, Lookup(offsets, MEMBER_CATEGORIES), together=USER).select(
         "id",
         vectors.combine_vectors("product", "gmf_user_vec", "gmf_song_vec").alias("product_vec"),
         vectors.combine_vectors("sum", "mlp_user_vec", "offset").alias("user_vec"),
@@ -53,7 +54,9 @@ def combine_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def with_field_vectors(plays: DataFrame, embeddings: DataFrame, fields: Sequence[Field], *others: Lookup) -> DataFrame:
+def with_field_vectors(
+    plays: DataFrame, embeddings: DataFrame, fields: Sequence[Field], *others: Lookup, together: str | None = None
+) -> DataFrame:
     """Add ``NAME_vec`` per field: the vector of the play's token, or zeros. ``others`` are joined along with them."""
     size = F.expr("sum(octet_length(token) + 4 * size(vec) + 48)")
     sizes = dict(embeddings.groupBy("field_name").agg(size).collect())
@@ -62,4 +65,4 @@ def with_field_vectors(plays: DataFrame, embeddings: DataFrame, fields: Sequence
         own = embeddings.where(F.col("field_name") == name).selectExpr(f"token AS {column}", f"vec AS {name}_vec")
         lookups.append(Lookup(own, column, sizes.get(name, 0)))
         filled[f"{name}_vec"] = F.expr(f"coalesce({name}_vec, array_repeat(0f, {width}))")
-    return lookup(plays, *lookups, *others).withColumns(filled)
+    return lookup(plays, *lookups, *others, together=together).withColumns(filled)
