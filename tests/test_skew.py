@@ -1,5 +1,6 @@
 """Joins and per-key counts stay whole and balanced when one key holds a third of the rows."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -82,3 +83,14 @@ def test_counts_within_keys_take_more_tasks_for_more_rows(facts, monkeypatch):
     rows = aggregates.pair_counts(facts, "k", ["a"]).withColumn("task", F.spark_partition_id()).collect()
     assert len({row.task for row in rows}) == 12
     assert sorted(row[:-1] for row in rows) == expected
+
+
+@pytest.mark.usefixtures("without_broadcast", "fixed_partitions")
+def test_a_dimension_joins_the_shares_without_another_shuffle(spark, facts, capsys):
+    table = spark.range(600).selectExpr("int(id) AS k", "id * 2 AS twice")
+    shares = aggregates.conditional_prob(facts.withColumnRenamed("id", "payload"), "k", ["a"], dimension=table)
+    shares.explain("formatted")
+    assert sum("payload" in found for found in re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)) == 1
+    rows = shares.collect()
+    assert sorted(row.payload for row in rows) == list(range(ROWS))
+    assert all(row.twice == (row.k * 2 if row.k in range(600) else None) for row in rows)
