@@ -94,3 +94,14 @@ def test_a_dimension_joins_the_shares_without_another_shuffle(spark, facts, caps
     rows = shares.collect()
     assert sorted(row.payload for row in rows) == list(range(ROWS))
     assert all(row.twice == (row.k * 2 if row.k in range(600) else None) for row in rows)
+
+
+def test_finding_hot_keys_takes_no_more_counts_for_more_keys(spark, monkeypatch):
+    frame, counted = type(spark.range(0)), []
+    order_by = frame.orderBy
+    monkeypatch.setattr(frame, "orderBy", lambda counts, *by: counted.append(counts.count()) or order_by(counts, *by))
+    for rows in (100_000, 400_000):
+        pairs = spark.range(rows).selectExpr("if(id % 5 = 0, 0, id) AS a", "if(id % 5 = 0, 0, id % 7) AS b")
+        hot = HotKeys.find(pairs, ["a", "b"])
+        assert hot.rows == rows and pairs.where("a = 0").select(hot.ways(["a", "b"])).first() == (8,)
+    assert counted[0] == counted[1] < 10_000

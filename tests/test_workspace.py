@@ -55,3 +55,9 @@ def test_train_and_test_are_written_without_sorting_the_plays(spark):
     plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
     assert "WriteFiles" in plan and ") Sort" not in plan
     assert sorted(written.collect()) == [(i, i % 2) for i in range(10)]
+
+
+def test_positions_and_row_ids_of_ordered_plays_take_under_a_byte(spark, tmp_path):
+    plays = spark.range(0, 50_000, 1, 1).selectExpr("id AS seq", "5000000000 + 3 * id AS row_id", "1 AS is_train")
+    assert write_plays(plays, f"{tmp_path}/plays").collect() == plays.collect()
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 50_000
