@@ -81,3 +81,34 @@ def test_facts_of_a_named_key_stay_together(spark, facts):
     joined = lookup(facts, *lookups(spark, "abc"), together="b")
     assert_joined(joined.collect(), "abc")
     assert_in_runs(joined, "b")
+
+
+def vector_tables(spark) -> list:
+    return [spark.range(100).selectExpr(f"'key ' || id AS {key}", "array(float(id), 1f) AS vec") for key in "ab"]
+
+
+def with_text_keys(facts):
+    return facts.selectExpr("payload", "'key ' || a AS a", "'key ' || b AS b")
+
+
+def assert_affinities(scored, facts) -> None:
+    expected = facts.selectExpr("payload", "'key ' || a", "'key ' || b", "if(a < 100 AND b < 100, a * b + 1, NULL)")
+    assert sorted(scored.select("payload", "a", "b", "dot").collect()) == expected.collect()
+
+
+def test_affinities_shuffle_no_text_with_the_facts(spark, facts, capsys):
+    scored = joins.affinity(with_text_keys(facts), *vector_tables(spark), 2, "dot")
+    (shuffle,) = shuffles_of_facts(scored.select("payload", "dot"), capsys)
+    assert set(re.findall(r"(\w+)#\d+\b", shuffle)) == {"_tile"}
+    assert_affinities(scored, facts)
+
+
+def test_an_absent_key_never_gets_the_vector_of_one_with_its_hash(spark, facts, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda key: F.substring(key, 5, 9).cast("long") % 100)
+    assert_affinities(joins.affinity(with_text_keys(facts), *vector_tables(spark), 2, "dot"), facts)
+
+
+def test_vectors_are_weighed_by_their_rows_and_not_their_files(spark, tmp_path):
+    spark.range(1_000).selectExpr("id", "array_repeat(0f, 256) AS vec").write.parquet(f"{tmp_path}/vectors")
+    table = spark.read.parquet(f"{tmp_path}/vectors")
+    assert 1_024_000 < Lookup.weighed(table, "id").size == 100 * Lookup.weighed(table.where("id < 10"), "id").size
