@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.columns import MEMBER_CATEGORIES, PLAY_KEY, SONG, SOURCES, USER
+from encore.columns import MEMBER_CATEGORIES, PLAY_KEY, SONG, SOURCES, UNKNOWN_TEXT, USER
 from encore.functions import vectors
 from encore.models.architectures import DeepFM, Field
 from encore.models.networks import Network
-from encore.operators.joins import Lookup, lookup
+from encore.operators.cleaning import fill_text
+from encore.operators.joins import Lookup, lookup, lookup_by_short_keys
 from encore.plans.features.neural import with_tokens
 from encore.sources.tables import Tables
 from encore.workspace import materialize
@@ -32,7 +33,8 @@ def combine_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test play's NeuMF inputs: user times song, user plus the member's offset, and its three source vectors."""
     tables = Tables(spark, data_dir)
     network = Network.from_tables(tables, "neumf")
-    plays = materialize(with_tokens(tables["test_plays"], tables["members"]))
+    plays = fill_text(tables["test_plays"], SOURCES, UNKNOWN_TEXT)
+    users = materialize(with_tokens(plays.select(USER).distinct(), tables["members"]))
 
     def embedded(rows: DataFrame, names: Sequence[str], *others: Lookup, together: str | None = None) -> DataFrame:
         fields = [field for field in network.architecture.fields if field.name in names]
@@ -40,13 +42,15 @@ def combine_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
     # The offset depends on three small categories, so it is computed once per combination of them.
     attributes = vectors.combine_vectors("concat", *[f"{name}_vec" for name in MEMBER_CATEGORIES], F.array(F.lit(1.0)))
-    kinds = embedded(plays.select(*MEMBER_CATEGORIES).distinct(), MEMBER_CATEGORIES).withColumn("inputs", attributes)
+    kinds = embedded(users.select(*MEMBER_CATEGORIES).distinct(), MEMBER_CATEGORIES).withColumn("inputs", attributes)
     units = F.from_json(F.lit(str(network.layers["meta"].T.tolist())), "array<array<double>>")
     offset = F.expr("transform(units, unit -> aggregate(zip_with(unit, inputs, (w, x) -> w * x), 0d, (a, b) -> a + b))")
     offsets = materialize(kinds.withColumn("units", units).select(*MEMBER_CATEGORIES, offset.alias("offset")))
 
-    names = ["gmf_user", "gmf_song", "mlp_user", *SOURCES]
-    return embedded(plays, names, Lookup(offsets, MEMBER_CATEGORIES), together=USER).select(
+    # The categories come with the user's vectors, so the plays are shuffled once and never stored.
+    joined = embedded(plays, ["gmf_user", "gmf_song", "mlp_user", *SOURCES], Lookup(users, USER), together=USER)
+    joined = fill_text(joined, MEMBER_CATEGORIES, UNKNOWN_TEXT)
+    return lookup(joined, Lookup(offsets, MEMBER_CATEGORIES), source=users).select(
         "id",
         vectors.combine_vectors("product", "gmf_user_vec", "gmf_song_vec").alias("product_vec"),
         vectors.combine_vectors("sum", "mlp_user_vec", "offset").alias("user_vec"),
@@ -65,4 +69,4 @@ def with_field_vectors(
         own = embeddings.where(F.col("field_name") == name).selectExpr(f"token AS {column}", f"vec AS {name}_vec")
         lookups.append(Lookup(own, column, sizes.get(name, 0)))
         filled[f"{name}_vec"] = F.expr(f"coalesce({name}_vec, array_repeat(0f, {width}))")
-    return lookup(plays, *lookups, *others, together=together).withColumns(filled)
+    return lookup_by_short_keys(plays, *lookups, *others, keys=(USER, SONG), together=together).withColumns(filled)
